@@ -1,0 +1,16 @@
+"""Join helpers with explicit size guards."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    The count reads only the small side.  Past the bound the frame is returned
+    unhinted, and Spark's size estimate and adaptive execution choose the join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,8 @@
+select category_name_english,
+       count(*) as products,
+       cast(sum(total_units_sold) as bigint) as total_units,
+       cast(sum(total_revenue) as decimal(38, 2)) as total_revenue,
+       cast(sum(total_freight_value) as decimal(38, 2)) as total_freight_value
+from dim_products
+group by category_name_english
+order by total_revenue desc nulls last, category_name_english asc nulls last

@@ -1,0 +1,6 @@
+select order_id, customer_state, order_status, days_early_or_late,
+       case when days_early_or_late > 0 then 'early'
+            when days_early_or_late = 0 then 'on_time'
+            else 'late' end as punctuality
+from fct_orders
+where days_early_or_late is not null

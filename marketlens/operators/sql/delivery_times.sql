@@ -1,0 +1,13 @@
+select customer_state,
+       count(*) as delivered_orders,
+       sum(round(hours_to_carrier * 3600000000)::bigint)::double
+           / (count(hours_to_carrier)::double * 3600000000) as avg_hours_to_carrier,
+       min(hours_to_carrier) as min_hours_to_carrier,
+       max(hours_to_carrier) as max_hours_to_carrier,
+       sum(date_diff('microsecond', ordered_at, delivered_to_customer_at))::double
+           / (count(*)::double * 86400000000) as avg_days_to_deliver,
+       min(days_to_deliver) as min_days_to_deliver,
+       max(days_to_deliver) as max_days_to_deliver
+from fct_orders
+where days_to_deliver is not null
+group by customer_state

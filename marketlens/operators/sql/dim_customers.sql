@@ -1,0 +1,17 @@
+with addresses as (
+    select customer_unique_id, city, state
+    from stg_customers
+    qualify row_number() over (partition by customer_unique_id order by customer_id) = 1
+)
+select
+    c.customer_unique_id,
+    c.city as customer_city,
+    c.state as customer_state,
+    l.total_orders,
+    l.lifetime_value,
+    l.avg_order_value,
+    l.first_order_at,
+    l.last_order_at,
+    l.total_items_purchased
+from addresses c
+inner join int_customer_lifetime l on c.customer_unique_id = l.customer_unique_id

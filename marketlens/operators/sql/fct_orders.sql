@@ -1,0 +1,20 @@
+select
+    o.order_id,
+    o.customer_unique_id,
+    o.customer_city,
+    o.customer_state,
+    o.order_status,
+    o.ordered_at,
+    o.approved_at,
+    o.estimated_delivery_at,
+    o.delivered_to_customer_at,
+    o.total_items,
+    o.total_items_price,
+    o.total_freight_value,
+    o.total_payment_value,
+    o.total_payment_installments,
+    d.hours_to_carrier,
+    d.days_to_deliver,
+    d.days_early_or_late
+from int_orders_enriched o
+left join int_delivery_performance d on o.order_id = d.order_id

@@ -1,0 +1,10 @@
+select
+    customer_unique_id,
+    count(order_id) as total_orders,
+    cast(sum(total_payment_value) as decimal(38, 2)) as lifetime_value,
+    cast(sum(total_payment_value) * 100 as bigint)::double / (count(order_id) * 100)::double as avg_order_value,
+    min(ordered_at) as first_order_at,
+    max(ordered_at) as last_order_at,
+    cast(sum(total_items) as bigint) as total_items_purchased
+from int_orders_enriched
+group by customer_unique_id

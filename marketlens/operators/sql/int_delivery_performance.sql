@@ -1,0 +1,14 @@
+select
+    order_id,
+    customer_unique_id,
+    customer_city,
+    customer_state,
+    order_status,
+    ordered_at,
+    delivered_to_customer_at,
+    estimated_delivery_at,
+    date_diff('microsecond', ordered_at, delivered_to_carrier_at) / 3600000000::double as hours_to_carrier,
+    date_diff('microsecond', ordered_at, delivered_to_customer_at) / 86400000000::double as days_to_deliver,
+    date_diff('microsecond', delivered_to_customer_at, estimated_delivery_at) / 86400000000::double as days_early_or_late
+from int_orders_enriched
+where delivered_to_customer_at is not null

@@ -1,0 +1,16 @@
+with m as (
+    select cast(date_trunc('month', ordered_at) as timestamp) as order_month,
+           count(*) as total_orders,
+           cast(sum(total_payment_value) as decimal(38, 2)) as total_revenue
+    from fct_orders
+    where order_status = 'delivered'
+    group by 1
+)
+select order_month, total_orders, total_revenue,
+       cast(sum(total_revenue) over (order by order_month asc nulls last rows between unbounded preceding and current row) as decimal(38, 2)) as cumulative_revenue,
+       case when lag(order_month) over (order by order_month asc nulls last) = order_month - interval 1 month
+             and lag(total_revenue) over (order by order_month asc nulls last) <> 0
+            then cast((total_revenue - lag(total_revenue) over (order by order_month asc nulls last)) * 100 as bigint)::double
+                 / cast(lag(total_revenue) over (order by order_month asc nulls last) * 100 as bigint)::double * 100.0
+       end as growth_pct
+from m

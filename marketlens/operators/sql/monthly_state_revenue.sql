@@ -1,0 +1,35 @@
+with delivered as (
+    select date_trunc('month', ordered_at) as order_month,
+           customer_state,
+           total_payment_value,
+           case when days_to_deliver is not null
+                then date_diff('microsecond', ordered_at, delivered_to_customer_at) end as deliver_us,
+           case when days_early_or_late is not null
+                then date_diff('microsecond', delivered_to_customer_at, estimated_delivery_at) end as margin_us
+    from fct_orders
+    where order_status = 'delivered'
+),
+grouped as (
+    select order_month, customer_state,
+           count(*) as total_orders,
+           sum(total_payment_value) as revenue,
+           cast(sum(deliver_us) as hugeint) as dn, count(deliver_us) as dc,
+           cast(sum(margin_us) as hugeint) as mn, count(margin_us) as mc
+    from delivered
+    group by 1, 2
+)
+select
+    cast(order_month as timestamp) as order_month,
+    customer_state,
+    total_orders,
+    cast(round(revenue, 2) as decimal(38, 2)) as total_revenue,
+    case when dc > 0 then
+        (case when dn < 0 then -1 else 1 end)
+        * ((200 * abs(dn) + dc * cast(86400000000 as hugeint)) // (2 * dc * cast(86400000000 as hugeint)))::double / 100.0
+    end as avg_days_to_deliver,
+    case when mc > 0 then
+        (case when mn < 0 then -1 else 1 end)
+        * ((200 * abs(mn) + mc * cast(86400000000 as hugeint)) // (2 * mc * cast(86400000000 as hugeint)))::double / 100.0
+    end as avg_days_early_or_late
+from grouped
+order by order_month asc nulls last, total_revenue desc nulls last, customer_state asc nulls last

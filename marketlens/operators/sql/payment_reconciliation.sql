@@ -1,0 +1,6 @@
+select order_id, order_status,
+       cast(total_items_price + total_freight_value as decimal(29, 2)) as items_due,
+       total_payment_value,
+       cast(total_payment_value - (total_items_price + total_freight_value) as decimal(30, 2)) as difference
+from int_orders_enriched
+where total_payment_value <> total_items_price + total_freight_value

@@ -1,0 +1,10 @@
+select review_score,
+       count(*) as reviews,
+       sum(round(days_to_deliver * 86400000000)::bigint)::double
+           / (count(days_to_deliver)::double * 86400000000) as avg_days_to_deliver,
+       sum(round(days_early_or_late * 86400000000)::bigint)::double
+           / (count(days_early_or_late)::double * 86400000000) as avg_days_early_or_late,
+       cast(sum(total_payment_value) * 100 as bigint)::double
+           / (count(total_payment_value) * 100)::double as avg_order_value
+from fct_reviews
+group by review_score

@@ -1,0 +1,7 @@
+select seller_state,
+       count(*) as sellers,
+       count(case when total_orders > 0 then 1 end) as active_sellers,
+       cast(sum(total_revenue) as decimal(38, 2)) as total_revenue,
+       cast(sum(total_items_sold) as bigint) as total_items_sold
+from dim_sellers
+group by seller_state

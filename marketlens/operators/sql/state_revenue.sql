@@ -1,0 +1,6 @@
+select customer_state,
+       count(*) as total_orders,
+       cast(sum(total_payment_value) as decimal(38, 2)) as total_revenue
+from fct_orders
+group by customer_state
+order by total_revenue desc nulls last, customer_state asc nulls last

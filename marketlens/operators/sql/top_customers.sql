@@ -1,0 +1,6 @@
+select cast(row_number() over (order by lifetime_value desc, customer_unique_id asc) as integer) as value_rank,
+       customer_unique_id, customer_state, total_orders, lifetime_value,
+       total_orders > 1 as is_repeat
+from dim_customers
+order by lifetime_value desc, customer_unique_id asc
+limit 20

@@ -1,0 +1,5 @@
+select cast(row_number() over (order by total_revenue desc, seller_id asc) as integer) as revenue_rank,
+       seller_id, seller_state, total_revenue, total_orders, total_items_sold
+from dim_sellers
+order by total_revenue desc, seller_id asc
+limit 20
