@@ -8,9 +8,13 @@ previous version) and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators import analyses
+from marketlens.operators import analyses, approx, catalog, customers, geo, graph, integrity, quality, sellers
+from marketlens.plans import build
 from marketlens.plans.models import Models
+from marketlens.sources import tables
+from marketlens.sources.tables import RawTables
 from marketlens.plans.storage import store_table, table_path
 
 
@@ -161,3 +165,168 @@ def seller_shipping_compliance(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
     return analyses.monthly_revenue_growth(Models(spark, location).fct_orders)
+
+
+# --- data quality --------------------------------------------------------------------------
+
+def check_unique(spark: SparkSession, location: str, model: str = "stg_order_reviews", column: str = "review_id") -> DataFrame:
+    """Uniqueness assertion on one column of one model (default: review IDs of staged reviews)."""
+    return quality.check_unique(Models(spark, location).model(model), column)
+
+
+def check_not_null(spark: SparkSession, location: str, model: str = "stg_products", column: str = "category_name") -> DataFrame:
+    """Not-null assertion on one column of one model (default: category of staged products)."""
+    return quality.check_not_null(Models(spark, location).model(model), column)
+
+
+def check_accepted_values(spark: SparkSession, location: str, model: str = "stg_orders", column: str = "order_status",
+                          values=quality.ORDER_STATUSES) -> DataFrame:
+    """Accepted-values assertion on one column (default: order status against the eight statuses)."""
+    return quality.check_accepted_values(Models(spark, location).model(model), column, values)
+
+
+# --- raw-table checks ----------------------------------------------------------------------
+
+def referential_integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    """Orphan references between the raw tables."""
+    return integrity.referential_integrity_report(RawTables(spark, location))
+
+
+# Freshness thresholds and reference time of the scheduled freshness check.
+FRESHNESS_AS_OF = "2018-10-18 00:00:00"
+FRESHNESS_WARN_HOURS = 24
+FRESHNESS_ERROR_HOURS = 48
+
+
+def source_freshness(spark: SparkSession, location: str, as_of: str = FRESHNESS_AS_OF,
+                     warn_after_hours: float = FRESHNESS_WARN_HOURS,
+                     error_after_hours: float = FRESHNESS_ERROR_HOURS) -> DataFrame:
+    """Latest order purchase and review answer in the raw tables, with their age and status."""
+    raw = RawTables(spark, location)
+    return integrity.source_freshness(
+        {"market_orders": (raw["market_orders"], "order_purchase_timestamp"),
+         "order_reviews": (raw["order_reviews"], "review_answer_timestamp")},
+        as_of, warn_after_hours, error_after_hours,
+    )
+
+
+# --- geography -----------------------------------------------------------------------------
+
+def zip_centroids(spark: SparkSession, location: str) -> DataFrame:
+    return geo.zip_centroids(Models(spark, location).stg_geolocation)
+
+
+def order_distance(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return geo.order_distance(m.stg_orders, m.stg_customers, m.stg_order_items, m.stg_sellers,
+                              geo.zip_centroids(m.stg_geolocation))
+
+
+# --- customers -----------------------------------------------------------------------------
+
+def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_cohort_retention(Models(spark, location).int_orders_enriched)
+
+
+def repeat_purchase_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return customers.repeat_purchase_gaps(Models(spark, location).int_orders_enriched)
+
+
+def latest_order_time(models: Models):
+    """Latest purchase time over all orders (a single value)."""
+    return models.int_orders_enriched.agg(F.max("ordered_at")).first()[0]
+
+
+def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return customers.customer_rfm_scores(m.dim_customers, latest_order_time(m))
+
+
+# --- sellers and categories ----------------------------------------------------------------
+
+def seller_revenue_pareto(spark: SparkSession, location: str) -> DataFrame:
+    return sellers.seller_revenue_pareto(Models(spark, location).dim_sellers)
+
+
+def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return sellers.seller_scorecard(m.dim_sellers, m.stg_order_items, m.stg_orders, m.fct_orders, m.fct_reviews)
+
+
+def state_delivery_matrix(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return sellers.state_delivery_matrix(m.stg_order_items, m.stg_sellers, m.fct_orders)
+
+
+def freight_ratio_by_category(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return catalog.freight_ratio_by_category(m.stg_order_items, m.dim_products)
+
+
+def category_monthly_sales(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return catalog.category_monthly_sales(m.stg_order_items, m.stg_orders, m.dim_products)
+
+
+def category_pair_copurchase(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return catalog.category_pair_copurchase(m.stg_order_items, m.dim_products)
+
+
+def product_copurchase_components(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return graph.product_copurchase_components(m.stg_products, m.stg_order_items)
+
+
+# --- approximate aggregates ----------------------------------------------------------------
+
+def approx_distinct_buyers_by_month_state(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month_state(Models(spark, location).int_orders_enriched)
+
+
+def approx_delivery_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(Models(spark, location).fct_orders)
+
+
+def approx_frequent_products(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_frequent_products(Models(spark, location).stg_order_items)
+
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return approx.approx_distinct_buyers_per_seller(m.stg_order_items, m.stg_orders, m.stg_customers)
+
+
+# --- build, publish and quality runs -------------------------------------------------------
+
+def scan_source(spark: SparkSession, location: str, source: str = "market_orders") -> DataFrame:
+    """A declared raw source read unchanged (default: the raw orders)."""
+    return tables.scan_source(spark, location, source)
+
+
+def publish_views(spark: SparkSession, location: str) -> DataFrame:
+    return build.publish_views(spark, location)
+
+
+def write_marts(spark: SparkSession, location: str) -> DataFrame:
+    return build.write_marts_report(spark, location)
+
+
+def model_build_run(spark: SparkSession, location: str) -> DataFrame:
+    return build.model_build_run(spark, location)
+
+
+def quality_report(spark: SparkSession, location: str) -> DataFrame:
+    return build.quality_report(spark, location)
+
+
+def staging_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    return build.staging_quality_report(spark, location)
+
+
+def marts_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    return build.marts_quality_report(spark, location)
+
+
+def model_quality_check(spark: SparkSession, location: str, model: str = "stg_order_reviews") -> DataFrame:
+    return build.model_quality_check(spark, location, model)

@@ -41,6 +41,12 @@ class Models:
             raise KeyError(f"unknown model {name!r}")
         return getattr(self, name)
 
+    def use(self, name: str, df: DataFrame) -> "Models":
+        """Replace one model by an already materialized version (e.g. a stored or checkpointed table)."""
+        self.model(name)  # validates the name
+        self.__dict__[name] = df
+        return self
+
     def _stage(self, name: str) -> DataFrame:
         source, fn = staging.STAGING_MODELS[name]
         return fn(self.raw[source])
