@@ -40,6 +40,33 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "review_comment_coverage": ("stg_order_reviews",),
     "seller_shipping_compliance": ("stg_order_items", "stg_orders"),
     "monthly_revenue_growth": ("fct_orders",),
+    "check_unique": ("stg_order_reviews",),
+    "check_not_null": ("stg_products",),
+    "check_accepted_values": ("stg_orders",),
+    "zip_centroids": ("stg_geolocation",),
+    "order_distance": ("stg_order_items", "stg_orders", "stg_customers", "stg_sellers", "zip_centroids"),
+    "customer_cohort_retention": ("int_orders_enriched",),
+    "repeat_purchase_gaps": ("int_orders_enriched",),
+    "customer_rfm_scores": ("dim_customers", "int_orders_enriched"),
+    "seller_revenue_pareto": ("dim_sellers",),
+    "seller_scorecard": ("stg_order_items", "stg_orders", "fct_orders", "fct_reviews", "dim_sellers"),
+    "state_delivery_matrix": ("stg_order_items", "fct_orders", "stg_sellers"),
+    "freight_ratio_by_category": ("stg_order_items", "dim_products"),
+    "category_monthly_sales": ("stg_order_items", "stg_orders", "dim_products"),
+    "category_pair_copurchase": ("stg_order_items", "dim_products"),
+    "publish_views": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
+                      "stg_order_reviews", "stg_products", "stg_sellers", "stg_geolocation",
+                      "stg_product_category_translations", "int_orders_enriched", "int_customer_lifetime",
+                      "int_delivery_performance"),
+    "mart_row_counts": ("fct_orders", "fct_reviews", "dim_customers", "dim_sellers", "dim_products"),
+    "quality_report": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
+                       "stg_order_reviews", "stg_products", "stg_sellers", "stg_geolocation",
+                       "stg_product_category_translations", "int_orders_enriched", "int_customer_lifetime",
+                       "int_delivery_performance", "fct_orders", "fct_reviews", "dim_customers", "dim_sellers",
+                       "dim_products"),
+    "staging_quality_report": ("quality_report",),
+    "marts_quality_report": ("quality_report",),
+    "model_quality_check": ("quality_report",),
 }
 
 

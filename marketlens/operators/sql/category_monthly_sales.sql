@@ -1,0 +1,9 @@
+select cast(date_trunc('month', o.ordered_at) as timestamp) as order_month,
+       p.category_name_english,
+       count(i.order_item_id) as units,
+       count(distinct i.order_id) as orders,
+       cast(sum(i.price) as decimal(28, 2)) as revenue
+from stg_order_items i
+join stg_orders o on i.order_id = o.order_id
+join dim_products p on i.product_id = p.product_id
+group by 1, 2

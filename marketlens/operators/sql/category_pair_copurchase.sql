@@ -1,0 +1,7 @@
+with oc as (
+    select distinct i.order_id, p.category_name_english as category
+    from stg_order_items i join dim_products p on i.product_id = p.product_id
+)
+select a.category as category_a, b.category as category_b, count(*) as orders
+from oc a join oc b on a.order_id = b.order_id and a.category < b.category
+group by 1, 2

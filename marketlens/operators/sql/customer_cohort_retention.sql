@@ -1,0 +1,21 @@
+with o as (
+    select customer_unique_id, date_trunc('month', ordered_at) as month
+    from int_orders_enriched
+    where customer_unique_id is not null and ordered_at is not null
+),
+c as (
+    select customer_unique_id, min(month) as cohort_month from o group by 1
+),
+sizes as (
+    select cohort_month, count(*) as cohort_size from c group by 1
+),
+act as (
+    select c.cohort_month,
+           cast(date_diff('month', c.cohort_month, o.month) as integer) as months_since,
+           count(distinct o.customer_unique_id) as active_customers
+    from o join c using (customer_unique_id)
+    group by 1, 2
+)
+select cast(a.cohort_month as timestamp) as cohort_month, a.months_since, s.cohort_size, a.active_customers,
+       a.active_customers::double / s.cohort_size::double as retention
+from act a join sizes s using (cohort_month)

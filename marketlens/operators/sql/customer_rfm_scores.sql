@@ -1,0 +1,11 @@
+with base as (
+    select customer_unique_id, total_orders, lifetime_value,
+           date_diff('microsecond', last_order_at, (select max(ordered_at) from int_orders_enriched))
+               / 86400000000::double as recency_days
+    from dim_customers
+)
+select customer_unique_id, recency_days, total_orders, lifetime_value,
+       cast(ntile(5) over (order by recency_days desc nulls first, customer_unique_id) as integer) as r_score,
+       cast(ntile(5) over (order by total_orders asc nulls first, customer_unique_id) as integer) as f_score,
+       cast(ntile(5) over (order by lifetime_value asc nulls first, customer_unique_id) as integer) as m_score
+from base

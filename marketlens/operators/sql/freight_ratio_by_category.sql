@@ -1,0 +1,9 @@
+select p.category_name_english,
+       count(*) as items,
+       cast(sum(i.price) as decimal(28, 2)) as total_price,
+       cast(sum(i.freight_value) as decimal(28, 2)) as total_freight,
+       case when coalesce(sum(i.price), 0) = 0 then null
+            else cast(sum(i.freight_value) * 100 as bigint)::double / cast(sum(i.price) * 100 as bigint)::double end as freight_ratio
+from stg_order_items i
+join dim_products p on i.product_id = p.product_id
+group by 1

@@ -1,0 +1,5 @@
+select 'fct_orders' as mart_name, count(*) as rows from fct_orders
+union all select 'fct_reviews', count(*) from fct_reviews
+union all select 'dim_customers', count(*) from dim_customers
+union all select 'dim_sellers', count(*) from dim_sellers
+union all select 'dim_products', count(*) from dim_products

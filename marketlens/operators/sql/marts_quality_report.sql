@@ -1,0 +1 @@
+select * from quality_report where model in ('fct_orders', 'fct_reviews', 'dim_customers', 'dim_sellers', 'dim_products')

@@ -1,0 +1 @@
+select * from quality_report where model = 'stg_order_reviews'

@@ -1,0 +1,12 @@
+select 'stg_orders' as view_name, count(*) as rows from stg_orders
+union all select 'stg_customers', count(*) from stg_customers
+union all select 'stg_order_items', count(*) from stg_order_items
+union all select 'stg_order_payments', count(*) from stg_order_payments
+union all select 'stg_order_reviews', count(*) from stg_order_reviews
+union all select 'stg_products', count(*) from stg_products
+union all select 'stg_sellers', count(*) from stg_sellers
+union all select 'stg_geolocation', count(*) from stg_geolocation
+union all select 'stg_product_category_translations', count(*) from stg_product_category_translations
+union all select 'int_orders_enriched', count(*) from int_orders_enriched
+union all select 'int_customer_lifetime', count(*) from int_customer_lifetime
+union all select 'int_delivery_performance', count(*) from int_delivery_performance

@@ -1,0 +1,125 @@
+with checks as (
+select 'stg_orders' as model, 'order_id' as column_name, 'unique' as check_name, (select count(*) from (select order_id from stg_orders where order_id is not null group by order_id having count(*) > 1)) as failures
+union all
+select 'stg_orders', 'order_id', 'not_null', (select count(*) from stg_orders where order_id is null)
+union all
+select 'stg_orders', 'customer_id', 'not_null', (select count(*) from stg_orders where customer_id is null)
+union all
+select 'stg_orders', 'order_status', 'not_null', (select count(*) from stg_orders where order_status is null)
+union all
+select 'stg_customers' as model, 'customer_id' as column_name, 'unique' as check_name, (select count(*) from (select customer_id from stg_customers where customer_id is not null group by customer_id having count(*) > 1)) as failures
+union all
+select 'stg_customers', 'customer_id', 'not_null', (select count(*) from stg_customers where customer_id is null)
+union all
+select 'stg_customers', 'customer_unique_id', 'not_null', (select count(*) from stg_customers where customer_unique_id is null)
+union all
+select 'stg_order_items', 'order_id', 'not_null', (select count(*) from stg_order_items where order_id is null)
+union all
+select 'stg_order_items', 'product_id', 'not_null', (select count(*) from stg_order_items where product_id is null)
+union all
+select 'stg_order_items', 'seller_id', 'not_null', (select count(*) from stg_order_items where seller_id is null)
+union all
+select 'stg_products' as model, 'product_id' as column_name, 'unique' as check_name, (select count(*) from (select product_id from stg_products where product_id is not null group by product_id having count(*) > 1)) as failures
+union all
+select 'stg_products', 'product_id', 'not_null', (select count(*) from stg_products where product_id is null)
+union all
+select 'stg_product_category_translations' as model, 'category_name' as column_name, 'unique' as check_name, (select count(*) from (select category_name from stg_product_category_translations where category_name is not null group by category_name having count(*) > 1)) as failures
+union all
+select 'stg_product_category_translations', 'category_name', 'not_null', (select count(*) from stg_product_category_translations where category_name is null)
+union all
+select 'stg_product_category_translations', 'category_name_english', 'not_null', (select count(*) from stg_product_category_translations where category_name_english is null)
+union all
+select 'stg_sellers' as model, 'seller_id' as column_name, 'unique' as check_name, (select count(*) from (select seller_id from stg_sellers where seller_id is not null group by seller_id having count(*) > 1)) as failures
+union all
+select 'stg_sellers', 'seller_id', 'not_null', (select count(*) from stg_sellers where seller_id is null)
+union all
+select 'stg_order_payments', 'order_id', 'not_null', (select count(*) from stg_order_payments where order_id is null)
+union all
+select 'stg_order_payments', 'payment_value', 'not_null', (select count(*) from stg_order_payments where payment_value is null)
+union all
+select 'stg_order_reviews', 'review_id', 'not_null', (select count(*) from stg_order_reviews where review_id is null)
+union all
+select 'stg_order_reviews', 'order_id', 'not_null', (select count(*) from stg_order_reviews where order_id is null)
+union all
+select 'stg_order_reviews', 'review_score', 'not_null', (select count(*) from stg_order_reviews where review_score is null)
+union all
+select 'stg_order_reviews', 'review_score', 'accepted_values', (select count(distinct review_score) from stg_order_reviews where review_score is not null and review_score not in (1, 2, 3, 4, 5))
+union all
+select 'stg_geolocation', 'zip_code', 'not_null', (select count(*) from stg_geolocation where zip_code is null)
+union all
+select 'stg_geolocation', 'latitude', 'not_null', (select count(*) from stg_geolocation where latitude is null)
+union all
+select 'stg_geolocation', 'longitude', 'not_null', (select count(*) from stg_geolocation where longitude is null)
+union all
+select 'int_orders_enriched' as model, 'order_id' as column_name, 'unique' as check_name, (select count(*) from (select order_id from int_orders_enriched where order_id is not null group by order_id having count(*) > 1)) as failures
+union all
+select 'int_orders_enriched', 'order_id', 'not_null', (select count(*) from int_orders_enriched where order_id is null)
+union all
+select 'int_orders_enriched', 'customer_unique_id', 'not_null', (select count(*) from int_orders_enriched where customer_unique_id is null)
+union all
+select 'int_orders_enriched', 'total_payment_value', 'not_null', (select count(*) from int_orders_enriched where total_payment_value is null)
+union all
+select 'int_orders_enriched', 'total_items', 'not_null', (select count(*) from int_orders_enriched where total_items is null)
+union all
+select 'int_customer_lifetime' as model, 'customer_unique_id' as column_name, 'unique' as check_name, (select count(*) from (select customer_unique_id from int_customer_lifetime where customer_unique_id is not null group by customer_unique_id having count(*) > 1)) as failures
+union all
+select 'int_customer_lifetime', 'customer_unique_id', 'not_null', (select count(*) from int_customer_lifetime where customer_unique_id is null)
+union all
+select 'int_customer_lifetime', 'lifetime_value', 'not_null', (select count(*) from int_customer_lifetime where lifetime_value is null)
+union all
+select 'int_customer_lifetime', 'total_orders', 'not_null', (select count(*) from int_customer_lifetime where total_orders is null)
+union all
+select 'int_delivery_performance' as model, 'order_id' as column_name, 'unique' as check_name, (select count(*) from (select order_id from int_delivery_performance where order_id is not null group by order_id having count(*) > 1)) as failures
+union all
+select 'int_delivery_performance', 'order_id', 'not_null', (select count(*) from int_delivery_performance where order_id is null)
+union all
+select 'int_delivery_performance', 'days_to_deliver', 'not_null', (select count(*) from int_delivery_performance where days_to_deliver is null)
+union all
+select 'int_delivery_performance', 'days_early_or_late', 'not_null', (select count(*) from int_delivery_performance where days_early_or_late is null)
+union all
+select 'fct_orders' as model, 'order_id' as column_name, 'unique' as check_name, (select count(*) from (select order_id from fct_orders where order_id is not null group by order_id having count(*) > 1)) as failures
+union all
+select 'fct_orders', 'order_id', 'not_null', (select count(*) from fct_orders where order_id is null)
+union all
+select 'fct_orders', 'customer_unique_id', 'not_null', (select count(*) from fct_orders where customer_unique_id is null)
+union all
+select 'fct_orders', 'order_status', 'not_null', (select count(*) from fct_orders where order_status is null)
+union all
+select 'fct_orders', 'total_payment_value', 'not_null', (select count(*) from fct_orders where total_payment_value is null)
+union all
+select 'fct_orders', 'order_status', 'accepted_values', (select count(distinct order_status) from fct_orders where order_status is not null and order_status not in ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing', 'created', 'approved'))
+union all
+select 'dim_customers' as model, 'customer_unique_id' as column_name, 'unique' as check_name, (select count(*) from (select customer_unique_id from dim_customers where customer_unique_id is not null group by customer_unique_id having count(*) > 1)) as failures
+union all
+select 'dim_customers', 'customer_unique_id', 'not_null', (select count(*) from dim_customers where customer_unique_id is null)
+union all
+select 'dim_customers', 'customer_city', 'not_null', (select count(*) from dim_customers where customer_city is null)
+union all
+select 'dim_customers', 'lifetime_value', 'not_null', (select count(*) from dim_customers where lifetime_value is null)
+union all
+select 'dim_sellers' as model, 'seller_id' as column_name, 'unique' as check_name, (select count(*) from (select seller_id from dim_sellers where seller_id is not null group by seller_id having count(*) > 1)) as failures
+union all
+select 'dim_sellers', 'seller_id', 'not_null', (select count(*) from dim_sellers where seller_id is null)
+union all
+select 'dim_sellers', 'total_revenue', 'not_null', (select count(*) from dim_sellers where total_revenue is null)
+union all
+select 'dim_products' as model, 'product_id' as column_name, 'unique' as check_name, (select count(*) from (select product_id from dim_products where product_id is not null group by product_id having count(*) > 1)) as failures
+union all
+select 'dim_products', 'product_id', 'not_null', (select count(*) from dim_products where product_id is null)
+union all
+select 'dim_products', 'category_name_english', 'not_null', (select count(*) from dim_products where category_name_english is null)
+union all
+select 'dim_products', 'total_revenue', 'not_null', (select count(*) from dim_products where total_revenue is null)
+union all
+select 'fct_reviews', 'review_id', 'not_null', (select count(*) from fct_reviews where review_id is null)
+union all
+select 'fct_reviews', 'order_id', 'not_null', (select count(*) from fct_reviews where order_id is null)
+union all
+select 'fct_reviews', 'review_score', 'not_null', (select count(*) from fct_reviews where review_score is null)
+union all
+select 'fct_reviews', 'customer_unique_id', 'not_null', (select count(*) from fct_reviews where customer_unique_id is null)
+union all
+select 'fct_reviews', 'review_score', 'accepted_values', (select count(distinct review_score) from fct_reviews where review_score is not null and review_score not in (1, 2, 3, 4, 5))
+)
+select model, column_name, check_name, cast(failures as bigint) as failures, failures = 0 as passed
+from checks

@@ -1,0 +1,11 @@
+with seq as (
+    select customer_unique_id, order_id, ordered_at,
+           row_number() over (partition by customer_unique_id order by ordered_at, order_id) as order_seq,
+           lag(ordered_at) over (partition by customer_unique_id order by ordered_at, order_id) as prev_at
+    from int_orders_enriched
+    where customer_unique_id is not null and ordered_at is not null
+)
+select customer_unique_id, order_id, cast(order_seq as integer) as order_seq,
+       date_diff('microsecond', prev_at, ordered_at) / 86400000000::double as gap_days
+from seq
+where order_seq >= 2

@@ -1,0 +1,11 @@
+with ranked as (
+    select seller_id, total_revenue,
+           row_number() over (order by total_revenue desc, seller_id asc) as revenue_rank
+    from dim_sellers
+    where total_revenue > 0
+)
+select seller_id, cast(revenue_rank as integer) as revenue_rank, total_revenue,
+       cast(sum(total_revenue) over (order by revenue_rank rows between unbounded preceding and current row) as decimal(38, 2)) as cumulative_revenue,
+       cast(sum(total_revenue * 100) over (order by revenue_rank rows between unbounded preceding and current row) as bigint)::double
+           / cast(sum(total_revenue * 100) over () as bigint)::double as cumulative_share
+from ranked

@@ -1,0 +1,24 @@
+with seller_orders as (
+    select distinct i.seller_id, i.order_id
+    from stg_order_items i join stg_orders o on i.order_id = o.order_id
+    where o.order_status = 'delivered'
+),
+late as (
+    select so.seller_id, count(case when f.days_early_or_late < 0 then 1 end) as late_orders
+    from seller_orders so join fct_orders f on so.order_id = f.order_id
+    group by 1
+),
+reviewed as (
+    select x.seller_id, count(*) as reviews, sum(r.review_score)::double / count(r.review_score)::double as avg_review_score
+    from (select distinct seller_id, order_id from stg_order_items) x
+    join fct_reviews r on x.order_id = r.order_id
+    group by 1
+)
+select d.seller_id, d.seller_state, d.total_orders as delivered_orders, d.total_revenue,
+       coalesce(l.late_orders, 0) as late_orders,
+       case when d.total_orders = 0 then null else coalesce(l.late_orders, 0)::double / d.total_orders::double end as late_share,
+       coalesce(r.reviews, 0) as reviews,
+       r.avg_review_score
+from dim_sellers d
+left join late l on d.seller_id = l.seller_id
+left join reviewed r on d.seller_id = r.seller_id

@@ -1,0 +1 @@
+select * from quality_report where model like 'stg\_%' escape '\'

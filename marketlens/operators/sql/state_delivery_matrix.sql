@@ -1,0 +1,16 @@
+with pairs as (
+    select distinct i.order_id, i.seller_id from stg_order_items i
+),
+reached as (
+    select p.order_id, p.seller_id, s.state as seller_state, f.customer_state, f.days_early_or_late,
+           date_diff('microsecond', f.ordered_at, f.delivered_to_customer_at) as us
+    from pairs p
+    join fct_orders f on p.order_id = f.order_id
+    left join stg_sellers s on p.seller_id = s.seller_id
+    where f.days_to_deliver is not null
+)
+select seller_state, customer_state, count(*) as pairs,
+       sum(us)::double / (count(us)::double * 86400000000) as avg_days_to_deliver,
+       count(case when days_early_or_late < 0 then 1 end)::double / nullif(count(days_early_or_late), 0)::double as late_share
+from reached
+group by 1, 2
