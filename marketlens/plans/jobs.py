@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import analyses, approx, catalog, customers, geo, graph, integrity, quality, sellers
+from marketlens.operators import (
+    analyses, approx, catalog, customers, geo, graph, integrity, learning, quality, sellers,
+)
 from marketlens.plans import build
 from marketlens.plans.models import Models
 from marketlens.sources import tables
@@ -330,3 +332,36 @@ def marts_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 def model_quality_check(spark: SparkSession, location: str, model: str = "stg_order_reviews") -> DataFrame:
     return build.model_quality_check(spark, location, model)
+
+
+# --- learned models ------------------------------------------------------------------------
+
+def review_low_score_model(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return learning.review_low_score_model(m.fct_reviews, m.fct_orders)
+
+
+def delivery_time_model(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    distances = geo.order_distance(m.stg_orders, m.stg_customers, m.stg_order_items, m.stg_sellers,
+                                   geo.zip_centroids(m.stg_geolocation))
+    feats = learning.delivery_features(m.fct_orders, m.stg_order_items, m.stg_products, distances)
+    return learning.delivery_time_model(feats)
+
+
+def customer_segments_kmeans(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    return learning.customer_segments_kmeans(learning.segment_features(m.dim_customers, latest_order_time(m)))
+
+
+def repeat_purchase_propensity(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    feats = learning.repeat_purchase_features(m.int_orders_enriched, m.dim_customers, m.fct_orders,
+                                              m.stg_order_reviews, latest_order_time(m))
+    return learning.repeat_purchase_propensity(feats)
+
+
+def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    weekly = learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.dim_products)
+    return learning.category_demand_forecast(weekly, learning.last_full_week(m.stg_orders))
