@@ -64,6 +64,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
                        "stg_product_category_translations", "int_orders_enriched", "int_customer_lifetime",
                        "int_delivery_performance", "fct_orders", "fct_reviews", "dim_customers", "dim_sellers",
                        "dim_products"),
+    "review_scores_by_day": ("stg_order_reviews",),
+    "hourly_orders": ("stg_orders",),
+    "late_deliveries": ("stg_orders",),
     "staging_quality_report": ("quality_report",),
     "marts_quality_report": ("quality_report",),
     "model_quality_check": ("quality_report",),
