@@ -59,6 +59,8 @@ class OrderFactsStore:
         self.root = root.rstrip("/")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         checkpoint_root(spark)
+        # Stored schema: fct_orders' columns plus the bucket (empty batches still read back typed).
+        self._schema = self._recompute(*[self._empty(t) for t in ORDER_TABLES]).schema
 
     # --- paths ----------------------------------------------------------------------------
     @property
@@ -86,7 +88,7 @@ class OrderFactsStore:
         """The current fact table, with fct_orders' columns and types."""
         if not path_exists(self.spark, self._facts):
             raise FileNotFoundError(f"no fact table under {self.root} yet")
-        return self.spark.read.parquet(self._facts).select(*FCT_ORDERS_COLUMNS)
+        return self.spark.read.schema(self._schema).parquet(self._facts).select(*FCT_ORDERS_COLUMNS)
 
     def _landed(self, table: str, batch_id: int, buckets: list[int]) -> DataFrame:
         if not path_exists(self.spark, self._landing):
@@ -123,7 +125,7 @@ class OrderFactsStore:
         stage = self._staging(batch_id)
         if not path_exists(self.spark, stage + "/_SUCCESS"):
             self._stage(batch, batch_id, stage)
-        staged = self.spark.read.parquet(stage)
+        staged = self.spark.read.schema(self._schema).parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self._facts))
         self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(self._commit(batch_id))
@@ -159,7 +161,7 @@ class OrderFactsStore:
         recomputed = self._recompute(orders, customers, items, payments)
         merged = recomputed
         if path_exists(self.spark, self._facts):
-            old = (self.spark.read.parquet(self._facts).where(F.col("bucket").isin(order_buckets))
+            old = (self.spark.read.schema(self._schema).parquet(self._facts).where(F.col("bucket").isin(order_buckets))
                    .join(keys, "order_id", "left_anti"))
             merged = old.select(*FCT_ORDERS_COLUMNS, "bucket").unionByName(recomputed)
         merged.write.mode("overwrite").parquet(stage)
