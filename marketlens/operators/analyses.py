@@ -33,26 +33,47 @@ def _micros_from(value_col: str, unit: int):
     return F.round(F.col(value_col) * F.lit(float(unit))).cast("bigint")
 
 
-def monthly_state_revenue(orders_fact: DataFrame) -> DataFrame:
-    """Delivered orders per purchase month and customer state, with revenue and rounded means."""
+def monthly_state_contributions(orders_fact: DataFrame, sign: int = 1) -> DataFrame:
+    """Per delivered order: its (month, state) group and what it adds to each running sum.
+
+    With ``sign=-1`` the same rows retract their contribution, which lets a
+    maintained aggregate replace an order's old version by its new one.
+    """
     delivered = orders_fact.where(F.col("order_status") == DELIVERED)
     to_deliver = F.when(F.col("days_to_deliver").isNotNull(),
                         elapsed_micros(F.col("ordered_at"), F.col("delivered_to_customer_at")))
     margin = F.when(F.col("days_early_or_late").isNotNull(),
                     elapsed_micros(F.col("delivered_to_customer_at"), F.col("estimated_delivery_at")))
-    agg = delivered.groupBy(month_start(F.col("ordered_at")).alias("order_month"), "customer_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_payment_value").alias("_revenue"),
-        F.sum(to_deliver).alias("_deliver_us"),
-        F.count(to_deliver).alias("_deliver_n"),
-        F.sum(margin).alias("_margin_us"),
-        F.count(margin).alias("_margin_n"),
+    s = F.lit(sign)
+    return delivered.select(
+        month_start(F.col("ordered_at")).alias("order_month"),
+        "customer_state",
+        s.cast("bigint").alias("total_orders"),
+        (F.col("total_payment_value") * s).cast("decimal(38,2)").alias("_revenue"),
+        (to_deliver * s).alias("_deliver_us"),
+        F.when(to_deliver.isNotNull(), s).otherwise(0).cast("bigint").alias("_deliver_n"),
+        (margin * s).alias("_margin_us"),
+        F.when(margin.isNotNull(), s).otherwise(0).cast("bigint").alias("_margin_n"),
     )
-    return agg.select(
+
+
+MONTHLY_SUMS = ("total_orders", "_revenue", "_deliver_us", "_deliver_n", "_margin_us", "_margin_n")
+
+
+def monthly_state_sums(contributions: DataFrame) -> DataFrame:
+    """Running sums per (month, state) from signed contributions."""
+    return contributions.groupBy("order_month", "customer_state").agg(
+        *[F.sum(c).alias(c) for c in MONTHLY_SUMS]
+    )
+
+
+def monthly_state_report(sums: DataFrame) -> DataFrame:
+    """The rounded, ordered monthly report from the running sums."""
+    return sums.where(F.col("total_orders") > 0).select(
         "order_month",
         "customer_state",
-        "total_orders",
-        F.round("_revenue", 2).cast("decimal(38,2)").alias("total_revenue"),
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.round(F.coalesce("_revenue", F.lit(0).cast("decimal(38,2)")), 2).cast("decimal(38,2)").alias("total_revenue"),
         rounded_mean_of_micros(F.col("_deliver_us"), F.col("_deliver_n"), MICROS_PER_DAY).alias("avg_days_to_deliver"),
         rounded_mean_of_micros(F.col("_margin_us"), F.col("_margin_n"), MICROS_PER_DAY).alias("avg_days_early_or_late"),
     ).orderBy(
@@ -60,6 +81,11 @@ def monthly_state_revenue(orders_fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_state_revenue(orders_fact: DataFrame) -> DataFrame:
+    """Delivered orders per purchase month and customer state, with revenue and rounded means."""
+    return monthly_state_report(monthly_state_sums(monthly_state_contributions(orders_fact)))
+
+
 def state_revenue(orders_fact: DataFrame) -> DataFrame:
     """Orders and payment total per customer state, all statuses."""
     return (

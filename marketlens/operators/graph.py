@@ -66,8 +66,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         after = _small_star(_large_star(current)).checkpoint(eager=True)
-        # Converged when the edge set is unchanged: every edge points from a node to its component's minimum.
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
+        # Converged when the edge set is unchanged: every edge points from a node to its
+        # component's minimum.  One full outer join finds any edge on one side only.
+        changed = (
+            after.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1).count()
+        )
         current = after
         if changed == 0:
             break

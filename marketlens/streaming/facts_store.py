@@ -16,6 +16,10 @@ Layout under the store folder, all Parquet:
   batch rewrites only the buckets holding orders it touched;
 * ``staging/batch_id=<n>``: the full new content of batch ``n``'s touched
   buckets, written before the fact table is touched;
+* ``monthly/batch_id=<n>``: running sums of the monthly delivered-revenue
+  report per (month, customer state) after batch ``n``: the previous
+  snapshot plus the batch's delta (new versions of touched orders added, their
+  old versions retracted), so late rows update exactly the months they touch;
 * ``commits/batch_id=<n>``: written once batch ``n`` is fully applied.
 
 Every step is idempotent per batch number: a batch that is delivered again,
@@ -31,7 +35,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import intermediate, marts, staging
+from marketlens.operators import analyses, intermediate, marts, staging
 from marketlens.operators.marts import FCT_ORDERS_COLUMNS
 from marketlens.session import checkpoint_root
 from marketlens.sources.schemas import RAW_COLUMNS
@@ -77,6 +81,19 @@ class OrderFactsStore:
     def _commit(self, batch_id: int) -> str:
         return f"{self.root}/commits/batch_id={batch_id}"
 
+    def _monthly(self, batch_id: int) -> str:
+        return f"{self.root}/monthly/batch_id={batch_id}"
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """The highest committed batch number (below ``before`` if given)."""
+        commits = f"{self.root}/commits"
+        if not path_exists(self.spark, commits):
+            return None
+        df = self.spark.read.schema("batch_id int").parquet(commits)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        return df.agg(F.max("batch_id")).first()[0]
+
     def _bucket(self, key: str):
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
@@ -90,6 +107,19 @@ class OrderFactsStore:
             raise FileNotFoundError(f"no fact table under {self.root} yet")
         return self.spark.read.schema(self._schema).parquet(self._facts).select(*FCT_ORDERS_COLUMNS)
 
+    def monthly_sums(self, batch_id: int | None = None) -> DataFrame:
+        """Running monthly sums as of a committed batch (default: the latest)."""
+        batch_id = self.last_committed() if batch_id is None else batch_id
+        empty = analyses.monthly_state_sums(analyses.monthly_state_contributions(
+            self._recompute(*[self._empty(t) for t in ORDER_TABLES])))
+        if batch_id is None:
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self._monthly(batch_id))
+
+    def monthly_state_revenue(self) -> DataFrame:
+        """The monthly delivered-revenue report as of the latest committed batch."""
+        return analyses.monthly_state_report(self.monthly_sums())
+
     def _landed(self, table: str, batch_id: int, buckets: list[int]) -> DataFrame:
         if not path_exists(self.spark, self._landing):
             return self._empty(table)
@@ -146,7 +176,9 @@ class OrderFactsStore:
         touched = touched.withColumn("bucket", self._bucket("order_id")).persist()
         order_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not order_buckets:
-            self._recompute(*[self._empty(t) for t in ORDER_TABLES]).write.mode("overwrite").parquet(stage)
+            nothing = self._recompute(*[self._empty(t) for t in ORDER_TABLES])
+            self._stage_monthly(batch_id, nothing, nothing)
+            nothing.write.mode("overwrite").parquet(stage)
             touched.unpersist()
             return
 
@@ -160,13 +192,24 @@ class OrderFactsStore:
 
         recomputed = self._recompute(orders, customers, items, payments)
         merged = recomputed
+        replaced = recomputed.limit(0)
         if path_exists(self.spark, self._facts):
-            old = (self.spark.read.schema(self._schema).parquet(self._facts).where(F.col("bucket").isin(order_buckets))
-                   .join(keys, "order_id", "left_anti"))
-            merged = old.select(*FCT_ORDERS_COLUMNS, "bucket").unionByName(recomputed)
+            in_buckets = self.spark.read.schema(self._schema).parquet(self._facts).where(F.col("bucket").isin(order_buckets))
+            kept = in_buckets.join(keys, "order_id", "left_anti")
+            replaced = in_buckets.join(keys, "order_id", "left_semi")
+            merged = kept.select(*FCT_ORDERS_COLUMNS, "bucket").unionByName(recomputed)
+        self._stage_monthly(batch_id, replaced, recomputed)
         merged.write.mode("overwrite").parquet(stage)
         touched.unpersist()
 
+    def _stage_monthly(self, batch_id: int, replaced: DataFrame, recomputed: DataFrame) -> None:
+        """Write the monthly sums after this batch: previous snapshot plus this batch's delta."""
+        previous = self.monthly_sums(self.last_committed(before=batch_id))
+        delta = analyses.monthly_state_contributions(recomputed).unionByName(
+            analyses.monthly_state_contributions(replaced, sign=-1))
+        current = analyses.monthly_state_sums(previous.unionByName(delta))
+        current.where(F.col("total_orders") != 0).write.mode("overwrite").parquet(self._monthly(batch_id))
+
     def _recompute(self, orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
         """Fact rows of the given raw rows, built by the same operators as the batch build."""
         return marts.fct_orders(intermediate.int_orders_enriched(

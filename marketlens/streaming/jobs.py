@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros
 from marketlens.functions.time import hour_start
-from marketlens.operators import analyses, staging
+from marketlens.operators import staging
 from marketlens.sources.schemas import RAW_COLUMNS, raw_schema
 from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore, path_exists
 
@@ -134,5 +134,6 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def monthly_state_revenue_from(store: OrderFactsStore) -> DataFrame:
-    """The monthly revenue report over the current stream-maintained fact table."""
-    return analyses.monthly_state_revenue(store.facts())
+    """The monthly revenue report kept by the stream: running sums per month and state,
+    updated by each micro-batch's delta, rounded when read."""
+    return store.monthly_state_revenue()
