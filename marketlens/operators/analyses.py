@@ -312,3 +312,22 @@ def monthly_revenue_growth(orders_fact: DataFrame) -> DataFrame:
         F.sum("total_revenue").over(running).cast("decimal(38,2)").alias("cumulative_revenue"),
         F.when(is_adjacent, ratio(cents - prev_cents, prev_cents) * F.lit(100.0)).alias("growth_pct"),
     )
+
+
+def review_backlog_daily(reviews: DataFrame) -> DataFrame:
+    """Reviews still unanswered at the end of each day on which the backlog changed, per score.
+
+    A review opens on its creation date and closes on the date it is answered
+    (an unanswered review stays open).  Opening and closing events are
+    counted per (score, day) first, so the running sum runs over one row per
+    score and day, never over the reviews themselves.
+    """
+    opened = reviews.where(F.col("created_at").isNotNull()).select(
+        "review_score", F.to_date("created_at").alias("day"), F.lit(1).alias("_open"), F.lit(0).alias("_close"))
+    closed = reviews.where(F.col("created_at").isNotNull() & F.col("answered_at").isNotNull()).select(
+        "review_score", F.to_date("answered_at").alias("day"), F.lit(0).alias("_open"), F.lit(1).alias("_close"))
+    daily = opened.unionByName(closed).groupBy("review_score", "day").agg(
+        F.sum("_open").cast("bigint").alias("opened"), F.sum("_close").cast("bigint").alias("answered"))
+    running = Window.partitionBy("review_score").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("review_score", "day", "opened", "answered",
+                        F.sum(F.col("opened") - F.col("answered")).over(running).cast("bigint").alias("backlog"))

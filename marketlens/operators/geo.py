@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import ratio
+from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, mean_of_micros, ratio
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -70,3 +70,37 @@ def order_distance(orders: DataFrame, customers: DataFrame, items: DataFrame, se
         "order_id", "seller_id", "customer_zip", "customer_state", "seller_zip", "seller_state",
         great_circle_km(F.col("_clat"), F.col("_clng"), F.col("_slat"), F.col("_slng")).alias("distance_km"),
     )
+
+
+# Upper edges (km) of the distance bands used to compare delivery by distance.
+DISTANCE_BANDS_KM = (100, 500, 1000, 2000)
+
+
+def distance_band(km: Column) -> Column:
+    """'0-100', '100-500', '500-1000', '1000-2000', '2000+' or 'unknown' for a distance in km."""
+    expr = F.when(km.isNull(), F.lit("unknown"))
+    lower = 0
+    for upper in DISTANCE_BANDS_KM:
+        expr = expr.when(km < F.lit(float(upper)), F.lit(f"{lower}-{upper}"))
+        lower = upper
+    return expr.otherwise(F.lit(f"{lower}+"))
+
+
+def seller_delivery_distance_bands(distances: DataFrame, orders_fact: DataFrame) -> DataFrame:
+    """Delivered order-seller pairs per buyer-seller distance band: count, mean days, late share."""
+    reached = orders_fact.where(F.col("days_to_deliver").isNotNull()).select(
+        "order_id", "days_early_or_late",
+        elapsed_micros(F.col("ordered_at"), F.col("delivered_to_customer_at")).alias("_us"))
+    pairs = distances.select("order_id", "seller_id", distance_band(F.col("distance_km")).alias("distance_band")) \
+        .join(reached, "order_id", "inner")
+    agg = pairs.groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("_us").alias("_us"), F.count("_us").alias("_n"),
+        F.count(F.when(F.col("days_early_or_late") < 0, 1)).alias("_late"),
+        F.count("days_early_or_late").alias("_known"),
+    )
+    return agg.select(
+        "distance_band", "pairs",
+        mean_of_micros(F.col("_us"), F.col("_n"), MICROS_PER_DAY).alias("avg_days_to_deliver"),
+        ratio(F.col("_late"), F.col("_known")).alias("late_share"),
+    )

@@ -65,6 +65,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
                        "int_delivery_performance", "fct_orders", "fct_reviews", "dim_customers", "dim_sellers",
                        "dim_products"),
     "review_scores_by_day": ("stg_order_reviews",),
+    "seller_delivery_distance_bands": ("order_distance", "fct_orders"),
+    "review_backlog_daily": ("stg_order_reviews",),
     "hourly_orders": ("stg_orders",),
     "late_deliveries": ("stg_orders",),
     "staging_quality_report": ("quality_report",),

@@ -1,0 +1,18 @@
+with d as (
+    select order_id, seller_id,
+           case when distance_km is null then 'unknown'
+                when distance_km < 100 then '0-100'
+                when distance_km < 500 then '100-500'
+                when distance_km < 1000 then '500-1000'
+                when distance_km < 2000 then '1000-2000'
+                else '2000+' end as distance_band
+    from order_distance
+)
+select d.distance_band,
+       count(*) as pairs,
+       sum(date_diff('microsecond', f.ordered_at, f.delivered_to_customer_at))::double
+           / (count(*)::double * 86400000000) as avg_days_to_deliver,
+       count(case when f.days_early_or_late < 0 then 1 end)::double / nullif(count(f.days_early_or_late), 0)::double as late_share
+from d join fct_orders f on d.order_id = f.order_id
+where f.days_to_deliver is not null
+group by 1

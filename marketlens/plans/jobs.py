@@ -365,3 +365,16 @@ def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     weekly = learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.dim_products)
     return learning.category_demand_forecast(weekly, learning.last_full_week(m.stg_orders))
+
+
+# --- further analyses ----------------------------------------------------------------------
+
+def seller_delivery_distance_bands(spark: SparkSession, location: str) -> DataFrame:
+    m = Models(spark, location)
+    distances = geo.order_distance(m.stg_orders, m.stg_customers, m.stg_order_items, m.stg_sellers,
+                                   geo.zip_centroids(m.stg_geolocation))
+    return geo.seller_delivery_distance_bands(distances, m.fct_orders)
+
+
+def review_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
+    return analyses.review_backlog_daily(Models(spark, location).stg_order_reviews)

@@ -22,7 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Aim post-shuffle partitions at ~256 MB once adaptive execution has seen the data.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 

@@ -23,6 +23,7 @@ EXACT = [
     "customer_rfm_scores", "seller_revenue_pareto", "seller_scorecard", "state_delivery_matrix",
     "freight_ratio_by_category", "category_monthly_sales", "category_pair_copurchase", "publish_views",
     "quality_report", "staging_quality_report", "marts_quality_report", "model_quality_check",
+    "seller_delivery_distance_bands", "review_backlog_daily",
 ]
 ORDERED = {"monthly_state_revenue", "state_revenue", "top_sellers", "category_sales", "top_customers"}
 SAME_AS = {"write_marts": "mart_row_counts", "model_build_run": "mart_row_counts"}
