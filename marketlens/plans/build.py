@@ -8,8 +8,10 @@
 * :func:`model_build_run` does both, and :func:`nightly_refresh` loads the raw
   CSV exports first and evaluates every declared assertion afterwards.
 
-A rerun after a stop at any point rewrites every table from the raw inputs, so
-it leaves exactly the same marts, without partial or doubled rows.
+Every stored table is written as a new immutable version (see
+:mod:`marketlens.plans.storage`), so a rerun after a stop at any point leaves
+exactly the same current marts, without partial or doubled rows, and nothing
+is deleted.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from marketlens.operators import marts, quality
 from marketlens.plans.models import INTERMEDIATE_NAMES, MART_NAMES, STAGING_NAMES, Models
 from marketlens.plans.storage import store_table, table_path
 from marketlens.session import checkpoint_root, shared_dir
-from marketlens.sources.csv_load import raw_csv_load
+from marketlens.sources.csv_load import latest_raw_load, raw_csv_load
 
 
 def _counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
@@ -55,7 +57,8 @@ def checkpoint_enriched(spark: SparkSession, models: Models) -> Models:
 def write_marts(spark: SparkSession, location: str, target: str | None = None, models: Models | None = None) -> dict[str, DataFrame]:
     """Store the five marts under ``target`` (default: the warehouse folder for ``location``).
 
-    Each is overwritten as a whole.  Returns the stored tables, read back.
+    Each is written as a new version that replaces the previous one for readers.
+    Returns the stored tables, read back.
     """
     shared_dir(spark)  # fails early without a shared checkpoint folder
     models = models or Models(spark, location)
@@ -123,12 +126,13 @@ def model_quality_check(spark: SparkSession, location: str, model: str = "stg_or
     return quality.evaluate_rules(models.model, quality.rules_for([model]))
 
 
-def nightly_refresh(spark: SparkSession, csv_location: str, raw_location: str, target: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, csv_location: str, raw_root: str, target: str | None = None) -> DataFrame:
     """Load the CSV exports, rebuild every model and mart, then report every assertion.
 
     Failed assertions are reported, never raised, and the marts stay written.
     """
-    raw_csv_load(spark, csv_location, raw_location)  # writes the raw tables before returning
+    raw_csv_load(spark, csv_location, raw_root)  # writes the raw tables before returning
+    raw_location = latest_raw_load(spark, raw_root)
     models = built_models(spark, raw_location, target)
     publish_views(spark, raw_location, models)
     return quality.evaluate_rules(models.model, quality.ALL_RULES)

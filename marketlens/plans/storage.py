@@ -1,19 +1,26 @@
-"""Storing and reading back tables under the warehouse folder.
+"""Stored tables as immutable versions.
 
-Tables are Parquet folders written with ``mode("overwrite")``: a rerun fully
-replaces the previous version, and Spark's commit protocol only publishes a
-table once every task has finished, so a stopped run leaves no partial rows
-behind the next successful one.
+Every write of a table creates a new folder ``<table>/version=<stamp>`` and
+never touches earlier versions; readers take the newest version whose write
+completed (Spark's commit protocol leaves a ``_SUCCESS`` marker only then).
+A rerun therefore fully replaces what readers see, a run stopped half-way
+leaves no partial rows visible, and nothing the library did not write in the
+same run is ever deleted.  Dropping superseded versions is a retention task
+for the operators of the storage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import warehouse_dir
 
+VERSION_PREFIX = "version="
+
 
 def location_key(location: str) -> str:
     """A short stable folder name for a raw location, so builds of different inputs never collide."""
@@ -25,7 +32,51 @@ def table_path(spark: SparkSession, location: str, layer: str, name: str, target
     return f"{base}/{layer}/{name}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def new_version_stamp() -> str:
+    """A unique stamp that sorts by creation time."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest completed version of the table at ``path``."""
+    versions = sorted((n for n in child_names(spark, path) if n.startswith(VERSION_PREFIX)), reverse=True)
+    for name in versions:
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current (newest completed) version of a stored table."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no completed version of a table under {path}")
+    return spark.read.parquet(version)
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as a new version of the table at ``path`` and return that version, read back."""
+    version = f"{path}/{VERSION_PREFIX}{new_version_stamp()}"
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.parquet(version)

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.plans.storage import child_names, new_version_stamp, path_exists
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 from marketlens.sources.tables import source_path
 
+LOAD_PREFIX = "load="
+
 # Raw tables whose text fields may contain line breaks.
 MULTILINE_TABLES = frozenset({"order_reviews"})
 
@@ -55,19 +58,33 @@ def load_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool | N
     return reader.csv(path)
 
 
-def raw_csv_load(spark: SparkSession, csv_location: str, raw_location: str, tables=RAW_TABLES) -> DataFrame:
-    """Load every export under ``csv_location`` into raw Parquet tables under ``raw_location``.
+def raw_csv_load(spark: SparkSession, csv_location: str, raw_root: str, tables=RAW_TABLES) -> DataFrame:
+    """Load every export under ``csv_location`` as a new set of raw Parquet tables under ``raw_root``.
 
-    Each raw table is fully replaced.  Returns one row per table with the
-    number of rows loaded, read back from the stored table.
+    Each load writes a fresh folder ``raw_root/load=<stamp>`` holding one
+    ``<table>.parquet`` per raw source; :func:`latest_raw_load` finds the newest
+    complete one, so a rerun replaces what readers see without deleting the
+    previous load.  Returns one row per table with the number of rows loaded,
+    read back from the stored table.
     """
+    location = f"{raw_root.rstrip('/')}/{LOAD_PREFIX}{new_version_stamp()}"
     counts = []
     for table in tables:
         df = load_raw_csv(spark, csv_path(csv_location, table), table)
-        df.write.mode("overwrite").parquet(source_path(raw_location, table))
-        stored = spark.read.parquet(source_path(raw_location, table))
+        df.write.mode("errorifexists").parquet(source_path(location, table))
+        stored = spark.read.parquet(source_path(location, table))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def latest_raw_load(spark: SparkSession, raw_root: str, tables=RAW_TABLES) -> str | None:
+    """Location of the newest load under ``raw_root`` in which every raw table was completed."""
+    loads = sorted((n for n in child_names(spark, raw_root) if n.startswith(LOAD_PREFIX)), reverse=True)
+    for name in loads:
+        location = f"{raw_root.rstrip('/')}/{name}"
+        if all(path_exists(spark, source_path(location, t) + "/_SUCCESS") for t in tables):
+            return location
+    return None

@@ -2,41 +2,44 @@
 
 Order facts depend on four raw tables (orders, customer records, items,
 payments) whose rows may arrive in any order, long after the rows they refer
-to.  The store therefore keeps every raw row it has received ("landing"
-tables) and, for each batch, recomputes the fact rows of exactly the orders
-the batch touches, with the same operators as the batch build.
-
-Layout under the store folder, all Parquet:
-
-* ``landing/table=<t>/bucket=<k>/batch_id=<n>``: raw rows of batch ``n``
-  (all four tables in one wide, all-text table written by one job), bucketed
-  by a hash of the key each table is looked up by (order_id, or customer_id
-  for customer records), so a batch only reads the buckets it touches;
-* ``facts/bucket=<k>``: the fact table, bucketed by a hash of order_id; a
-  batch rewrites only the buckets holding orders it touched;
-* ``staging/batch_id=<n>``: the full new content of batch ``n``'s touched
-  buckets, written before the fact table is touched;
-* ``monthly/batch_id=<n>``: running sums of the monthly delivered-revenue
-  report per (month, customer state) after batch ``n``: the previous
-  snapshot plus the batch's delta (new versions of touched orders added, their
-  old versions retracted), so late rows update exactly the months they touch;
-* ``commits/batch_id=<n>``: written once batch ``n`` is fully applied.
-
-Every step is idempotent per batch number: a batch that is delivered again,
-or re-run after a crash at any point, leaves the same table.  Once the staged
-content of a batch is complete it is only re-applied, never recomputed, so a
-crash halfway through rewriting the buckets cannot lose rows.
+to.  The store keeps every raw row it has received and, for each batch,
+recomputes the fact rows of exactly the orders the batch touches, with the
+same operators as the batch build.
+
+Nothing is ever overwritten.  Each attempt to apply batch ``n`` writes new
+folders tagged ``batch_id=<n>/attempt=<id>``, all Parquet, under the store:
+
+* ``landing/...`` the batch's raw rows, partitioned by table and by a hash
+  bucket of the key the table is looked up by (order_id, or customer_id for
+  customer records), so a batch reads only the buckets it touches;
+* ``facts/...`` the new content of every fact bucket holding a touched order
+  (fact buckets are a hash of order_id);
+* ``monthly/...`` running sums of the monthly delivered-revenue report per
+  (month, customer state): the previous snapshot plus the batch's delta (new
+  versions of touched orders added, their old versions retracted);
+* ``commits/...`` written last: the manifest naming, for every fact bucket,
+  the batch and attempt holding its current content.
+
+Only committed attempts are ever read.  An attempt that dies half-way leaves
+folders nobody reads, and the batch is simply tried again under a new attempt;
+a batch that is already committed is skipped.  So any batch may be delivered
+again or re-run after a crash and the table still changes exactly once.
+Superseded bucket versions and abandoned attempts are left for a retention job.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketlens.functions.joins import bounded_broadcast
 from marketlens.operators import analyses, intermediate, marts, staging
 from marketlens.operators.marts import FCT_ORDERS_COLUMNS
+from marketlens.plans.storage import child_names, path_exists
 from marketlens.session import checkpoint_root
 from marketlens.sources.schemas import RAW_COLUMNS
 
@@ -46,13 +49,8 @@ LOOKUP_KEY = {"market_orders": "order_id", "customers": "customer_id", "order_it
               "order_payments": "order_id"}
 # Union of the four tables' columns, all text: the landing table's data columns.
 LANDING_COLUMNS = tuple(dict.fromkeys(c for t in ORDER_TABLES for c in RAW_COLUMNS[t]))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# Most committed batches whose (batch, attempt) list is broadcast to filter landed rows.
+MAX_BROADCAST_BATCHES = 1_000_000
 
 
 class OrderFactsStore:
@@ -65,71 +63,93 @@ class OrderFactsStore:
         checkpoint_root(spark)
         # Stored schema: fct_orders' columns plus the bucket (empty batches still read back typed).
         self._schema = self._recompute(*[self._empty(t) for t in ORDER_TABLES]).schema
+        self._sums_schema = analyses.monthly_state_sums(
+            analyses.monthly_state_contributions(self._recompute(*[self._empty(t) for t in ORDER_TABLES]))).schema
 
-    # --- paths ----------------------------------------------------------------------------
-    @property
-    def _landing(self) -> str:
-        return f"{self.root}/landing"
+    # --- layout ---------------------------------------------------------------------------
+    def _dir(self, kind: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{kind}/batch_id={batch_id}/attempt={attempt}"
 
-    @property
-    def _facts(self) -> str:
-        return f"{self.root}/facts"
+    def _bucket(self, key: str):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
-    def _staging(self, batch_id: int) -> str:
-        return f"{self.root}/staging/batch_id={batch_id}"
+    def _empty(self, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
 
-    def _commit(self, batch_id: int) -> str:
-        return f"{self.root}/commits/batch_id={batch_id}"
+    # --- commits --------------------------------------------------------------------------
+    def committed(self) -> dict[int, str]:
+        """Committed batches and the attempt that committed each."""
+        out: dict[int, str] = {}
+        for b in child_names(self.spark, f"{self.root}/commits"):
+            if not b.startswith("batch_id="):
+                continue
+            batch_id = int(b.split("=", 1)[1])
+            for a in child_names(self.spark, f"{self.root}/commits/{b}"):
+                if a.startswith("attempt=") and path_exists(self.spark, f"{self.root}/commits/{b}/{a}/_SUCCESS"):
+                    out[batch_id] = a.split("=", 1)[1]
+        return out
 
-    def _monthly(self, batch_id: int) -> str:
-        return f"{self.root}/monthly/batch_id={batch_id}"
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self.committed()
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        """The highest committed batch number (below ``before`` if given)."""
-        commits = f"{self.root}/commits"
-        if not path_exists(self.spark, commits):
-            return None
-        df = self.spark.read.schema("batch_id int").parquet(commits)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.agg(F.max("batch_id")).first()[0]
+    def _last(self, committed: dict[int, str], before: int | None = None) -> tuple[int, str] | None:
+        ids = [b for b in committed if before is None or b < before]
+        return (max(ids), committed[max(ids)]) if ids else None
 
-    def _bucket(self, key: str):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+    def _manifest(self, last: tuple[int, str] | None) -> DataFrame:
+        schema = "bucket int, fact_batch int, fact_attempt string"
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._dir("commits", *last))
 
     # --- reads ----------------------------------------------------------------------------
-    def is_committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._commit(batch_id) + "/_SUCCESS")
-
     def facts(self) -> DataFrame:
         """The current fact table, with fct_orders' columns and types."""
-        if not path_exists(self.spark, self._facts):
-            raise FileNotFoundError(f"no fact table under {self.root} yet")
-        return self.spark.read.schema(self._schema).parquet(self._facts).select(*FCT_ORDERS_COLUMNS)
-
-    def monthly_sums(self, batch_id: int | None = None) -> DataFrame:
-        """Running monthly sums as of a committed batch (default: the latest)."""
-        batch_id = self.last_committed() if batch_id is None else batch_id
-        empty = analyses.monthly_state_sums(analyses.monthly_state_contributions(
-            self._recompute(*[self._empty(t) for t in ORDER_TABLES])))
-        if batch_id is None:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(self._monthly(batch_id))
+        last = self._last(self.committed())
+        if last is None:
+            raise FileNotFoundError(f"no committed batch under {self.root} yet")
+        return self._facts(last).select(*FCT_ORDERS_COLUMNS)
+
+    def _facts(self, last: tuple[int, str] | None, buckets: list[int] | None = None) -> DataFrame:
+        if last is None or not path_exists(self.spark, f"{self.root}/facts"):
+            return self.spark.createDataFrame([], self._schema)
+        manifest = self._manifest(last)
+        if buckets is not None:
+            manifest = manifest.where(F.col("bucket").isin(buckets))
+        stored_schema = T.StructType(self._schema.fields + [T.StructField("batch_id", T.IntegerType()),
+                                                            T.StructField("attempt", T.StringType())])
+        stored = self.spark.read.schema(stored_schema).parquet(f"{self.root}/facts")
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        current = stored.join(
+            F.broadcast(manifest.withColumnRenamed("fact_batch", "batch_id").withColumnRenamed("fact_attempt", "attempt")),
+            ["bucket", "batch_id", "attempt"], "left_semi")
+        return current.select(*self._schema.fieldNames())
+
+    def monthly_sums(self) -> DataFrame:
+        """Running monthly sums as of the latest committed batch."""
+        return self._monthly_sums(self._last(self.committed()))
+
+    def _monthly_sums(self, last: tuple[int, str] | None) -> DataFrame:
+        if last is None:
+            return self.spark.createDataFrame([], self._sums_schema)
+        return self.spark.read.schema(self._sums_schema).parquet(self._dir("monthly", *last))
 
     def monthly_state_revenue(self) -> DataFrame:
         """The monthly delivered-revenue report as of the latest committed batch."""
         return analyses.monthly_state_report(self.monthly_sums())
 
-    def _landed(self, table: str, batch_id: int, buckets: list[int]) -> DataFrame:
-        if not path_exists(self.spark, self._landing):
+    def _landed(self, table: str, valid: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/landing"):
             return self._empty(table)
-        schema = ", ".join([f"{c} string" for c in LANDING_COLUMNS] + ["table string", "bucket int", "batch_id int"])
-        df = self.spark.read.schema(schema).parquet(self._landing)
-        return (df.where((F.col("table") == table) & (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
-                .select(*RAW_COLUMNS[table]))
+        schema = ", ".join([f"{c} string" for c in LANDING_COLUMNS]
+                           + ["batch_id int", "attempt string", "table string", "bucket int"])
+        df = self.spark.read.schema(schema).parquet(f"{self.root}/landing")
+        df = df.where((F.col("table") == table) & (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+        return df.join(valid, ["batch_id", "attempt"], "left_semi").select(*RAW_COLUMNS[table])
 
     # --- writes ---------------------------------------------------------------------------
-    def _land(self, rows: Mapping[str, DataFrame], batch_id: int) -> None:
+    def _land(self, rows: Mapping[str, DataFrame], batch_id: int, attempt: str) -> None:
         """Write one batch of all four tables as a single job."""
         tagged = [
             rows[t].select(*RAW_COLUMNS[t]).select(
@@ -140,82 +160,68 @@ class OrderFactsStore:
         union = tagged[0]
         for df in tagged[1:]:
             union = union.unionByName(df)
-        (union.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table", "bucket", "batch_id").parquet(self._landing))
+        union.write.mode("errorifexists").partitionBy("table", "bucket").parquet(self._dir("landing", batch_id, attempt))
 
-    def _distinct_buckets(self, keys: DataFrame, key: str) -> list[int]:
-        # At most ``buckets`` small integers come back.
-        return [r[0] for r in keys.select(self._bucket(key).alias("b")).distinct().collect()]
+    def _recompute(self, orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+        """Fact rows of the given raw rows, built by the same operators as the batch build."""
+        return marts.fct_orders(intermediate.int_orders_enriched(
+            staging.stg_orders(orders), staging.stg_customers(customers),
+            staging.stg_order_items(items), staging.stg_order_payments(payments),
+        )).withColumn("bucket", self._bucket("order_id"))
 
     def apply_batch(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         """Merge one batch of raw rows (any subset of the four tables) by order_id."""
-        if self.is_committed(batch_id):
+        committed = self.committed()
+        if batch_id in committed:
             return
-        stage = self._staging(batch_id)
-        if not path_exists(self.spark, stage + "/_SUCCESS"):
-            self._stage(batch, batch_id, stage)
-        staged = self.spark.read.schema(self._schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self._facts))
-        self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(self._commit(batch_id))
-
-    def _stage(self, batch: Mapping[str, DataFrame], batch_id: int, stage: str) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        previous = self._last(committed, before=batch_id)
         rows = {t: batch[t] if t in batch else self._empty(t) for t in ORDER_TABLES}
-        self._land(rows, batch_id)
+        self._land(rows, batch_id, attempt)
+        pairs = [(b, a) for b, a in committed.items() if b < batch_id] + [(batch_id, attempt)]
+        valid = bounded_broadcast(self.spark.createDataFrame(pairs, "batch_id int, attempt string"),
+                                  MAX_BROADCAST_BATCHES)
+        all_buckets = list(range(self.buckets))
 
         # Orders touched by this batch: its own order, item and payment rows, and every
         # landed order of a customer record that arrived now.
-        all_buckets = list(range(self.buckets))
         direct = (rows["market_orders"].select("order_id")
                   .unionByName(rows["order_items"].select("order_id"))
                   .unionByName(rows["order_payments"].select("order_id")))
-        via_customer = self._landed("market_orders", batch_id, all_buckets).select("order_id", "customer_id").join(
-            rows["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id")
-        touched = direct.unionByName(via_customer).where(F.col("order_id").isNotNull()).distinct()
-        touched = touched.withColumn("bucket", self._bucket("order_id")).persist()
-        order_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not order_buckets:
-            nothing = self._recompute(*[self._empty(t) for t in ORDER_TABLES])
-            self._stage_monthly(batch_id, nothing, nothing)
-            nothing.write.mode("overwrite").parquet(stage)
-            touched.unpersist()
-            return
-
-        keys = touched.select("order_id")
-        orders = self._landed("market_orders", batch_id, order_buckets).join(keys, "order_id", "left_semi")
-        items = self._landed("order_items", batch_id, order_buckets).join(keys, "order_id", "left_semi")
-        payments = self._landed("order_payments", batch_id, order_buckets).join(keys, "order_id", "left_semi")
-        customer_keys = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        customer_buckets = self._distinct_buckets(customer_keys, "customer_id") or [0]
-        customers = self._landed("customers", batch_id, customer_buckets).join(customer_keys, "customer_id", "left_semi")
-
-        recomputed = self._recompute(orders, customers, items, payments)
-        merged = recomputed
-        replaced = recomputed.limit(0)
-        if path_exists(self.spark, self._facts):
-            in_buckets = self.spark.read.schema(self._schema).parquet(self._facts).where(F.col("bucket").isin(order_buckets))
+        via_customer = self._landed("market_orders", valid, batch_id, all_buckets).select(
+            "order_id", "customer_id").join(rows["customers"].select("customer_id"), "customer_id", "left_semi")
+        touched = (direct.unionByName(via_customer.select("order_id")).where(F.col("order_id").isNotNull())
+                   .distinct().withColumn("bucket", self._bucket("order_id")).persist())
+        try:
+            order_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # at most `buckets` ints
+            keys = touched.select("order_id")
+            orders = self._landed("market_orders", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
+            items = self._landed("order_items", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
+            payments = self._landed("order_payments", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
+            customer_keys = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+            customer_buckets = [r[0] for r in customer_keys.select(self._bucket("customer_id")).distinct().collect()]
+            customers = self._landed("customers", valid, batch_id, customer_buckets or [0]).join(
+                customer_keys, "customer_id", "left_semi")
+
+            recomputed = self._recompute(orders, customers, items, payments)
+            in_buckets = self._facts(previous, order_buckets or [-1])
             kept = in_buckets.join(keys, "order_id", "left_anti")
             replaced = in_buckets.join(keys, "order_id", "left_semi")
-            merged = kept.select(*FCT_ORDERS_COLUMNS, "bucket").unionByName(recomputed)
-        self._stage_monthly(batch_id, replaced, recomputed)
-        merged.write.mode("overwrite").parquet(stage)
-        touched.unpersist()
-
-    def _stage_monthly(self, batch_id: int, replaced: DataFrame, recomputed: DataFrame) -> None:
-        """Write the monthly sums after this batch: previous snapshot plus this batch's delta."""
-        previous = self.monthly_sums(self.last_committed(before=batch_id))
-        delta = analyses.monthly_state_contributions(recomputed).unionByName(
-            analyses.monthly_state_contributions(replaced, sign=-1))
-        current = analyses.monthly_state_sums(previous.unionByName(delta))
-        current.where(F.col("total_orders") != 0).write.mode("overwrite").parquet(self._monthly(batch_id))
-
-    def _recompute(self, orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-        """Fact rows of the given raw rows, built by the same operators as the batch build."""
-        return marts.fct_orders(intermediate.int_orders_enriched(
-            staging.stg_orders(orders), staging.stg_customers(customers),
-            staging.stg_order_items(items), staging.stg_order_payments(payments),
-        )).withColumn("bucket", self._bucket("order_id"))
+            merged = kept.unionByName(recomputed)
+            merged.write.mode("errorifexists").partitionBy("bucket").parquet(self._dir("facts", batch_id, attempt))
+            written = [int(n.split("=", 1)[1]) for n in child_names(self.spark, self._dir("facts", batch_id, attempt))
+                       if n.startswith("bucket=")]
+
+            delta = analyses.monthly_state_contributions(recomputed).unionByName(
+                analyses.monthly_state_contributions(replaced, sign=-1))
+            sums = analyses.monthly_state_sums(self._monthly_sums(previous).unionByName(delta))
+            sums.where(F.col("total_orders") != 0).write.mode("errorifexists").parquet(
+                self._dir("monthly", batch_id, attempt))
+        finally:
+            touched.unpersist()
 
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
+        # The manifest: unchanged buckets keep their version, rewritten ones point here.
+        new_entries = self.spark.createDataFrame([(b, batch_id, attempt) for b in written],
+                                                 "bucket int, fact_batch int, fact_attempt string")
+        manifest = self._manifest(previous).where(~F.col("bucket").isin(order_buckets or [-1])).unionByName(new_entries)
+        manifest.coalesce(1).write.mode("errorifexists").parquet(self._dir("commits", batch_id, attempt))

@@ -7,7 +7,8 @@ resumes where it left off, without losing or repeating rows:
 
 * aggregates whose groups are calendar buckets (hours, days) keep their
   running counts in Spark's state store and publish the complete result each
-  micro-batch (a small table, overwritten idempotently);
+  micro-batch as a new version of a small table (a re-run micro-batch
+  publishes the same rows again);
 * alerts are a stateless filter written to a file sink, whose commit log makes
   every alert appear exactly once;
 * the order fact table is upserted by order_id through
@@ -30,7 +31,8 @@ from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros
 from marketlens.functions.time import hour_start
 from marketlens.operators import staging
 from marketlens.sources.schemas import RAW_COLUMNS, raw_schema
-from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore, path_exists
+from marketlens.plans.storage import latest_version, path_exists, store_table
+from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -48,9 +50,10 @@ def _run(writer, available_now: bool):
     return query
 
 
-def _overwrite_each_batch(path: str):
+def _publish_each_batch(path: str):
+    """Each micro-batch's complete result becomes a new version of the table at ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        store_table(batch, path)
     return write
 
 
@@ -60,7 +63,7 @@ def review_scores_stream(spark: SparkSession, reviews_folder: str, sink: str, ch
     reviews = staging.stg_order_reviews(raw_stream(spark, reviews_folder, "order_reviews", files_per_trigger))
     counts = reviews.groupBy(F.to_date(F.col("created_at")).alias("review_date"), "review_score").agg(
         F.count(F.lit(1)).alias("reviews"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(sink))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -74,7 +77,7 @@ def hourly_orders_stream(spark: SparkSession, orders_folder: str, sink: str, che
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(F.col("order_status") == "canceled", 1)).alias("canceled"),
     )
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(sink))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -127,10 +130,14 @@ def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_ro
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A sink folder as a batch DataFrame (empty with ``schema`` before the first write)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    """A sink as a batch DataFrame: the newest published version, or the committed files of a
+    file sink; empty with ``schema`` before the first write."""
+    version = latest_version(spark, path)
+    if version is not None:
+        return spark.read.schema(schema).parquet(version)
+    if path_exists(spark, f"{path}/_spark_metadata"):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def monthly_state_revenue_from(store: OrderFactsStore) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fixture import raw_frames
-from marketlens.sources.csv_load import CSV_WRITE_OPTIONS, csv_path, load_raw_csv, raw_csv_load
+from marketlens.sources.csv_load import CSV_WRITE_OPTIONS, csv_path, latest_raw_load, load_raw_csv, raw_csv_load
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import RawTables
 
@@ -30,7 +30,7 @@ def test_round_trip_is_exact(spark, scratch):
     export(spark, scratch + "/exports", frames)
     counts = {r.table_name: r.rows for r in raw_csv_load(spark, scratch + "/exports", scratch + "/raw").collect()}
     assert counts == {t: frames[t].count() for t in RAW_TABLES}
-    raw = RawTables(spark, scratch + "/raw")
+    raw = RawTables(spark, latest_raw_load(spark, scratch + "/raw"))
     for t in RAW_TABLES:
         assert multiset(raw[t]) == multiset(frames[t]), t
 
@@ -39,8 +39,11 @@ def test_rerun_replaces_instead_of_appending(spark, scratch):
     frames = raw_frames(spark)
     export(spark, scratch + "/exports", frames)
     raw_csv_load(spark, scratch + "/exports", scratch + "/raw").collect()
+    first = latest_raw_load(spark, scratch + "/raw")
     counts = {r.table_name: r.rows for r in raw_csv_load(spark, scratch + "/exports", scratch + "/raw").collect()}
-    assert counts["market_orders"] == 5
+    second = latest_raw_load(spark, scratch + "/raw")
+    assert counts["market_orders"] == 5 and second != first
+    assert RawTables(spark, second)["market_orders"].count() == 5
 
 
 def test_header_mismatch_fails(spark, scratch):

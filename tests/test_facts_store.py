@@ -56,13 +56,14 @@ def test_repeated_and_resumed_batches_change_nothing(spark, scratch):
     assert sorted(spark_rows(again.facts()), key=str) == expected_facts(spark)
 
 
-def test_staged_batch_is_reapplied_not_recomputed(spark, scratch):
+def test_abandoned_attempt_is_ignored(spark, scratch):
     raw = raw_frames(spark)
     store = OrderFactsStore(spark, scratch, buckets=2)
+    # An attempt at batch 0 that died after landing its rows and part of its facts: no commit record.
+    store._land({t: raw[t] for t in ("market_orders", "customers", "order_items", "order_payments")}, 0, "dead")
+    raw["market_orders"].limit(1).write.parquet(store._dir("facts", 0, "dead") + "/bucket=0")
+    assert not store.is_committed(0)
     store.apply_batch({t: raw[t] for t in ("market_orders", "customers", "order_items", "order_payments")}, 0)
-    # Simulate a crash after staging batch 1 but before its commit: the commit marker is missing.
-    store._stage({"order_payments": raw["order_payments"].limit(0)}, 1, store._staging(1))
-    store.apply_batch({"order_payments": raw["order_payments"].limit(0)}, 1)
     assert sorted(spark_rows(store.facts()), key=str) == expected_facts(spark)
 
 
