@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.joins import bounded_broadcast
 from marketlens.operators import analyses, intermediate, marts, staging
 from marketlens.operators.marts import FCT_ORDERS_COLUMNS
 from marketlens.plans.storage import child_names, path_exists
@@ -179,8 +178,9 @@ class OrderFactsStore:
         rows = {t: batch[t] if t in batch else self._empty(t) for t in ORDER_TABLES}
         self._land(rows, batch_id, attempt)
         pairs = [(b, a) for b, a in committed.items() if b < batch_id] + [(batch_id, attempt)]
-        valid = bounded_broadcast(self.spark.createDataFrame(pairs, "batch_id int, attempt string"),
-                                  MAX_BROADCAST_BATCHES)
+        valid = self.spark.createDataFrame(pairs, "batch_id int, attempt string")
+        if len(pairs) <= MAX_BROADCAST_BATCHES:  # one small row per committed batch
+            valid = F.broadcast(valid)
         all_buckets = list(range(self.buckets))
 
         # Orders touched by this batch: its own order, item and payment rows, and every
@@ -203,8 +203,9 @@ class OrderFactsStore:
             customers = self._landed("customers", valid, batch_id, customer_buckets or [0]).join(
                 customer_keys, "customer_id", "left_semi")
 
-            recomputed = self._recompute(orders, customers, items, payments)
-            in_buckets = self._facts(previous, order_buckets or [-1])
+            # Both feed the new facts and the monthly delta: computed once.
+            recomputed = self._recompute(orders, customers, items, payments).persist()
+            in_buckets = self._facts(previous, order_buckets or [-1]).persist()
             kept = in_buckets.join(keys, "order_id", "left_anti")
             replaced = in_buckets.join(keys, "order_id", "left_semi")
             merged = kept.unionByName(recomputed)
@@ -218,6 +219,9 @@ class OrderFactsStore:
             sums.where(F.col("total_orders") != 0).write.mode("errorifexists").parquet(
                 self._dir("monthly", batch_id, attempt))
         finally:
+            for df in ("recomputed", "in_buckets"):
+                if df in locals():
+                    locals()[df].unpersist()
             touched.unpersist()
 
         # The manifest: unchanged buckets keep their version, rewritten ones point here.
