@@ -48,6 +48,10 @@ LOOKUP_KEY = {"market_orders": "order_id", "customers": "customer_id", "order_it
               "order_payments": "order_id"}
 # Union of the four tables' columns, all text: the landing table's data columns.
 LANDING_COLUMNS = tuple(dict.fromkeys(c for t in ORDER_TABLES for c in RAW_COLUMNS[t]))
+# Hash buckets of the fact and landing tables: set ``marketlens.facts.buckets`` so that one
+# bucket of the fact table is a few hundred MB (thousands of buckets for very large histories).
+BUCKETS_CONF = "marketlens.facts.buckets"
+DEFAULT_BUCKETS = 16
 # Most committed batches whose (batch, attempt) list is broadcast to filter landed rows.
 MAX_BROADCAST_BATCHES = 1_000_000
 
@@ -58,7 +62,7 @@ class OrderFactsStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         checkpoint_root(spark)
         # Stored schema: fct_orders' columns plus the bucket (empty batches still read back typed).
         self._schema = self._recompute(*[self._empty(t) for t in ORDER_TABLES]).schema

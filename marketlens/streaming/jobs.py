@@ -22,6 +22,7 @@ state these jobs keep is bounded by the calendar, not by the row count.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,34 @@ def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
             .parquet(folder))
 
 
-def _run(writer, available_now: bool):
+# State-store partitions of the calendar aggregates: their state is one row per hour or
+# day and score, so a few partitions hold it at any data size.
+STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` shuffle partitions (a stateful query keeps the number it
+    started with across restarts), restoring the session setting afterwards."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(writer, available_now: bool, spark: SparkSession | None = None, state_partitions: int | None = None):
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    query = writer.trigger(**trigger).start()
+    if spark is None:
+        query = writer.trigger(**trigger).start()
+    else:
+        with _shuffle_partitions(spark, state_partitions):
+            query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination()
     return query
@@ -58,18 +84,20 @@ def _publish_each_batch(path: str):
 
 
 def review_scores_stream(spark: SparkSession, reviews_folder: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_trigger: int = 1):
+                         available_now: bool = True, files_per_trigger: int = 1,
+                         state_partitions: int = STATE_PARTITIONS):
     """Running count of reviews per creation date and score."""
     reviews = staging.stg_order_reviews(raw_stream(spark, reviews_folder, "order_reviews", files_per_trigger))
     counts = reviews.groupBy(F.to_date(F.col("created_at")).alias("review_date"), "review_score").agg(
         F.count(F.lit(1)).alias("reviews"))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(sink))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _run(writer, available_now, spark, state_partitions)
 
 
 def hourly_orders_stream(spark: SparkSession, orders_folder: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_trigger: int = 1):
+                         available_now: bool = True, files_per_trigger: int = 1,
+                         state_partitions: int = STATE_PARTITIONS):
     """Running count of placed and canceled orders per wall-clock purchase hour."""
     orders = raw_stream(spark, orders_folder, "market_orders", files_per_trigger)
     ts = F.col("order_purchase_timestamp").cast("timestamp_ntz")
@@ -79,7 +107,7 @@ def hourly_orders_stream(spark: SparkSession, orders_folder: str, sink: str, che
     )
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(sink))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _run(writer, available_now, spark, state_partitions)
 
 
 def late_delivery_alerts_stream(spark: SparkSession, orders_folder: str, sink: str, checkpoint: str,
