@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "marketlens.warehouse.dir"
 
 RECOMMENDED_CONF = {
+    # Batch jobs need no web UI; it would only open a port on the driver.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

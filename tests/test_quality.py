@@ -95,6 +95,7 @@ def test_null_item_number_keeps_revenue_but_not_units(spark):
 
 
 def test_unparseable_price_fails_the_read(spark):
+    # "abc" is a made-up corrupt price, invented for this test.
     rows = mutate(lambda r: r["order_items"].__setitem__(0, (*r["order_items"][0][:5], "abc", "1.00")))
     with pytest.raises(Exception):
         Models(spark, raw=raw_frames(spark, rows)).stg_order_items.select("price").collect()
