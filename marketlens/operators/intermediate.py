@@ -109,7 +109,7 @@ def int_customer_lifetime(enriched: DataFrame) -> DataFrame:
     )
 
 
-def delivery_metrics(df: DataFrame) -> list:
+def delivery_metrics() -> list:
     """The three signed delivery durations as named column expressions."""
     return [
         elapsed_hours(F.col("ordered_at"), F.col("delivered_to_carrier_at")).alias("hours_to_carrier"),
@@ -132,5 +132,5 @@ def int_delivery_performance(enriched: DataFrame) -> DataFrame:
         "ordered_at",
         "delivered_to_customer_at",
         "estimated_delivery_at",
-        *delivery_metrics(enriched),
+        *delivery_metrics(),
     )

@@ -56,7 +56,7 @@ def fct_orders(enriched: DataFrame) -> DataFrame:
     timestamp is known.
     """
     reached = F.col("delivered_to_customer_at").isNotNull() & F.col("order_id").isNotNull()
-    metrics = [F.when(reached, m) for m in delivery_metrics(enriched)]
+    metrics = [F.when(reached, m) for m in delivery_metrics()]
     names = ("hours_to_carrier", "days_to_deliver", "days_early_or_late")
     return enriched.select(
         *FCT_ORDERS_COLUMNS[:14],
