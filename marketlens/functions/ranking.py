@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
@@ -22,8 +22,8 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name``: the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique tie-breaker) so that
-    the positions are deterministic.  The numbered rows are checkpointed, so the
-    two passes over them see the same partitioning.
+    the positions are deterministic.  The numbered rows are written to shared
+    storage once, so both passes over them see the same numbering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -34,7 +34,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
     ).drop("_mid")
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered, "positions")
     # One row per partition: the number of rows before it.  Bounded by the
     # partition count, so it is broadcast.
     offsets = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

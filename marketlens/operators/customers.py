@@ -16,7 +16,7 @@ from marketlens.functions.joins import bounded_broadcast
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, ratio
 from marketlens.functions.ranking import global_positions, run_number
 from marketlens.functions.time import month_start, months_between_starts
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 
 # Most calendar months a per-month table may hold to be broadcast (a thousand years).
 MAX_BROADCAST_MONTHS = 12_000
@@ -87,7 +87,8 @@ def customer_rfm_scores(customers_dim: DataFrame, as_of) -> DataFrame:
         "customer_unique_id", "total_orders", "lifetime_value",
         (elapsed_micros(F.col("last_order_at"), F.lit(as_of).cast("timestamp_ntz"))
          / F.lit(float(MICROS_PER_DAY))).alias("recency_days"),
-    ).checkpoint(eager=True)
+    )
+    base = materialize(base, "rfm-base")
     total = base.count()
     tie = F.col("customer_unique_id").asc()
     scored = base

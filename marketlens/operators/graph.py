@@ -11,7 +11,8 @@ algorithm of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
 grouped minimum plus a join, the number of rounds grows with the logarithm of
 the graph size, and at the end every node points at the smallest node of its
 component.  Each round's edges are checkpointed to shared storage, which cuts
-the lineage and lets a lost executor recompute only the current round.
+the lineage and lets a lost executor recompute only the current round
+(Parquet under the shared checkpoint folder).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 100
 
@@ -63,9 +64,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     node values.  Nodes without edges are their own component.
     """
     checkpoint_root(nodes.sparkSession)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
+    current = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "component-edges")
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = materialize(_small_star(_large_star(current)), "component-edges")
         # Converged when the edge set is unchanged: every edge points from a node to its
         # component's minimum.  One full outer join finds any edge on one side only.
         changed = (

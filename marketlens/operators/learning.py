@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_days, elapsed_micros
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 
 SEED = 20180907
 
@@ -173,11 +173,12 @@ def customer_segments_kmeans(features: DataFrame, k: int = 5, max_rounds: int =
     feature, so they travel to the tasks as literals.
     """
     checkpoint_root(features.sparkSession)
-    pts = features.where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("x3").isNotNull()).checkpoint(eager=True)
+    pts = materialize(features.where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("x3").isNotNull()),
+                      "segment-features")
     vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(pts)
     start = KMeans(k=k, seed=SEED, maxIter=50, tol=0.0).fit(vec)
     centres = [tuple(float(v) for v in c) for c in start.clusterCenters()]
-    assigned = pts.withColumn("segment", _nearest(centres)).checkpoint(eager=True)
+    assigned = materialize(pts.withColumn("segment", _nearest(centres)), "segments")
     for _ in range(max_rounds):
         means = assigned.groupBy("segment").agg(F.avg("x1"), F.avg("x2"), F.avg("x3"), F.count(F.lit(1))).collect()
         by_seg = {r[0]: (r[1], r[2], r[3]) for r in means}
@@ -193,7 +194,8 @@ def customer_segments_kmeans(features: DataFrame, k: int = 5, max_rounds: int =
         changed = moved.where(F.col("_next") != F.col("segment")).limit(1).count()
         if changed == 0 and len(means) == len(centres):
             break
-        assigned = moved.select("customer_unique_id", "x1", "x2", "x3", F.col("_next").alias("segment")).checkpoint(eager=True)
+        assigned = materialize(moved.select("customer_unique_id", "x1", "x2", "x3", F.col("_next").alias("segment")),
+                               "segments")
     return assigned.select("customer_unique_id", "x1", "x2", "x3", "segment")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import marts, quality
 from marketlens.plans.models import INTERMEDIATE_NAMES, MART_NAMES, STAGING_NAMES, Models
 from marketlens.plans.storage import store_table, table_path
-from marketlens.session import checkpoint_root, shared_dir
+from marketlens.session import materialize, shared_dir
 from marketlens.sources.csv_load import latest_raw_load, raw_csv_load
 
 
@@ -49,8 +49,7 @@ def publish_views(spark: SparkSession, location: str, models: Models | None = No
 def checkpoint_enriched(spark: SparkSession, models: Models) -> Models:
     """Materialize ``int_orders_enriched`` once in shared storage; three models and the
     order fact read it, and the cut lineage keeps later plans short."""
-    checkpoint_root(spark)
-    models.use("int_orders_enriched", models.int_orders_enriched.checkpoint(eager=True))
+    models.use("int_orders_enriched", materialize(models.int_orders_enriched, "int_orders_enriched"))
     return models
 
 

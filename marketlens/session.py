@@ -65,3 +65,17 @@ def warehouse_dir(spark: SparkSession) -> str:
     """Where stored marts and raw tables go: ``marketlens.warehouse.dir`` or a shared folder."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     return configured.rstrip("/") if configured else shared_dir(spark, "warehouse")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint`` but stores columnar,
+    compressed files, so later reads prune columns, and an executor lost
+    afterwards costs nothing to recompute.  Each call writes a new folder.
+    """
+    import uuid
+
+    path = shared_dir(df.sparkSession, "work", purpose, uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
