@@ -174,9 +174,12 @@ def review_score_drivers(reviews_fact: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(customers_dim: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` people with the highest lifetime value, ties by ID, flagged when repeat buyers."""
-    order = [F.desc("lifetime_value"), F.asc("customer_unique_id")]
+def top_customers(customers_dim: DataFrame, n: int = 20, by: str = "lifetime_value") -> DataFrame:
+    """The ``n`` people with the highest ``by`` (lifetime value or order count), ties by ID,
+    flagged when repeat buyers."""
+    if by not in ("lifetime_value", "total_orders"):
+        raise ValueError("rank people by lifetime_value or total_orders")
+    order = [F.desc(by), F.asc("customer_unique_id")]
     top = customers_dim.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("value_rank"),

@@ -34,6 +34,16 @@ def _counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
     return out
 
 
+def publish_view(df: DataFrame, name: str) -> None:
+    """Expose one model under its name for other queries of the session; nothing is stored."""
+    df.createOrReplaceTempView(name)
+
+
+def write_mart(df: DataFrame, target: str) -> DataFrame:
+    """Store one mart at ``target`` as a new version that replaces the previous one for readers."""
+    return store_table(df, target)
+
+
 def publish_views(spark: SparkSession, location: str, models: Models | None = None) -> DataFrame:
     """Register the staging and intermediate models as views named after them.
 
@@ -42,7 +52,7 @@ def publish_views(spark: SparkSession, location: str, models: Models | None = No
     models = models or Models(spark, location)
     names = STAGING_NAMES + INTERMEDIATE_NAMES
     for name in names:
-        models.model(name).createOrReplaceTempView(name)
+        publish_view(models.model(name), name)
     return _counts({n: spark.table(n) for n in names}, "view_name")
 
 
@@ -64,7 +74,7 @@ def write_marts(spark: SparkSession, location: str, target: str | None = None, m
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = store_table(df, table_path(spark, location, "marts", name, target))
+        stored[name] = write_mart(df, table_path(spark, location, "marts", name, target))
         return stored[name]
 
     fct = store("fct_orders", models.fct_orders)
