@@ -192,22 +192,29 @@ class OrderFactsStore:
         direct = (rows["market_orders"].select("order_id")
                   .unionByName(rows["order_items"].select("order_id"))
                   .unionByName(rows["order_payments"].select("order_id")))
-        via_customer = self._landed("market_orders", valid, batch_id, all_buckets).select(
-            "order_id", "customer_id").join(rows["customers"].select("customer_id"), "customer_id", "left_semi")
+        landed_orders = self._landed("market_orders", valid, batch_id, all_buckets).select("order_id", "customer_id")
+        via_customer = landed_orders.join(rows["customers"].select("customer_id"), "customer_id", "left_semi")
         touched = (direct.unionByName(via_customer.select("order_id")).where(F.col("order_id").isNotNull())
                    .distinct().withColumn("bucket", self._bucket("order_id")).persist())
         try:
-            order_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # at most `buckets` ints
+            # One small job finds the fact buckets of the touched orders and the landing
+            # buckets of their customer records: at most 2 x `buckets` integers.
+            their_customers = landed_orders.join(touched.select("order_id"), "order_id", "left_semi").where(
+                F.col("customer_id").isNotNull())
+            found = (touched.select(F.lit("order").alias("kind"), "bucket")
+                     .unionByName(their_customers.select(F.lit("customer").alias("kind"),
+                                                         self._bucket("customer_id").alias("bucket")))
+                     .distinct().collect())
+            order_buckets = [r["bucket"] for r in found if r["kind"] == "order"]
+            customer_buckets = [r["bucket"] for r in found if r["kind"] == "customer"]
             keys = touched.select("order_id")
             orders = self._landed("market_orders", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
             items = self._landed("order_items", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
             payments = self._landed("order_payments", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
             customer_keys = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-            customer_buckets = [r[0] for r in customer_keys.select(self._bucket("customer_id")).distinct().collect()]
-            customers = self._landed("customers", valid, batch_id, customer_buckets or [0]).join(
+            customers = self._landed("customers", valid, batch_id, customer_buckets or [-1]).join(
                 customer_keys, "customer_id", "left_semi")
 
-            # Both feed the new facts and the monthly delta: computed once.
             recomputed = self._recompute(orders, customers, items, payments).persist()
             in_buckets = self._facts(previous, order_buckets or [-1]).persist()
             kept = in_buckets.join(keys, "order_id", "left_anti")
