@@ -111,3 +111,20 @@ def test_delivery_punctuality_labels(models):
 def test_top_sellers_ties_and_ranks(models):
     rows = [(r.revenue_rank, r.seller_id) for r in analyses.top_sellers(models.dim_sellers, n=2).collect()]
     assert rows == [(1, "s1"), (2, "s2")]
+
+
+def test_top_customers_by_order_count(models):
+    rows = [(r.value_rank, r.customer_unique_id, r.total_orders, r.is_repeat)
+            for r in analyses.top_customers(models.dim_customers, n=3, by="total_orders").collect()]
+    assert rows == [(1, "u1", 2, True), (2, "u3", 2, True), (3, "u2", 1, False)]
+
+
+def test_published_views_and_stored_marts(spark, models, scratch):
+    from marketlens.plans.build import publish_view, write_mart
+    from marketlens.plans.storage import read_latest
+
+    publish_view(models.fct_orders, "fixture_fct_orders")
+    assert spark.table("fixture_fct_orders").count() == 5
+    write_mart(models.dim_sellers.limit(0), scratch + "/dim_sellers")
+    write_mart(models.dim_sellers, scratch + "/dim_sellers")  # the newer version replaces the empty one
+    assert read_latest(spark, scratch + "/dim_sellers").count() == 3
