@@ -41,8 +41,11 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert_same_rows(df, duck, reference_sql(SAME_AS.get(name, name)), ordered=name in ORDERED, rel=rel)
 
 
-@pytest.mark.parametrize("name", ["fct_orders", "dim_customers", "monthly_state_revenue", "quality_report",
-                                  "repeat_purchase_gaps", "customer_rfm_scores", "seller_revenue_pareto"])
+@pytest.mark.parametrize("name", ["fct_orders", "fct_reviews", "dim_customers", "dim_sellers", "dim_products",
+                                  "monthly_state_revenue", "quality_report", "repeat_purchase_gaps",
+                                  "customer_rfm_scores", "seller_revenue_pareto", "seller_scorecard",
+                                  "review_comment_coverage", "payment_type_mix", "order_status_funnel",
+                                  "referential_integrity_report", "customer_cohort_retention"])
 def test_odd_rows(spark, data_root, name):
     """The copy with NULLs, repeated rows and repeated keys gives the same answers as SQL."""
     odd = os.path.join(data_root, "odd") if os.path.isdir(os.path.join(data_root, "odd")) else None
