@@ -51,3 +51,11 @@ def test_person_address_is_a_partial_aggregate_not_a_window(spark, sf001):
 def test_no_cartesian_products(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+@pytest.mark.parametrize("name", ["repeat_purchase_gaps", "customer_cohort_retention", "customer_rfm_scores"])
+def test_no_window_over_a_person(spark, sf001, name):
+    # A person can hold a large share of all orders; no window may gather one person's rows.
+    p = plan(getattr(jobs, name)(spark, sf001))
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    assert not any("customer_unique_id" in w.split("windowspecdefinition")[-1] for w in windows), windows
