@@ -48,25 +48,25 @@ def position_of(share: Column, start: Column, end: Column) -> Column:
     return F.when(start == end, share).otherwise((F.sqrt(start * start + (end - start) * needed * 2) - start) / (end - start))
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: how many of its words the mix takes, and when it first comes.
 
-    Returns ``doc_id, source, size, source_size, target, taken, laid, start_weight,
+    Returns ``key, source, size, source_size, target, taken, laid, start_weight,
     end_weight, first_position``.  ``taken`` counts repeats; a source's sum is its
     rounded target, so one of its documents may be taken in part.  A document that
     is not taken, or has no words, has a NULL position.  Missing texts have size 0, and a
     missing source is a source of its own.  Reruns give the same rows.
     """
-    sized = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    sized = materialize(docs.select(F.col(key).cast("long").alias(key), F.col("source").cast("string").alias("source"),
                                     word_count(F.col("text").cast("string")).alias("size"))
-                        .withColumn("_hash", F.xxhash64("doc_id")), "sizes")
+                        .withColumn("_hash", F.xxhash64(key)), "sizes")
     sized = sized.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
     buckets = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
     earlier = lambda w: F.coalesce(F.sum("_words").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     buckets = buckets.select(F.col("source").alias("_s"), F.col("_bucket").alias("_b"),
                              earlier(Window.partitionBy("source").orderBy("_bucket")).alias("_before"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "_t")
-    within = Window.partitionBy("source", "_bucket").orderBy("_hash", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "_bucket").orderBy("_hash", key, "size").rowsBetween(Window.unboundedPreceding, -1)
     laid = sized.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
     laid = laid.join(buckets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b"))) \
         .join(targets, F.col("source").eqNullSafe(F.col("_t"))).withColumn("laid", F.col("_before") + F.col("_within"))
@@ -75,14 +75,14 @@ def mix(docs: DataFrame) -> DataFrame:
     part = F.greatest(F.lit(0), F.least(F.col("size"), words - rounds * F.col("source_size") - F.col("laid")))
     planned = laid.withColumn("taken", (F.col("size") * rounds + part).cast("long"))
     first = F.when(F.col("taken") > 0, position_of(F.col("laid") / F.col("target"), F.col("start_weight"), F.col("end_weight")))
-    return planned.select("doc_id", "source", "size", "source_size", "target", "taken", "laid", "start_weight", "end_weight",
+    return planned.select(key, "source", "size", "source_size", "target", "taken", "laid", "start_weight", "end_weight",
                           first.alias("first_position"))
 
 
-def training_stream(mixed: DataFrame) -> DataFrame:
-    """Every use of every document in training order: ``doc_id, source, repeat, words, position``."""
+def training_stream(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Every use of every document in training order: ``key, source, repeat, words, position``."""
     repeats = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
     share = F.least(F.lit(1.0), (F.col("laid") + F.col("repeat") * F.col("source_size")) / F.col("target"))
     return mixed.where(F.col("taken") > 0).withColumn("repeat", F.explode(repeats)).select(
-        "doc_id", "source", "repeat", F.least(F.col("size"), F.col("taken") - F.col("repeat") * F.col("size")).alias("words"),
-        position_of(share, F.col("start_weight"), F.col("end_weight")).alias("position")).orderBy("position", "doc_id", "repeat")
+        key, "source", "repeat", F.least(F.col("size"), F.col("taken") - F.col("repeat") * F.col("size")).alias("words"),
+        position_of(share, F.col("start_weight"), F.col("end_weight")).alias("position")).orderBy("position", key, "repeat")

@@ -77,26 +77,43 @@ def value_owners(found: DataFrame, repository: Column, owner: Column) -> DataFra
     return owners.join(repositories, "value")
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """``doc_id, spans`` of every document, spans with ``kind, start, end`` and ``example``.
+def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", key: str = "doc_id") -> DataFrame:
+    """``key`` and ``spans`` of every document, spans with ``kind, start, end`` and ``example``.
 
     Spans of the base kinds are always there; others only if a single owner has the
     value.  ``example`` marks values that ``EXAMPLE_OWNERS`` or more owners have.
-    Documents without candidates, or without text, have no spans.  A ``doc_id`` on
-    several rows gives as many rows.
+    Documents without candidates, or without text, have no spans.  A key on several
+    rows gives as many rows.
     """
-    found = with_candidates(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(repository).alias("_repository"),
+    found = with_candidates(docs.select(F.col(key).cast("long").alias(key), F.col(repository).alias("_repository"),
                                         F.col(owner).alias("_owner"), "text"))
-    found = materialize(found.withColumn("_row", F.monotonically_increasing_id()), "secret-candidates")
+    found = materialize(found.withColumn("_n", F.monotonically_increasing_id()), "secret-candidates")
     known = materialize(value_owners(found, F.col("_repository"), F.col("_owner")), "secret-owners")
-    spans = found.select("_row", F.explode("_spans").alias("s")).withColumn("value", F.col("s.value")).join(known, "value") \
+    spans = found.select("_n", F.explode("_spans").alias("s")).withColumn("value", F.col("s.value")).join(known, "value") \
         .where(F.col("s.kind").isin(BASE) | (F.col("owners") == 1))
-    listed = spans.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct(
+    listed = spans.groupBy("_n").agg(F.array_sort(F.collect_list(F.struct(
         "s.start", "s.rank", "s.end", "s.kind", (F.col("owners") >= EXAMPLE_OWNERS).alias("example"), "owners", "repositories"))).alias("spans"))
     empty = F.array().cast(listed.schema["spans"].dataType)
-    return found.select("doc_id", "_row").join(listed, "_row", "left").select("doc_id", F.coalesce("spans", empty).alias("spans"))
+    return found.select(key, "_n").join(listed, "_n", "left").select(key, F.coalesce("spans", empty).alias("spans"))
 
 
 def listed_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def without_spans(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """The text with ``mark`` in place of its spans; spans that overlap are replaced as one."""
+    place = lambda s, end: F.struct(s["start"].alias("start"), end.alias("end"))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def merge(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(place(last, F.greatest(last["end"], span["end"]))))
+        return F.when((F.size(done) > 0) & (span["start"] < last["end"]), joined).otherwise(F.concat(done, F.array(place(span, span["end"]))))
+
+    merged = F.aggregate(spans, none, merge)
+    after = lambda i: F.coalesce(F.get(merged["end"], i - 1), F.lit(0))
+    until = lambda i: F.coalesce(F.get(merged["start"], i), F.char_length(text))
+    between = F.transform(F.sequence(F.lit(0), F.size(merged)), lambda i: F.substr(text, after(i) + 1, until(i) - after(i)))
+    return F.array_join(between, mark)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.texts import doc_texts, slices
+from marketlens.llm.texts import slices
 from marketlens.session import materialize
 
 SHINGLE_WORDS = 3
@@ -54,14 +54,15 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(on, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` of every document; a text without words has fingerprint 0."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
+    """``key, fingerprint`` of every document; a text without words has fingerprint 0."""
     def run(batches):
         for part in slices(batches, BATCH_BYTES):
             found = [majority_bits(fingerprint(t, shingle_words)) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.int64())], names=[key, "fingerprint"])
 
-    return doc_texts(docs).mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    texts = docs.select(F.col(key).cast("long").alias(key), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.mapInArrow(run, f"{key} bigint, fingerprint bigint")
 
 
 @lru_cache(maxsize=1)
@@ -115,18 +116,18 @@ def near_links(prints: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(met.join(least, "between").select(F.col("fingerprint").alias("a"), "b")).where("a != b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
+    """``key, fingerprint, component_id`` for every document.
 
     Documents are linked when their fingerprints differ in at most 2 bits;
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
+    ``component_id`` is the smallest key that links lead to, the document's own
     included, and NULL if all are NULL.  Texts without words are linked to
     each other and to any fingerprint as near to 0.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    groups = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    prints = materialize(fingerprints(docs, shingle_words, key), "fingerprints")
+    groups = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct-fingerprints")
     component = connected_components(near_links(groups)).withColumnRenamed("node", "fingerprint")
     named = groups.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = materialize(materialize(named, "components").join(materialize(lowest, "lowest"), "component").select("fingerprint", "component_id"), "labels")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels, "fingerprint").select(key, "fingerprint", "component_id")
