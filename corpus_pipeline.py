@@ -11,58 +11,66 @@ exactly are copies, of which deduplication leaves one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import jobs, mixing, packing, quality_classifier, secrets, simhash, tokens
 from marketlens.session import materialize
 
 
+def _row() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("_row")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    """What operators need of the documents, and the key of each row."""
+    return docs.select(_row(), "doc_id", "text", "source")
+
+
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as one value ``_doc`` beside its key, so that its columns may have any names."""
+    return docs.select(_row(), F.struct(*(docs[c] for c in docs.columns)).alias("_doc"))
 
 
 def _one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each row of ``chosen``, which has a ``_row`` and how many ``_copies`` of it there are."""
-    found = _keyed(docs).join(chosen, "_row")
+    found = _whole(docs).join(chosen, "_row")
     return found.where("_copies = 1").unionByName(found.where("_copies > 1").dropDuplicates(["_row"]))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, scores at 0.5 or more."""
     model = jobs.quality_model(spark, sf_dir, docs)
-    return quality_classifier.score(docs, model).where("_score >= 0.5").select(docs.columns)
+    name = "score_" + "_".join(docs.columns)  # longer than any column's name
+    return quality_classifier.score(docs, model, name=name).where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest ``doc_id``."""
     found = simhash.near_duplicates(_keyed(docs), key="_row")
-    ids = _keyed(docs).select("_row", F.col("doc_id").cast("long").alias("_id"))
-    rows = materialize(found.groupBy("_row", "component_id").agg(F.count(F.lit(1)).alias("_copies"))
-                       .join(ids.dropDuplicates(["_row"]), "_row"), "near-duplicates")
+    ids = docs.select(_row(), F.col("doc_id").cast("long").alias("_id")).dropDuplicates(["_row"])
+    rows = materialize(found.groupBy("_row", "component_id").agg(F.count(F.lit(1)).alias("_copies")).join(ids, "_row"), "near-duplicates")
     first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row", "_copies")).alias("kept"))
-    return _one_each(docs, first.select("kept._row", "kept._copies")).select(docs.columns)
+    return _one_each(docs, first.select("kept._row", "kept._copies")).select("_doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
     found = secrets.scan_secrets(_keyed(docs), key="_row").where(F.size("spans") > 0).dropDuplicates(["_row"])
-    marked = _keyed(docs).join(materialize(found, "secret-spans"), "_row", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.without_spans(F.col("text"), F.col("spans")))
-    cleaned = marked.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return cleaned.select(docs.columns)
+    marked = _whole(docs).join(materialize(found, "secret-spans"), "_row", "left")
+    text = secrets.without_spans(F.col("_doc.text"), F.col("spans"))
+    changed = {"text": text, "n_chars": F.char_length(text)}
+    return marked.select(*(F.when(F.col("spans").isNotNull(), changed[c].cast(kind)).otherwise(F.col("_doc")[c]).alias(c)
+                           if c in changed else F.col("_doc")[c].alias(c) for c, kind in docs.dtypes))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as the source mix uses it, always whole."""
     mixed = materialize(mixing.mix(_keyed(docs), key="_row"), "mixed")
-    uses = materialize(mixing.training_stream(mixed, key="_row").select("_row", "position"), "uses")
-    copies = mixed.groupBy("_row").agg(F.count(F.lit(1)).alias("_copies")).join(
-        uses.groupBy("_row").agg(F.collect_list("position").alias("_positions")), "_row")
+    uses = mixing.training_stream(mixed, key="_row").groupBy("_row").agg(F.collect_list("position").alias("_positions"))
+    copies = mixed.groupBy("_row").agg(F.count(F.lit(1)).alias("_copies")).join(uses, "_row")
     return _one_each(docs, copies).withColumn("_position", F.explode("_positions")) \
-        .repartitionByRange("_position").sortWithinPartitions("_position").select(docs.columns)
+        .repartitionByRange("_position").sortWithinPartitions("_position").select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

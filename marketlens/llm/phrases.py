@@ -23,8 +23,10 @@ from marketlens.llm.texts import doc_texts
 WINDOW = 13
 SHARD_BYTES = 4_000_000
 _FACTOR = 0x9E3779B97F4A7C15
+#: Bytes of a window's hash that are sent; the part it is sent to tells the rest.
+HASH_BYTES = 7
 NO_ID = -(1 << 63)  # a missing doc_id comes before all others
-WINDOWS = "part int, shard int, docs array<bigint>, counts array<int>, hashes array<bigint>"
+WINDOWS = "part int, shard int, docs array<bigint>, counts array<int>, hashes binary"
 PHRASES = "shard int, hashes array<bigint>, firsts array<bigint>"
 CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
 
@@ -48,7 +50,12 @@ class Shard:
             self.hashes += known[i:i + n] * np.uint64(pow(_FACTOR, i + 1, 1 << 64))
         doc = np.repeat(np.arange(len(self.words)), np.diff(self.ends, prepend=0))
         self.starts = np.flatnonzero(doc[:n] == doc[window - 1:])  # windows within one document
-        self.hashes, self.docs = self.hashes[self.starts].view(np.int64), doc[self.starts]
+        self.hashes, self.docs = self.hashes[self.starts], doc[self.starts]
+
+    def letters(self) -> np.ndarray:
+        """Each word as two letters: a node of the automaton is searched child by child, so it must not have many."""
+        base = int(max(self.numbers, default=0) ** 0.5) + 1
+        return np.column_stack([self.numbers // base, self.numbers % base + base])
 
 
 def _groups(sorted_values: np.ndarray) -> np.ndarray:
@@ -57,7 +64,7 @@ def _groups(sorted_values: np.ndarray) -> np.ndarray:
 
 
 def _rows(ddl: str, rows: list[dict]) -> pa.Table:
-    kinds = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string(),
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(),
              "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}
     return pa.Table.from_pylist(rows, pa.schema([(c, kinds[k]) for c, k in (x.split(" ") for x in ddl.split(", "))]))
 
@@ -70,20 +77,24 @@ def recurring_phrases(sharded: DataFrame, parts: int, window: int = WINDOW) -> D
         at = _groups(shard.hashes[order])
         first, last = order[at[:-1]], order[at[1:] - 1]
         told = np.sort(np.r_[first, last[shard.docs[last] != shard.docs[first]]])
-        part = shard.hashes[told] % parts
+        part = (shard.hashes[told] % np.uint64(parts)).astype(np.int64)
         told, part = told[np.argsort(part, kind="stable")], np.sort(part)
         at, rows = _groups(part), []
         for a, b in zip(at, at[1:]):
             docs = shard.docs[told[a:b]]
             runs = _groups(docs)
             rows.append({"part": part[a], "shard": table.column("shard")[0].as_py(), "docs": shard.doc_ids[docs[runs[:-1]]],
-                         "counts": np.diff(runs), "hashes": shard.hashes[told[a:b]]})
+                         "counts": np.diff(runs), "hashes": shard.hashes[told[a:b]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()})
         return _rows(WINDOWS, rows)
 
     def confirm(table: pa.Table) -> pa.Table:
         flat = lambda c: table.column(c).combine_chunks().flatten().to_numpy()
-        docs, hashes = np.repeat(flat("docs"), flat("counts")), flat("hashes")
-        sizes = np.array([len(x) for x in table.column("hashes")])
+        docs = np.repeat(flat("docs"), flat("counts"))
+        sent = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, HASH_BYTES) for x in table.column("hashes")]
+        sizes = np.array([len(x) for x in sent])
+        hashes = np.zeros((len(docs), 8), np.uint8)
+        hashes[:, :HASH_BYTES] = np.concatenate(sent)
+        hashes = hashes.view("<i8").ravel()
         shard = np.repeat(table.column("shard").to_numpy(), sizes)
         order = np.lexsort((docs, hashes))
         docs, hashes, shard = docs[order], hashes[order], shard[order]
@@ -106,29 +117,31 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = doc_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
+    shards = 1 + size // SHARD_BYTES // 2 * 2  # odd, so that the part adds to what the sent bytes tell
     sharded = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "text")
 
     def clean(table: pa.Table, phrases: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _rows(CLEANED, [])
         shard = Shard(table, window)
+        letters = shard.letters()
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         if phrases.num_rows:
             hashes, firsts = (phrases.column(c).combine_chunks().flatten().to_numpy() for c in ("hashes", "firsts"))
             hashes, one = np.unique(hashes, return_index=True)
-            place = np.minimum(np.searchsorted(hashes, shard.hashes), len(hashes) - 1)
-            held = np.flatnonzero(hashes[place] == shard.hashes)
+            own = (shard.hashes & np.uint64((1 << 8 * HASH_BYTES) - 1)).view(np.int64)
+            place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            held = np.flatnonzero(hashes[place] == own)
             _, once = np.unique(place[held], return_index=True)
             for i in held[once]:
                 start = shard.starts[i]
-                automaton.add_word(tuple(shard.numbers[start:start + window].tolist()), int(firsts[one[place[i]]]))
+                automaton.add_word(tuple(letters[start:start + window].ravel().tolist()), int(firsts[one[place[i]]]))
         automaton.make_automaton()
         rows, begin = [], 0
         for doc_id, words, end in zip(shard.doc_ids.tolist(), shard.words, shard.ends):
             removed = np.zeros(len(words) + 1, np.int64)
             if len(automaton) and len(words) >= window:
-                last = [at for at, first in automaton.iter(tuple(shard.numbers[begin:end].tolist())) if first < doc_id]
+                last = [at // 2 for at, first in automaton.iter(tuple(letters[begin:end].ravel().tolist())) if first < doc_id]
                 np.add.at(removed, np.array(last, np.int64) - window + 1, 1)
                 np.add.at(removed, np.array(last, np.int64) + 1, -1)
             gone = np.cumsum(removed)[:-1] > 0

@@ -164,15 +164,15 @@ def fit_from(docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TR
     return fit([r.text for r in rows], [r.quality for r in rows])
 
 
-def score(docs: DataFrame, model: QualityModel, with_text: bool = True) -> DataFrame:
-    """``docs`` with a ``_score`` for each text, with or without the text; a missing text scores as an empty one."""
+def score(docs: DataFrame, model: QualityModel, with_text: bool = True, name: str = "_score") -> DataFrame:
+    """``docs`` with a score, in column ``name``, for each text, with or without the text; a missing text scores as an empty one."""
     sent = docs.sparkSession.sparkContext.broadcast(model)  # its size is set by VOCABULARY
     kept = docs.columns if with_text else [c for c in docs.columns if c != "text"]
 
     def run(batches):
         for part in slices(batches, BATCH_BYTES):
             found = sent.value.scores([t or "" for t in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(found, pa.float64())], names=[*kept, "_score"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(found, pa.float64())], names=[*kept, name])
 
     kinds = dict(docs.dtypes)
-    return docs.mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in kept) + ", _score double")
+    return docs.mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in kept) + f", `{name}` double")

@@ -26,6 +26,7 @@ from marketlens.llm.tokens import crc32, encoder, with_end
 BLOCK_BYTES = 4_000_000  # text in one block
 SAMPLE_DOCS = 1_000  # documents that the dictionary is trained on
 DICTIONARY_BYTES = 65_536
+LEVEL = 3
 
 BLOCKS = ("file int, block int, doc_ids array<bigint>, token_counts array<int>, frame_ends array<int>, "
           "frames binary, id_bytes int, dictionary_sha256 string")
@@ -52,8 +53,14 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int, id_bytes: in
         return b""
 
 
-def _dictionary(data: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(data)} if data else {}
+def _dictionary(data: bytes, level: int | None = None) -> dict:
+    """Arguments for a compressor of this level, or a decompressor, that uses the dictionary."""
+    if not data:
+        return {}
+    shared = zstandard.ZstdCompressionDict(data)
+    if level is not None:
+        shared.precompute_compress(level=level)  # once for all documents, not for each
+    return {"dict_data": shared}
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, id_bytes: int = 2) -> None:
@@ -68,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
     def blocks(batches):
         file, block = TaskContext.get().partitionId(), 0
-        compressor = zstandard.ZstdCompressor(level=3, write_content_size=True, **_dictionary(dictionary))
+        compressor = zstandard.ZstdCompressor(level=LEVEL, **_dictionary(dictionary, LEVEL))
         for part in slices(batches, BLOCK_BYTES):
             ids, ends = with_end(*encoder(definition).encode(part.column("text")), end_id)
             frames = [compressor.compress(x) for x in _serialized(ids, ends, id_bytes)]
