@@ -79,7 +79,7 @@ def rounded_mean_of_micros(total_micros: Column, count: Column, unit_micros: int
     """
     d = count.cast("decimal(38,0)") * F.lit(unit_micros).cast("decimal(20,0)")
     n = total_micros.cast("decimal(38,0)")
-    hundredths = F.floor((F.abs(n) * F.lit(200) + d) / (d * F.lit(2)))
+    hundredths = F.call_function("div", F.abs(n) * F.lit(200) + d, d * F.lit(2))
     signed = F.when(n < 0, -hundredths).otherwise(hundredths)
     return F.when(count > 0, signed.cast("double") / F.lit(100.0))
 

@@ -19,3 +19,8 @@ def hour_start(ts: Column) -> Column:
 def months_between_starts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from month ``earlier`` to month ``later``."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def wall_clock(value) -> Column:
+    """A given time as a zone-less timestamp.  It travels as text, since a time value would be moved between time zones."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")

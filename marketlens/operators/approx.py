@@ -1,7 +1,6 @@
 """Approximate, bounded-memory aggregates for dashboards over long histories.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna style sketch (``percentile_approx``); both are
+Distinct counts use Spark's HyperLogLog sketches and quantiles its Greenwald-Khanna style sketch (``percentile_approx``); both are
 partial aggregates whose state has a fixed size per group, whatever the group's
 row count.
 """
@@ -13,19 +12,19 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.time import month_start
 
-# Relative standard deviation of the distinct-count sketch.  At 1% the 5% bound
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the registers of the distinct-count sketch.  Small groups are counted
+# nearly exactly; the relative standard deviation of large ones is below 1%, so that 5% is never met.
+SKETCH_LOG_REGISTERS = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers_by_month_state(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers_by_month_state(enriched: DataFrame, log_registers: int = SKETCH_LOG_REGISTERS) -> DataFrame:
     """Exact orders and approximate distinct buyers per purchase month and customer state."""
     rows = enriched.where(F.col("customer_unique_id").isNotNull() & F.col("ordered_at").isNotNull())
     return rows.groupBy(month_start(F.col("ordered_at")).alias("order_month"), "customer_state").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", log_registers)), F.lit(0)).cast("bigint").alias("approx_buyers"),
     )
 
 
@@ -41,7 +40,7 @@ def approx_delivery_quantiles(orders_fact: DataFrame, accuracy: int = QUANTILE_A
 
 
 def approx_distinct_buyers_per_seller(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                                      rsd: float = DISTINCT_RSD) -> DataFrame:
+                                      log_registers: int = SKETCH_LOG_REGISTERS) -> DataFrame:
     """Exact items and approximate distinct buyers per seller (items without a buyer still count)."""
     buyers = orders.select("order_id", "customer_id").join(
         customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"
@@ -49,7 +48,7 @@ def approx_distinct_buyers_per_seller(items: DataFrame, orders: DataFrame, custo
     rows = items.select("seller_id", "order_id").join(buyers, "order_id", "left")
     return rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", log_registers)), F.lit(0)).cast("bigint").alias("approx_buyers"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.joins import bounded_broadcast
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, ratio
 from marketlens.functions.ranking import global_positions, run_number
-from marketlens.functions.time import month_start, months_between_starts
+from marketlens.functions.time import month_start, months_between_starts, wall_clock
 from marketlens.session import checkpoint_root, materialize
 
 # Most calendar months a per-month table may hold to be broadcast (a thousand years).
@@ -85,7 +85,7 @@ def customer_rfm_scores(customers_dim: DataFrame, as_of) -> DataFrame:
     checkpoint_root(customers_dim.sparkSession)
     base = customers_dim.select(
         "customer_unique_id", "total_orders", "lifetime_value",
-        (elapsed_micros(F.col("last_order_at"), F.lit(as_of).cast("timestamp_ntz"))
+        (elapsed_micros(F.col("last_order_at"), wall_clock(as_of))
          / F.lit(float(MICROS_PER_DAY))).alias("recency_days"),
     )
     base = materialize(base, "rfm-base")

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from marketlens.session import checkpoint_root, materialize
 
-MAX_ROUNDS = 100
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, without self-loops or repeats."""
@@ -38,7 +36,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     both = _undirected(edges)
-    m = both.groupBy("u").agg(F.min("v").alias("_min")).select("u", F.least("_min", "u").alias("m"))
+    # Stored before the join, so that Spark can split the rows of a node with very many neighbours.
+    m = materialize(both.groupBy("u").agg(F.min("v").alias("_min")).select("u", F.least("_min", "u").alias("m")), "minima")
     return (
         both.where(F.col("v") > F.col("u"))
         .join(m, "u")
@@ -51,13 +50,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     both = _undirected(edges)
     smaller = both.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(smaller.groupBy("u").agg(F.min("v").alias("m")), "minima")
     moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
     return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``component_id`` (smallest node of the component) for every node.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``u`` and ``v`` with
@@ -65,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     checkpoint_root(nodes.sparkSession)
     current = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "component-edges")
-    for _ in range(max_rounds):
+    while True:
         after = materialize(_small_star(_large_star(current)), "component-edges")
         # Converged when the edge set is unchanged: every edge points from a node to its
         # component's minimum.  One full outer join finds any edge on one side only.
@@ -78,8 +77,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         current = after
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.groupBy("u").agg(F.min("v").alias("component_id"))
     return nodes.join(labels.withColumnRenamed("u", "node"), "node", "left").select(
         "node", F.coalesce(F.least("component_id", "node"), F.col("node")).alias("component_id")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_days, elapsed_micros
+from marketlens.functions.time import wall_clock
 from marketlens.session import checkpoint_root, materialize
 
 SEED = 20180907
@@ -95,7 +96,7 @@ def delivery_features(orders_fact: DataFrame, items: DataFrame, products: DataFr
     )
     per_order_distance = distances.groupBy("order_id").agg(
         F.avg("distance_km").alias("_distance"), F.max("distance_km").alias("_max_distance"),
-        F.first("seller_state", ignorenulls=True).alias("seller_state"),
+        F.min("seller_state").alias("seller_state"),
     )
     reached = orders_fact.where(F.col("days_to_deliver").isNotNull())
     x = reached.join(per_order_items, "order_id", "left").join(per_order_distance, "order_id", "left")
@@ -137,9 +138,11 @@ def delivery_time_model(features: DataFrame) -> DataFrame:
 
 # --- customer segments -----------------------------------------------------------------------
 
+LEAST_GAIN = 1e-10  # in squared distance
+
 def segment_features(customers_dim: DataFrame, as_of) -> DataFrame:
     """x1 = ln(1 + orders), x2 = ln(1 + lifetime value), x3 = recency in years."""
-    recency = elapsed_micros(F.col("last_order_at"), F.lit(as_of).cast("timestamp_ntz")) / F.lit(float(MICROS_PER_DAY))
+    recency = elapsed_micros(F.col("last_order_at"), wall_clock(as_of)) / F.lit(float(MICROS_PER_DAY))
     return customers_dim.select(
         "customer_unique_id",
         F.log1p(F.col("total_orders").cast("double")).alias("x1"),
@@ -148,12 +151,14 @@ def segment_features(customers_dim: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _squared_distance(centre: tuple[float, float, float]) -> Column:
+    """Squared Euclidean distance over the features that a person has."""
+    return sum((F.coalesce((F.col(x) - F.lit(c)) ** 2, F.lit(0.0)) for x, c in zip(("x1", "x2", "x3"), centre)), F.lit(0.0))
+
+
 def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     """Index of the nearest centre (squared Euclidean distance), ties to the lower index."""
-    dist = [
-        (F.col("x1") - F.lit(c[0])) ** 2 + (F.col("x2") - F.lit(c[1])) ** 2 + (F.col("x3") - F.lit(c[2])) ** 2
-        for c in centres
-    ]
+    dist = [_squared_distance(c) for c in centres]
     best = F.lit(0)
     best_d = dist[0]
     for i in range(1, len(dist)):
@@ -163,35 +168,37 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return best.cast("int")
 
 
-def customer_segments_kmeans(features: DataFrame, k: int = 5, max_rounds: int = 200) -> DataFrame:
+def customer_segments_kmeans(features: DataFrame, k: int = 5) -> DataFrame:
     """Five segments at a fixed point of Lloyd's algorithm.
 
     Spark ML's k-means (k-means|| seeding) gives the starting centres; exact
     Lloyd rounds then run until no person changes segment, so every person
     ends in the segment whose centre (the mean of its members) is nearest.
-    Each round is one aggregate of k rows; the centres are k numbers per
+    A person without a purchase time is placed by the other features.  A move
+    that brings nobody nearer by ``LEAST_GAIN`` ends the rounds; each that does lowers
+    the sum of distances, so they do end.  Each round is one aggregate of k rows; the centres are k numbers per
     feature, so they travel to the tasks as literals.
     """
     checkpoint_root(features.sparkSession)
-    pts = materialize(features.where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("x3").isNotNull()),
-                      "segment-features")
-    vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(pts)
+    pts = materialize(features, "segment-features")
+    vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(pts.dropna(subset=["x1", "x2", "x3"]))
     start = KMeans(k=k, seed=SEED, maxIter=50, tol=0.0).fit(vec)
     centres = [tuple(float(v) for v in c) for c in start.clusterCenters()]
     assigned = materialize(pts.withColumn("segment", _nearest(centres)), "segments")
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(F.avg("x1"), F.avg("x2"), F.avg("x3"), F.count(F.lit(1))).collect()
-        by_seg = {r[0]: (r[1], r[2], r[3]) for r in means}
+        by_seg = {r[0]: tuple(old if new is None else new for new, old in zip(r[1:4], centres[r[0]])) for r in means}
         if len(by_seg) < len(centres):
             # An emptied segment restarts at the point farthest from its own centre.
             far = assigned.withColumn("_d", _distance_to_own(centres)).orderBy(F.desc("_d")).limit(1).collect()[0]
             for i in range(len(centres)):
                 if i not in by_seg:
-                    by_seg[i] = (far["x1"], far["x2"], far["x3"])
+                    by_seg[i] = tuple(old if new is None else new for new, old in zip((far["x1"], far["x2"], far["x3"]), centres[i]))
                     break
         centres = [by_seg.get(i, centres[i]) for i in range(len(centres))]
         moved = assigned.withColumn("_next", _nearest(centres))
-        changed = moved.where(F.col("_next") != F.col("segment")).limit(1).count()
+        gain = _distance_to_own(centres) - F.least(*map(_squared_distance, centres))
+        changed = moved.where(gain > LEAST_GAIN).limit(1).count()
         if changed == 0 and len(means) == len(centres):
             break
         assigned = materialize(moved.select("customer_unique_id", "x1", "x2", "x3", F.col("_next").alias("segment")),
@@ -202,8 +209,7 @@ def customer_segments_kmeans(features: DataFrame, k: int = 5, max_rounds: int =
 def _distance_to_own(centres) -> Column:
     expr = F.lit(0.0)
     for i, c in enumerate(centres):
-        d = (F.col("x1") - F.lit(c[0])) ** 2 + (F.col("x2") - F.lit(c[1])) ** 2 + (F.col("x3") - F.lit(c[2])) ** 2
-        expr = F.when(F.col("segment") == i, d).otherwise(expr)
+        expr = F.when(F.col("segment") == i, _squared_distance(c)).otherwise(expr)
     return expr
 
 
@@ -216,7 +222,7 @@ def repeat_purchase_features(enriched: DataFrame, customers_dim: DataFrame, orde
                              reviews: DataFrame, as_of) -> DataFrame:
     """First-order facts and the repeat label of every person old enough to be judged."""
     window_us = REPEAT_WINDOW_DAYS * MICROS_PER_DAY
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
+    cutoff = wall_clock(as_of) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
     people = customers_dim.where(F.col("first_order_at") <= cutoff).select(
         "customer_unique_id", "first_order_at", "customer_state")
     orders = enriched.where(F.col("customer_unique_id").isNotNull()).select(
@@ -301,11 +307,9 @@ def category_demand_forecast(weekly: DataFrame, last_full_week, fit_weeks: int =
     end = F.lit(last_full_week).cast("date")
     t = (F.datediff(F.col("week_start"), end) / F.lit(7)).cast("double")  # 0 for the last week, negative before
     lo = -(fit_weeks - 1)
-    window = weekly.where((t >= F.lit(float(lo))) & (t <= F.lit(0.0)))
-    fit = window.groupBy("category_name_english").agg(
-        F.sum("units").cast("double").alias("sy"),
-        F.sum(t * F.col("units")).alias("sty"),
-    )
+    # Categories that sold nothing lately stay, with a forecast of 0.
+    units = F.when((t >= F.lit(float(lo))) & (t <= F.lit(0.0)), F.col("units")).otherwise(F.lit(0))
+    fit = weekly.groupBy("category_name_english").agg(F.sum(units).cast("double").alias("sy"), F.sum(t * units).alias("sty"))
     n = float(fit_weeks)
     st = sum(range(lo, 1)) * 1.0
     stt = sum(x * x for x in range(lo, 1)) * 1.0

@@ -15,63 +15,21 @@ _HERE = Path(__file__).parent
 
 # Models and reports each file reads, besides the raw tables.
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
-    "int_orders_enriched": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments"),
-    "int_customer_lifetime": ("int_orders_enriched",),
-    "int_delivery_performance": ("int_orders_enriched",),
-    "fct_orders": ("int_orders_enriched", "int_delivery_performance"),
-    "fct_reviews": ("stg_order_reviews", "fct_orders"),
-    "dim_customers": ("stg_customers", "int_customer_lifetime"),
-    "dim_sellers": ("stg_sellers", "stg_order_items", "stg_orders"),
-    "dim_products": ("stg_products", "stg_product_category_translations", "stg_order_items"),
-    "monthly_state_revenue": ("fct_orders",),
-    "state_revenue": ("fct_orders",),
-    "top_sellers": ("dim_sellers",),
-    "category_sales": ("dim_products",),
-    "delivery_times": ("fct_orders",),
-    "delivery_punctuality": ("fct_orders",),
-    "review_score_drivers": ("fct_reviews",),
-    "top_customers": ("dim_customers",),
-    "seller_state_revenue": ("dim_sellers",),
-    "payment_reconciliation": ("int_orders_enriched",),
     "payment_type_mix": ("stg_order_payments",),
     "order_status_funnel": ("stg_orders",),
     "weekday_hour_orders": ("stg_orders",),
     "review_response_times": ("stg_order_reviews",),
     "review_comment_coverage": ("stg_order_reviews",),
     "seller_shipping_compliance": ("stg_order_items", "stg_orders"),
-    "monthly_revenue_growth": ("fct_orders",),
     "check_unique": ("stg_order_reviews",),
     "check_not_null": ("stg_products",),
     "check_accepted_values": ("stg_orders",),
     "zip_centroids": ("stg_geolocation",),
     "order_distance": ("stg_order_items", "stg_orders", "stg_customers", "stg_sellers", "zip_centroids"),
-    "customer_cohort_retention": ("int_orders_enriched",),
-    "repeat_purchase_gaps": ("int_orders_enriched",),
-    "customer_rfm_scores": ("dim_customers", "int_orders_enriched"),
-    "seller_revenue_pareto": ("dim_sellers",),
-    "seller_scorecard": ("stg_order_items", "stg_orders", "fct_orders", "fct_reviews", "dim_sellers"),
-    "state_delivery_matrix": ("stg_order_items", "fct_orders", "stg_sellers"),
-    "freight_ratio_by_category": ("stg_order_items", "dim_products"),
-    "category_monthly_sales": ("stg_order_items", "stg_orders", "dim_products"),
-    "category_pair_copurchase": ("stg_order_items", "dim_products"),
-    "publish_views": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
-                      "stg_order_reviews", "stg_products", "stg_sellers", "stg_geolocation",
-                      "stg_product_category_translations", "int_orders_enriched", "int_customer_lifetime",
-                      "int_delivery_performance"),
-    "mart_row_counts": ("fct_orders", "fct_reviews", "dim_customers", "dim_sellers", "dim_products"),
-    "quality_report": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
-                       "stg_order_reviews", "stg_products", "stg_sellers", "stg_geolocation",
-                       "stg_product_category_translations", "int_orders_enriched", "int_customer_lifetime",
-                       "int_delivery_performance", "fct_orders", "fct_reviews", "dim_customers", "dim_sellers",
-                       "dim_products"),
     "review_scores_by_day": ("stg_order_reviews",),
-    "seller_delivery_distance_bands": ("order_distance", "fct_orders"),
     "review_backlog_daily": ("stg_order_reviews",),
     "hourly_orders": ("stg_orders",),
     "late_deliveries": ("stg_orders",),
-    "staging_quality_report": ("quality_report",),
-    "marts_quality_report": ("quality_report",),
-    "model_quality_check": ("quality_report",),
 }
 
 

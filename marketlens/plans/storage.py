@@ -44,6 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_empty_file(spark: SparkSession, path: str) -> bool:
+    """Whether the file ``path``, or a data file directly in that folder, has no content."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and any(f.isFile() and f.getLen() == 0 and f.getPath().getName()[0] not in "_."
+                                for f in fs.listStatus(p))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

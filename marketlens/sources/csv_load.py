@@ -10,10 +10,12 @@ are read in multi-line mode, since that mode reads each file as one split.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.storage import child_names, new_version_stamp, path_exists
+from marketlens.plans.storage import child_names, has_empty_file, new_version_stamp, path_exists
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 from marketlens.sources.tables import source_path
 
@@ -58,6 +60,18 @@ def load_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool | N
     return reader.csv(path)
 
 
+@contextmanager
+def _exact_headers(spark: SparkSession):
+    """Let headers that differ from the declared columns in upper and lower case fail too."""
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def raw_csv_load(spark: SparkSession, csv_location: str, raw_root: str, tables=RAW_TABLES) -> DataFrame:
     """Load every export under ``csv_location`` as a new set of raw Parquet tables under ``raw_root``.
 
@@ -70,8 +84,11 @@ def raw_csv_load(spark: SparkSession, csv_location: str, raw_root: str, tables=R
     location = f"{raw_root.rstrip('/')}/{LOAD_PREFIX}{new_version_stamp()}"
     counts = []
     for table in tables:
-        df = load_raw_csv(spark, csv_path(csv_location, table), table)
-        df.write.mode("errorifexists").parquet(source_path(location, table))
+        path = csv_path(csv_location, table)
+        if has_empty_file(spark, path):
+            raise ValueError(f"an export of {table} has no header line")
+        with _exact_headers(spark):
+            load_raw_csv(spark, path, table).write.mode("errorifexists").parquet(source_path(location, table))
         stored = spark.read.parquet(source_path(location, table))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
     out = counts[0]

@@ -92,6 +92,22 @@ class OrderFactsStore:
                     out[batch_id] = a.split("=", 1)[1]
         return out
 
+    def claim(self, stream: str) -> None:
+        """Tie the store to one stream, named by its checkpoint folder.
+
+        Batches are known by number, and another stream would number its own from 0
+        again: they would be taken for batches already applied.
+        """
+        path = f"{self.root}/stream"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            owner = self.spark.read.parquet(path).first()["checkpoint"]
+            if owner != stream:
+                raise ValueError(f"the store belongs to the stream with checkpoint {owner}")
+        elif self.committed():
+            raise ValueError("the store holds batches that no stream applied")
+        else:
+            self.spark.createDataFrame([(stream,)], "checkpoint string").write.mode("overwrite").parquet(path)
+
     def is_committed(self, batch_id: int) -> bool:
         return batch_id in self.committed()
 
@@ -177,6 +193,8 @@ class OrderFactsStore:
         committed = self.committed()
         if batch_id in committed:
             return
+        if committed and batch_id < max(committed):
+            raise ValueError(f"batch {batch_id} comes after batch {max(committed)} was applied; batches must come in order")
         attempt = uuid.uuid4().hex[:12]
         previous = self._last(committed, before=batch_id)
         rows = {t: batch[t] if t in batch else self._empty(t) for t in ORDER_TABLES}

@@ -36,11 +36,12 @@ from marketlens.plans.storage import latest_version, path_exists, store_table
 from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
 
 
-def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw table read as a stream of Parquet files dropped into ``folder``."""
-    return (spark.readStream.schema(raw_schema(table))
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table read as a stream of Parquet files dropped into ``folder``, all that wait at once unless told otherwise."""
+    reader = spark.readStream.schema(raw_schema(table))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 # State-store partitions of the calendar aggregates: their state is one row per hour or
@@ -84,7 +85,7 @@ def _publish_each_batch(path: str):
 
 
 def review_scores_stream(spark: SparkSession, reviews_folder: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_trigger: int = 1,
+                         available_now: bool = True, files_per_trigger: int | None = None,
                          state_partitions: int = STATE_PARTITIONS):
     """Running count of reviews per creation date and score."""
     reviews = staging.stg_order_reviews(raw_stream(spark, reviews_folder, "order_reviews", files_per_trigger))
@@ -96,7 +97,7 @@ def review_scores_stream(spark: SparkSession, reviews_folder: str, sink: str, ch
 
 
 def hourly_orders_stream(spark: SparkSession, orders_folder: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_trigger: int = 1,
+                         available_now: bool = True, files_per_trigger: int | None = None,
                          state_partitions: int = STATE_PARTITIONS):
     """Running count of placed and canceled orders per wall-clock purchase hour."""
     orders = raw_stream(spark, orders_folder, "market_orders", files_per_trigger)
@@ -111,7 +112,7 @@ def hourly_orders_stream(spark: SparkSession, orders_folder: str, sink: str, che
 
 
 def late_delivery_alerts_stream(spark: SparkSession, orders_folder: str, sink: str, checkpoint: str,
-                                available_now: bool = True, files_per_trigger: int = 1):
+                                available_now: bool = True, files_per_trigger: int | None = None):
     """One alert per order delivered after its estimated date, appended to a file sink."""
     orders = staging.stg_orders(raw_stream(spark, orders_folder, "market_orders", files_per_trigger))
     late = orders.where(F.col("delivered_to_customer_at") > F.col("estimated_delivery_at")).select(
@@ -125,7 +126,7 @@ def late_delivery_alerts_stream(spark: SparkSession, orders_folder: str, sink: s
 
 
 def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_root: str, checkpoint: str,
-                       available_now: bool = True, files_per_trigger: int = 1,
+                       available_now: bool = True, files_per_trigger: int | None = None,
                        buckets: int | None = None):
     """Keep the order fact table under ``store_root`` current from four raw streams.
 
@@ -135,6 +136,7 @@ def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_ro
     one consistent upsert.
     """
     store = OrderFactsStore(spark, store_root, buckets)
+    store.claim(checkpoint)
     tagged = []
     for table in ORDER_TABLES:
         s = raw_stream(spark, folders[table], table, files_per_trigger)

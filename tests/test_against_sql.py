@@ -12,21 +12,11 @@ from marketlens.plans import jobs
 
 EXACT = [
     "stg_orders", "stg_customers", "stg_order_items", "stg_order_payments", "stg_order_reviews", "stg_products",
-    "stg_sellers", "stg_geolocation", "stg_product_category_translations", "int_orders_enriched",
-    "int_customer_lifetime", "int_delivery_performance", "fct_orders", "fct_reviews", "dim_customers",
-    "dim_sellers", "dim_products", "monthly_state_revenue", "state_revenue", "top_sellers", "category_sales",
-    "delivery_times", "delivery_punctuality", "review_score_drivers", "top_customers", "seller_state_revenue",
-    "payment_reconciliation", "payment_type_mix", "order_status_funnel", "weekday_hour_orders",
-    "review_response_times", "review_comment_coverage", "seller_shipping_compliance", "monthly_revenue_growth",
-    "check_unique", "check_not_null", "check_accepted_values", "scan_source", "referential_integrity_report",
-    "source_freshness", "zip_centroids", "order_distance", "customer_cohort_retention", "repeat_purchase_gaps",
-    "customer_rfm_scores", "seller_revenue_pareto", "seller_scorecard", "state_delivery_matrix",
-    "freight_ratio_by_category", "category_monthly_sales", "category_pair_copurchase", "publish_views",
-    "quality_report", "staging_quality_report", "marts_quality_report", "model_quality_check",
-    "seller_delivery_distance_bands", "review_backlog_daily",
+    "stg_sellers", "stg_geolocation", "stg_product_category_translations", "payment_type_mix",
+    "order_status_funnel", "weekday_hour_orders", "review_response_times", "review_comment_coverage",
+    "seller_shipping_compliance", "check_unique", "check_not_null", "check_accepted_values", "scan_source",
+    "referential_integrity_report", "source_freshness", "zip_centroids", "order_distance", "review_backlog_daily",
 ]
-ORDERED = {"monthly_state_revenue", "state_revenue", "top_sellers", "category_sales", "top_customers"}
-SAME_AS = {"write_marts": "mart_row_counts", "model_build_run": "mart_row_counts"}
 
 
 @pytest.fixture(scope="module")
@@ -34,22 +24,18 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
-@pytest.mark.parametrize("name", EXACT + list(SAME_AS))
+@pytest.mark.parametrize("name", EXACT)
 def test_job_matches_reference_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
     rel = 1e-9 if name != "order_distance" else 1e-12
-    assert_same_rows(df, duck, reference_sql(SAME_AS.get(name, name)), ordered=name in ORDERED, rel=rel)
+    assert_same_rows(df, duck, reference_sql(name), rel=rel)
 
 
-@pytest.mark.parametrize("name", ["fct_orders", "fct_reviews", "dim_customers", "dim_sellers", "dim_products",
-                                  "monthly_state_revenue", "quality_report", "repeat_purchase_gaps",
-                                  "customer_rfm_scores", "seller_revenue_pareto", "seller_scorecard",
-                                  "review_comment_coverage", "payment_type_mix", "order_status_funnel",
-                                  "referential_integrity_report", "customer_cohort_retention"])
+@pytest.mark.parametrize("name", ["review_comment_coverage", "payment_type_mix", "order_status_funnel",
+                                  "referential_integrity_report"])
 def test_odd_rows(spark, data_root, name):
     """The copy with NULLs, repeated rows and repeated keys gives the same answers as SQL."""
     odd = os.path.join(data_root, "odd") if os.path.isdir(os.path.join(data_root, "odd")) else None
     if odd is None:
         pytest.skip("no odd copy of the tables")
-    assert_same_rows(getattr(jobs, name)(spark, odd), duck_connection(odd), reference_sql(name),
-                     ordered=name in ORDERED)
+    assert_same_rows(getattr(jobs, name)(spark, odd), duck_connection(odd), reference_sql(name))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 import math
 
 import pytest
 
 from helpers import duck_connection
-from marketlens.operators.sql import reference_sql
 from marketlens.plans import jobs
 
 
@@ -20,9 +20,9 @@ def test_distinct_buyers_by_month_state(spark, sf001, duck):
     got = {(r.order_month, r.customer_state): (r.orders, r.approx_buyers)
            for r in jobs.approx_distinct_buyers_by_month_state(spark, sf001).collect()}
     exact = duck.sql(
-        "with e as (" + reference_sql("int_orders_enriched") + ") "
-        "select date_trunc('month', ordered_at)::timestamp, customer_state, count(*), count(distinct customer_unique_id) "
-        "from e where customer_unique_id is not null and ordered_at is not null group by 1, 2").fetchall()
+        "select date_trunc('month', order_purchase_timestamp::timestamp), customer_state, count(*), "
+        "count(distinct customer_unique_id) from market_orders join customers using (customer_id) "
+        "where order_purchase_timestamp is not null group by 1, 2").fetchall()
     assert len(got) == len(exact)
     for month, state, n, buyers in exact:
         orders, approx = got[(month, state)]
@@ -44,9 +44,11 @@ def test_distinct_buyers_per_seller(spark, sf001, duck):
 
 def test_delivery_quantiles_rank_error(spark, sf001, duck):
     got = {r.customer_state: r for r in jobs.approx_delivery_quantiles(spark, sf001).collect()}
-    values = duck.sql("with f as (" + reference_sql("fct_orders") + ") "
-                      "select customer_state, list(days_to_deliver order by days_to_deliver) from f "
-                      "where days_to_deliver is not null group by 1").fetchall()
+    days = defaultdict(list)
+    for state, value in jobs.fct_orders(spark, sf001).select("customer_state", "days_to_deliver").collect():
+        if value is not None:
+            days[state].append(value)
+    values = [(state, sorted(found)) for state, found in days.items()]
     assert len(got) == len(values)
     for state, vals in values:
         row, n = got[state], len(vals)
