@@ -334,3 +334,28 @@ def review_backlog_daily(reviews: DataFrame) -> DataFrame:
     running = Window.partitionBy("review_score").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("review_score", "day", "opened", "answered",
                         F.sum(F.col("opened") - F.col("answered")).over(running).cast("bigint").alias("backlog"))
+
+
+def revenue_definitions_report(orders: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame,
+                               enriched: DataFrame) -> DataFrame:
+    """The four revenue figures of the marts side by side, per order status.
+
+    Product and seller revenue are item prices, of listed products and of listed
+    sellers' delivered orders; customer and report revenue are payments, of orders with a known
+    buyer and of delivered orders.  Items without an order have a NULL status.
+    """
+    money, none = "decimal(38,2)", F.lit(0).cast("decimal(38,2)")
+    listed = lambda df, key, name: df.select(key).distinct().withColumn(name, F.lit(True))
+    delivered = F.col("order_status") == "delivered"
+    sold = (items.join(orders.select("order_id", "order_status"), "order_id", "left")
+            .join(listed(products, "product_id", "_product"), "product_id", "left")
+            .join(listed(sellers, "seller_id", "_seller"), "seller_id", "left")
+            .select("order_status", F.when(F.col("_product"), F.col("price")).alias("product_revenue"),
+                    F.when(F.col("_seller") & delivered, F.col("price")).alias("seller_revenue"),
+                    none.alias("customer_revenue"), none.alias("report_revenue")))
+    paid = enriched.select("order_status", none.alias("product_revenue"), none.alias("seller_revenue"),
+                           F.when(F.col("customer_unique_id").isNotNull(), F.col("total_payment_value")).alias("customer_revenue"),
+                           F.when(delivered, F.col("total_payment_value")).alias("report_revenue"))
+    figures = ("product_revenue", "seller_revenue", "customer_revenue", "report_revenue")
+    return sold.unionByName(paid).groupBy("order_status").agg(
+        *(F.coalesce(F.sum(c).cast(money), none).alias(c) for c in figures))

@@ -103,3 +103,18 @@ def customer_rfm_scores(customers_dim: DataFrame, as_of) -> DataFrame:
         scored = scored.join(ranks, "customer_unique_id")
     return scored.select("customer_unique_id", "recency_days", "total_orders", "lifetime_value",
                          "r_score", "f_score", "m_score")
+
+
+def customer_state_migration(customers: DataFrame, orders: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """People whose records name more than one state: records and orders per state, and which state the dimension shows."""
+    per_record = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    known = customers.where(F.col("state").isNotNull()).withColumnRenamed("state", "customer_state")
+    per_state = known.join(per_record, "customer_id", "left") \
+        .groupBy("customer_unique_id", "customer_state").agg(
+            F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"))
+    # From here on a person has one row per state.
+    moved = per_state.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("_states")).where("_states > 1")
+    shown = customers_dim.select("customer_unique_id", F.col("customer_state").alias("_shown"))
+    return per_state.join(moved, "customer_unique_id").join(shown, "customer_unique_id", "left").select(
+        "customer_unique_id", "customer_state", "records", "orders",
+        F.coalesce(F.col("_shown") == F.col("customer_state"), F.lit(False)).alias("in_dimension"))

@@ -441,3 +441,16 @@ def seller_delivery_distance_bands(spark: SparkSession, location: str) -> DataFr
 def review_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
     """Reviews opened, answered and still unanswered per score and day."""
     return analyses.review_backlog_daily(Models(spark, location).stg_order_reviews)
+
+
+def customer_state_migration(spark: SparkSession, location: str) -> DataFrame:
+    """People with addresses in more than one state, to judge how stable the one-address dimension is."""
+    m = Models(spark, location)
+    return customers.customer_state_migration(m.stg_customers, m.stg_orders, m.dim_customers)
+
+
+def revenue_definitions_report(spark: SparkSession, location: str) -> DataFrame:
+    """Why the marts' revenue totals differ: each definition per order status."""
+    m = Models(spark, location)
+    return analyses.revenue_definitions_report(m.stg_orders, m.stg_order_items, m.stg_products, m.stg_sellers,
+                                               m.int_orders_enriched)
