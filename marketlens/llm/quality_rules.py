@@ -145,7 +145,8 @@ def outlier_distances(rows: DataFrame, least: list[float]) -> DataFrame:
     ``least`` holds the smallest variance of each ``x``.  Only rows that ``fits`` marks shape the estimates.  A group without such a row has no distances (NULL).
     """
     p, fitting = len(least), rows.where("fits")
-    medians = fitting.groupBy("group").agg(F.array(*(F.percentile_approx(f"x{i}", 0.5, 10_000) for i in range(p))).alias("centre"))
+    medians = materialize(fitting.groupBy("group").agg(
+        F.array(*(F.percentile_approx(f"x{i}", 0.5, 10_000) for i in range(p))).alias("centre")), "mcd")
     spread = fitting.join(medians, "group").groupBy("group", "centre").agg(
         F.array(*(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col("centre")[i]), 0.5, 10_000) for i in range(p))).alias("_mad"))
     zero = F.lit(0.0)
@@ -155,7 +156,8 @@ def outlier_distances(rows: DataFrame, least: list[float]) -> DataFrame:
     fallen = None
     while True:
         measured = fitting.join(current, "group").withColumn("distance", _distance(p)).select("group", "distance", *(f"x{i}" for i in range(p)))
-        middle = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("_middle"))
+        # Stored before the join, so that one large group's rows need not meet in one task.
+        middle = materialize(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("_middle")), "mcd")
         step = materialize(_estimates(measured.join(middle, "group").where("distance <= _middle"), least), "mcd")
         total, groups = step.agg(F.sum("log_det"), F.count(F.lit(1))).first()
         if total is None or fallen is not None and total > fallen - 0.02 * groups:
