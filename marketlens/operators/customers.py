@@ -1,10 +1,9 @@
 """Customer behaviour over time: cohorts, gaps between orders and RFM scores.
 
 One person can account for a large share of all orders, so nothing here
-gathers a person's orders into one task: per-person values come from partial
-aggregates joined back on the person (adaptive execution splits a hot key on
-the large side), and per-person sequences come from one global range-sorted
-numbering of all orders.
+gathers a person's orders into one task: orders are reduced to what a person can
+have few of, or the person's aggregate is stored before it is joined, and
+per-person sequences come from one global range-sorted numbering of all orders.
 """
 
 from __future__ import annotations
@@ -12,15 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.joins import bounded_broadcast
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, ratio
 from marketlens.functions.ranking import global_positions, run_number
 from marketlens.functions.time import month_start, months_between_starts, wall_clock
 from marketlens.session import checkpoint_root, materialize
 
-# Most calendar months a per-month table may hold to be broadcast (a thousand years).
-MAX_BROADCAST_MONTHS = 12_000
-
 
 def _dated_orders(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("customer_unique_id").isNotNull() & F.col("ordered_at").isNotNull())
@@ -28,20 +23,18 @@ def _dated_orders(enriched: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(enriched: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort that orders again in each later month."""
-    orders = _dated_orders(enriched).select("customer_unique_id", month_start(F.col("ordered_at")).alias("month"))
+    orders = _dated_orders(enriched).select("customer_unique_id", month_start(F.col("ordered_at")).alias("month")).distinct()
+    # A person now has one row per month at most.
     cohorts = orders.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
         orders.join(cohorts, "customer_unique_id")
         .select("cohort_month", months_between_starts(F.col("month"), F.col("cohort_month")).alias("months_since"),
                 "customer_unique_id")
-        .distinct()
         .groupBy("cohort_month", "months_since")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    # One row per cohort month: once its size is checked it is broadcast, so the
-    # activity rows are not shuffled for it.
-    return active.join(bounded_broadcast(sizes, MAX_BROADCAST_MONTHS), "cohort_month").select(
+    return active.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "cohort_size", "active_customers",
         ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
     )
@@ -56,7 +49,8 @@ def repeat_purchase_gaps(enriched: DataFrame) -> DataFrame:
     """
     orders = _dated_orders(enriched).select("customer_unique_id", "order_id", "ordered_at")
     numbered = global_positions(orders, [F.col("customer_unique_id"), F.col("ordered_at"), F.col("order_id")], "pos")
-    starts = numbered.groupBy("customer_unique_id").agg(F.min("pos").alias("_first"))
+    # Stored before the join, so that Spark can split the orders of a very frequent person over tasks.
+    starts = materialize(numbered.groupBy("customer_unique_id").agg(F.min("pos").alias("_first")), "first-positions")
     prev = numbered.select(
         (F.col("pos") + F.lit(1)).alias("pos"),
         F.col("customer_unique_id").alias("_prev_person"),

@@ -231,9 +231,12 @@ def repeat_purchase_features(enriched: DataFrame, customers_dim: DataFrame, orde
     first = orders.groupBy("customer_unique_id").agg(
         F.min(F.struct("ordered_at", "order_id")).alias("_first")).select(
         "customer_unique_id", F.col("_first.order_id").alias("first_order_id"))
-    gap = elapsed_micros(F.col("first_order_at"), F.col("ordered_at"))
-    repeats = orders.join(people.select("customer_unique_id", "first_order_at"), "customer_unique_id").groupBy(
-        "customer_unique_id").agg(F.count(F.when((gap > 0) & (gap <= F.lit(window_us)), 1)).alias("_repeats"))
+    # A day's first and last order tell whether any lies in the window, so a very frequent person has few rows to join.
+    daily = orders.groupBy("customer_unique_id", F.to_date("ordered_at").alias("_day")).agg(
+        F.min("ordered_at").alias("_from"), F.max("ordered_at").alias("_to"))
+    within = lambda at: elapsed_micros(F.col("first_order_at"), F.col(at)).between(1, window_us)
+    repeats = daily.join(people.select("customer_unique_id", "first_order_at"), "customer_unique_id").groupBy(
+        "customer_unique_id").agg(F.count_if(within("_from") | within("_to")).alias("_repeats"))
     review_of = reviews.groupBy("order_id").agg(F.avg("review_score").alias("_score"), F.count(F.lit(1)).alias("_reviews"))
     facts = orders_fact.select("order_id", "order_status", "total_items", "total_items_price", "total_freight_value",
                                "total_payment_value", "total_payment_installments", "days_to_deliver",

@@ -19,13 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.intermediate import delivery_metrics
-from marketlens.functions.joins import bounded_broadcast
 from marketlens.functions.numeric import mean_money
 
-# Largest category lookup that is broadcast to every task; the vocabulary is a
-# fixed list of product categories, a few dozen names.
-MAX_BROADCAST_CATEGORIES = 10_000
-
 FCT_ORDERS_COLUMNS = (
     "order_id",
     "customer_unique_id",
@@ -162,12 +157,9 @@ def dim_sellers(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> Data
 def english_category(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Products with ``category_name_english``: the translation, else the original, else 'unknown'.
 
-    The lookup is one row per category of a fixed vocabulary; once its size is
-    checked it is broadcast, so the products never shuffle for it.
+    The lookup is one row per category, small enough for Spark to broadcast by itself.
     """
-    lookup = bounded_broadcast(
-        translations.select("category_name", "category_name_english"), MAX_BROADCAST_CATEGORIES
-    )
+    lookup = translations.select("category_name", "category_name_english")
     return products.join(lookup, "category_name", "left").withColumn(
         "category_name_english",
         F.coalesce(F.col("category_name_english"), F.col("category_name"), F.lit("unknown")),

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, mean_of_micros, money_cents, ratio
 from marketlens.functions.ranking import global_positions
-from marketlens.functions.joins import bounded_broadcast
 from marketlens.operators.marts import delivered_items
 
-# Most range partitions whose revenue subtotals are broadcast back to the sellers.
-MAX_PARTITION_ROWS = 100_000
-
 
 def seller_revenue_pareto(sellers_dim: DataFrame) -> DataFrame:
     """Sellers ranked by delivered revenue with their cumulative share of all revenue.
@@ -39,7 +35,7 @@ def seller_revenue_pareto(sellers_dim: DataFrame) -> DataFrame:
         F.sum("_block_cents").over(Window.partitionBy(F.lit(1))).alias("_all"),
     )
     within = Window.partitionBy("_block").orderBy("revenue_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = blocked.join(bounded_broadcast(before, MAX_PARTITION_ROWS), "_block").select(
+    running = blocked.join(before, "_block").select(
         "seller_id", "revenue_rank", "total_revenue",
         (F.col("_before") + F.sum(cents).over(within)).alias("_cum_cents"), "_all",
     )

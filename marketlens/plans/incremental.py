@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import marts, staging
 from marketlens.plans.storage import child_names, path_exists
@@ -33,9 +32,9 @@ FCT_REVIEWS_COLUMNS = (
 
 
 def merge_order_batches(spark: SparkSession, store_root: str,
-                        batches: Iterable[tuple[int, Mapping[str, DataFrame]]], buckets: int | None = None) -> DataFrame:
+                        batches: Iterable[tuple[int, Mapping[str, DataFrame]]]) -> DataFrame:
     """Apply numbered batches of raw order rows in order; returns the stored fact table."""
-    store = OrderFactsStore(spark, store_root, buckets)
+    store = OrderFactsStore(spark, store_root)
     for batch_id, batch in batches:
         store.apply_batch(batch, batch_id)
     return store.facts()
@@ -79,4 +78,4 @@ class ReviewFactsAppender:
             raise FileNotFoundError(f"no review facts under {self.root} yet")
         valid = self.spark.createDataFrame(list(committed.items()), "batch_id int, attempt string")
         stored = self.spark.read.parquet(f"{self.root}/rows")
-        return stored.join(F.broadcast(valid), ["batch_id", "attempt"], "left_semi").select(*FCT_REVIEWS_COLUMNS)
+        return stored.join(valid, ["batch_id", "attempt"], "left_semi").select(*FCT_REVIEWS_COLUMNS)

@@ -1,96 +1,100 @@
-"""An upsert-by-order_id store for the order fact table, fed in numbered batches.
-
-Order facts depend on four raw tables (orders, customer records, items,
-payments) whose rows may arrive in any order, long after the rows they refer
-to.  The store keeps every raw row it has received and, for each batch,
-recomputes the fact rows of exactly the orders the batch touches, with the
-same operators as the batch build.
-
-Nothing is ever overwritten.  Each attempt to apply batch ``n`` writes new
-folders tagged ``batch_id=<n>/attempt=<id>``, all Parquet, under the store:
-
-* ``landing/...`` the batch's raw rows, partitioned by table and by a hash
-  bucket of the key the table is looked up by (order_id, or customer_id for
-  customer records), so a batch reads only the buckets it touches;
-* ``facts/...`` the new content of every fact bucket holding a touched order
-  (fact buckets are a hash of order_id);
-* ``monthly/...`` running sums of the monthly delivered-revenue report per
-  (month, customer state): the previous snapshot plus the batch's delta (new
-  versions of touched orders added, their old versions retracted);
-* ``commits/...`` written last: the manifest naming, for every fact bucket,
-  the batch and attempt holding its current content.
-
-Only committed attempts are ever read.  An attempt that dies half-way leaves
-folders nobody reads, and the batch is simply tried again under a new attempt;
-a batch that is already committed is skipped.  So any batch may be delivered
-again or re-run after a crash and the table still changes exactly once.
-Superseded bucket versions and abandoned attempts are left for a retention job.
+"""The order fact table, kept current by numbered batches of raw rows.
+
+Orders, buyer records, items and payments may arrive in any order, long after
+the rows they refer to.  The store holds one row per order with the totals so far,
+partitioned by purchase month.  A batch is reduced to one row of changes per
+order and added to the stored rows; only months that hold an order of the batch are
+written anew.  Totals whose order has not arrived wait in a partition of their own,
+and buyer records without an order in a small table.
+
+Each attempt at a batch writes one new folder, and last its manifest, which names
+the folder of every month and the batches applied so far.  Readers follow the newest
+manifest.  An attempt that died has none, and the batch is simply applied again.
+Superseded months and abandoned attempts are left for a retention job.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.operators import analyses, intermediate, marts, staging
-from marketlens.operators.marts import FCT_ORDERS_COLUMNS
 from marketlens.plans.storage import child_names, path_exists
 from marketlens.session import checkpoint_root
 from marketlens.sources.schemas import RAW_COLUMNS
 
 ORDER_TABLES = ("market_orders", "customers", "order_items", "order_payments")
-# Key each landing table is looked up by.
-LOOKUP_KEY = {"market_orders": "order_id", "customers": "customer_id", "order_items": "order_id",
-              "order_payments": "order_id"}
-# Union of the four tables' columns, all text: the landing table's data columns.
-LANDING_COLUMNS = tuple(dict.fromkeys(c for t in ORDER_TABLES for c in RAW_COLUMNS[t]))
-# Hash buckets of the fact and landing tables: set ``marketlens.facts.buckets`` so that one
-# bucket of the fact table is a few hundred MB (thousands of buckets for very large histories).
-BUCKETS_CONF = "marketlens.facts.buckets"
-DEFAULT_BUCKETS = 16
-# Most committed batches whose (batch, attempt) list is broadcast to filter landed rows.
-MAX_BROADCAST_BATCHES = 1_000_000
+HEADER = ("customer_id string, order_status string, ordered_at timestamp_ntz, approved_at timestamp_ntz, "
+          "delivered_to_carrier_at timestamp_ntz, delivered_to_customer_at timestamp_ntz, estimated_delivery_at timestamp_ntz")
+BUYER = "customer_unique_id string, customer_city string, customer_state string"
+TOTALS = {"total_items": "bigint", "total_items_price": "decimal(28,2)", "total_freight_value": "decimal(28,2)",
+          "total_payment_value": "decimal(28,2)", "total_payment_installments": "bigint"}
+
+
+def _struct(columns: str) -> str:
+    return f"struct<{columns.replace(' ', ':').replace(',:', ',')}>"
+
+
+#: ``header`` is NULL until the order itself arrives, ``buyer`` until its buyer record does.
+STORED = f"order_id string, header {_struct(HEADER)}, buyer {_struct(BUYER)}, " + ", ".join(f"{c} {t}" for c, t in TOTALS.items())
+RECORDS = f"customer_id string, buyer {_struct(BUYER)}"
+MANIFEST = "applied array<struct<first:bigint,last:bigint>>, months map<string,string>"
+WAITING = "waiting"  # the partition of totals without an order
+UNDATED = "undated"
+
+
+@dataclass
+class Commit:
+    """What the newest manifest says: its folder, runs of applied batches, and where each month lies."""
+
+    folder: str | None = None
+    applied: list[tuple[int, int]] = field(default_factory=list)
+    months: dict[str, str] = field(default_factory=dict)
+
+    def has(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.applied)
+
+    def with_batch(self, batch_id: int) -> list[tuple[int, int]]:
+        if self.applied and self.applied[-1][1] == batch_id - 1:
+            return [*self.applied[:-1], (self.applied[-1][0], batch_id)]
+        return [*self.applied, (batch_id, batch_id)]
+
+
+def _month(ordered_at: Column) -> Column:
+    return F.coalesce(F.substring(ordered_at.cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def _partition() -> Column:
+    return F.when(F.col("header").isNull(), F.lit(WAITING)).otherwise(_month(F.col("header.ordered_at")))
+
+
+def _one_per_order(rows: DataFrame) -> DataFrame:
+    """Rows about the same order as one: what is known of it, and the sum of its totals."""
+    return rows.groupBy("order_id").agg(
+        F.max("header").alias("header"), F.max("buyer").alias("buyer"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in TOTALS.items()])
 
 
 class OrderFactsStore:
-    """Stored ``fct_orders`` kept current by :meth:`apply_batch`."""
+    """Stored ``fct_orders`` kept current by :meth:`apply_batch`; one job at a time may write to it."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         checkpoint_root(spark)
-        # Stored schema: fct_orders' columns plus the bucket (empty batches still read back typed).
-        self._schema = self._recompute(*[self._empty(t) for t in ORDER_TABLES]).schema
-        self._sums_schema = analyses.monthly_state_sums(
-            analyses.monthly_state_contributions(self._recompute(*[self._empty(t) for t in ORDER_TABLES]))).schema
-
-    # --- layout ---------------------------------------------------------------------------
-    def _dir(self, kind: str, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/{kind}/batch_id={batch_id}/attempt={attempt}"
-
-    def _bucket(self, key: str):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
-
-    # --- commits --------------------------------------------------------------------------
-    def committed(self) -> dict[int, str]:
-        """Committed batches and the attempt that committed each."""
-        out: dict[int, str] = {}
-        for b in child_names(self.spark, f"{self.root}/commits"):
-            if not b.startswith("batch_id="):
-                continue
-            batch_id = int(b.split("=", 1)[1])
-            for a in child_names(self.spark, f"{self.root}/commits/{b}"):
-                if a.startswith("attempt=") and path_exists(self.spark, f"{self.root}/commits/{b}/{a}/_SUCCESS"):
-                    out[batch_id] = a.split("=", 1)[1]
-        return out
+
+    def _newest(self) -> Commit:
+        names = [n for n in child_names(self.spark, f"{self.root}/batches") if n.startswith("batch-")]
+        for name in sorted(names, key=lambda n: int(n.split("-")[1]), reverse=True):
+            folder = f"{self.root}/batches/{name}"
+            if path_exists(self.spark, f"{folder}/manifest/_SUCCESS"):
+                row = self.spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").first()
+                return Commit(folder, [tuple(r) for r in row.applied], dict(row.months))
+        return Commit()
 
     def claim(self, stream: str) -> None:
         """Tie the store to one stream, named by its checkpoint folder.
@@ -103,158 +107,105 @@ class OrderFactsStore:
             owner = self.spark.read.parquet(path).first()["checkpoint"]
             if owner != stream:
                 raise ValueError(f"the store belongs to the stream with checkpoint {owner}")
-        elif self.committed():
+        elif self._newest().folder:
             raise ValueError("the store holds batches that no stream applied")
         else:
             self.spark.createDataFrame([(stream,)], "checkpoint string").write.mode("overwrite").parquet(path)
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        return self._newest().has(batch_id)
 
-    def _last(self, committed: dict[int, str], before: int | None = None) -> tuple[int, str] | None:
-        ids = [b for b in committed if before is None or b < before]
-        return (max(ids), committed[max(ids)]) if ids else None
+    # --- reads ----------------------------------------------------------------------------
+    def _read(self, schema: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def _manifest(self, last: tuple[int, str] | None) -> DataFrame:
-        schema = "bucket int, fact_batch int, fact_attempt string"
-        if last is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._dir("commits", *last))
+    def _orders(self, commit: Commit, months=None) -> DataFrame:
+        return self._read(STORED, *(path for m, path in sorted(commit.months.items()) if months is None or m in months))
 
-    # --- reads ----------------------------------------------------------------------------
     def facts(self) -> DataFrame:
         """The current fact table, with fct_orders' columns and types."""
-        last = self._last(self.committed())
-        if last is None:
+        newest = self._newest()
+        if not newest.folder:
             raise FileNotFoundError(f"no committed batch under {self.root} yet")
-        return self._facts(last).select(*FCT_ORDERS_COLUMNS)
-
-    def _facts(self, last: tuple[int, str] | None, buckets: list[int] | None = None) -> DataFrame:
-        if last is None or not path_exists(self.spark, f"{self.root}/facts"):
-            return self.spark.createDataFrame([], self._schema)
-        manifest = self._manifest(last)
-        if buckets is not None:
-            manifest = manifest.where(F.col("bucket").isin(buckets))
-        stored_schema = T.StructType(self._schema.fields + [T.StructField("batch_id", T.IntegerType()),
-                                                            T.StructField("attempt", T.StringType())])
-        stored = self.spark.read.schema(stored_schema).parquet(f"{self.root}/facts")
-        if buckets is not None:
-            stored = stored.where(F.col("bucket").isin(buckets))
-        current = stored.join(
-            F.broadcast(manifest.withColumnRenamed("fact_batch", "batch_id").withColumnRenamed("fact_attempt", "attempt")),
-            ["bucket", "batch_id", "attempt"], "left_semi")
-        return current.select(*self._schema.fieldNames())
-
-    def monthly_sums(self) -> DataFrame:
-        """Running monthly sums as of the latest committed batch."""
-        return self._monthly_sums(self._last(self.committed()))
-
-    def _monthly_sums(self, last: tuple[int, str] | None) -> DataFrame:
-        if last is None:
-            return self.spark.createDataFrame([], self._sums_schema)
-        return self.spark.read.schema(self._sums_schema).parquet(self._dir("monthly", *last))
+        return self._facts(self._orders(newest, newest.months.keys() - {WAITING}))
+
+    def _facts(self, orders: DataFrame) -> DataFrame:
+        return marts.fct_orders(orders.where(F.col("header").isNotNull()).select("order_id", "header.*", "buyer.*", *TOTALS))
+
+    def _monthly_sums(self, commit: Commit) -> DataFrame:
+        if commit.folder:
+            return self.spark.read.parquet(f"{commit.folder}/monthly")
+        return analyses.monthly_state_sums(analyses.monthly_state_contributions(self._facts(self._read(STORED))))
 
     def monthly_state_revenue(self) -> DataFrame:
         """The monthly delivered-revenue report as of the latest committed batch."""
-        return analyses.monthly_state_report(self.monthly_sums())
-
-    def _landed(self, table: str, valid: DataFrame, batch_id: int, buckets: list[int]) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/landing"):
-            return self._empty(table)
-        schema = ", ".join([f"{c} string" for c in LANDING_COLUMNS]
-                           + ["batch_id int", "attempt string", "table string", "bucket int"])
-        df = self.spark.read.schema(schema).parquet(f"{self.root}/landing")
-        df = df.where((F.col("table") == table) & (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
-        return df.join(valid, ["batch_id", "attempt"], "left_semi").select(*RAW_COLUMNS[table])
+        return analyses.monthly_state_report(self._monthly_sums(self._newest()))
 
     # --- writes ---------------------------------------------------------------------------
-    def _land(self, rows: Mapping[str, DataFrame], batch_id: int, attempt: str) -> None:
-        """Write one batch of all four tables as a single job."""
-        tagged = [
-            rows[t].select(*RAW_COLUMNS[t]).select(
-                *[F.col(c) if c in RAW_COLUMNS[t] else F.lit(None).cast("string").alias(c) for c in LANDING_COLUMNS],
-                F.lit(t).alias("table"), self._bucket(LOOKUP_KEY[t]).alias("bucket"))
-            for t in ORDER_TABLES
-        ]
-        union = tagged[0]
-        for df in tagged[1:]:
-            union = union.unionByName(df)
-        union.write.mode("errorifexists").partitionBy("table", "bucket").parquet(self._dir("landing", batch_id, attempt))
-
-    def _recompute(self, orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-        """Fact rows of the given raw rows, built by the same operators as the batch build."""
-        return marts.fct_orders(intermediate.int_orders_enriched(
-            staging.stg_orders(orders), staging.stg_customers(customers),
-            staging.stg_order_items(items), staging.stg_order_payments(payments),
-        )).withColumn("bucket", self._bucket("order_id"))
+    def _changes(self, batch: Mapping[str, DataFrame], stored: DataFrame, records: DataFrame, arrived: DataFrame) -> DataFrame:
+        """One row for each order that the batch says something about, to be added to the stored one.
+
+        ``records`` are buyer records without an order so far, ``arrived`` those of this batch among them.
+        """
+        raw = lambda t: batch[t] if t in batch else self._read(", ".join(f"{c} string" for c in RAW_COLUMNS[t]))
+        orders = staging.stg_orders(raw("market_orders")).select("order_id", F.struct(*(c.split()[0] for c in HEADER.split(", "))).alias("header"))
+        # A new order's buyer is among the records, or known from another order of the same record.
+        new = orders.select(F.col("header.customer_id").alias("customer_id")).distinct()
+        known = stored.where(F.col("buyer").isNotNull()).select(F.col("header.customer_id").alias("customer_id"), "buyer").join(new, "customer_id", "left_semi")
+        buyers = records.unionByName(known).groupBy("customer_id").agg(F.max("buyer").alias("buyer"))
+        orders = orders.withColumn("customer_id", F.col("header.customer_id")).join(buyers, "customer_id", "left").drop("customer_id")
+        without = stored.where(F.col("buyer").isNull() & F.col("header").isNotNull()).select("order_id", F.col("header.customer_id").alias("customer_id"))
+        found = without.join(arrived, "customer_id").select("order_id", "buyer")
+        rows = self._read(STORED)
+        for part in (orders, found, intermediate.item_totals(staging.stg_order_items(raw("order_items"))),
+                     intermediate.payment_totals(staging.stg_order_payments(raw("order_payments")))):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return _one_per_order(rows.where(F.col("order_id").isNotNull()))
 
     def apply_batch(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
-        """Merge one batch of raw rows (any subset of the four tables) by order_id."""
-        committed = self.committed()
-        if batch_id in committed:
+        """Merge one batch of raw rows (any subset of the four tables) by order_id.
+
+        A batch that was applied already changes nothing; one older than the newest that was not is refused.
+        """
+        last = self._newest()
+        if last.has(batch_id):
             return
-        if committed and batch_id < max(committed):
-            raise ValueError(f"batch {batch_id} comes after batch {max(committed)} was applied; batches must come in order")
-        attempt = uuid.uuid4().hex[:12]
-        previous = self._last(committed, before=batch_id)
-        rows = {t: batch[t] if t in batch else self._empty(t) for t in ORDER_TABLES}
-        self._land(rows, batch_id, attempt)
-        pairs = [(b, a) for b, a in committed.items() if b < batch_id] + [(batch_id, attempt)]
-        valid = self.spark.createDataFrame(pairs, "batch_id int, attempt string")
-        if len(pairs) <= MAX_BROADCAST_BATCHES:  # one small row per committed batch
-            valid = F.broadcast(valid)
-        all_buckets = list(range(self.buckets))
-
-        # Orders touched by this batch: its own order, item and payment rows, and every
-        # landed order of a customer record that arrived now.
-        direct = (rows["market_orders"].select("order_id")
-                  .unionByName(rows["order_items"].select("order_id"))
-                  .unionByName(rows["order_payments"].select("order_id")))
-        landed_orders = self._landed("market_orders", valid, batch_id, all_buckets).select("order_id", "customer_id")
-        via_customer = landed_orders.join(rows["customers"].select("customer_id"), "customer_id", "left_semi")
-        touched = (direct.unionByName(via_customer.select("order_id")).where(F.col("order_id").isNotNull())
-                   .distinct().withColumn("bucket", self._bucket("order_id")).persist())
-        try:
-            # One small job finds the fact buckets of the touched orders and the landing
-            # buckets of their customer records: at most 2 x `buckets` integers.
-            their_customers = landed_orders.join(touched.select("order_id"), "order_id", "left_semi").where(
-                F.col("customer_id").isNotNull())
-            found = (touched.select(F.lit("order").alias("kind"), "bucket")
-                     .unionByName(their_customers.select(F.lit("customer").alias("kind"),
-                                                         self._bucket("customer_id").alias("bucket")))
-                     .distinct().collect())
-            order_buckets = [r["bucket"] for r in found if r["kind"] == "order"]
-            customer_buckets = [r["bucket"] for r in found if r["kind"] == "customer"]
-            keys = touched.select("order_id")
-            orders = self._landed("market_orders", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
-            items = self._landed("order_items", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
-            payments = self._landed("order_payments", valid, batch_id, order_buckets).join(keys, "order_id", "left_semi")
-            customer_keys = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-            customers = self._landed("customers", valid, batch_id, customer_buckets or [-1]).join(
-                customer_keys, "customer_id", "left_semi")
-
-            recomputed = self._recompute(orders, customers, items, payments).persist()
-            in_buckets = self._facts(previous, order_buckets or [-1]).persist()
-            kept = in_buckets.join(keys, "order_id", "left_anti")
-            replaced = in_buckets.join(keys, "order_id", "left_semi")
-            merged = kept.unionByName(recomputed)
-            merged.write.mode("errorifexists").partitionBy("bucket").parquet(self._dir("facts", batch_id, attempt))
-            written = [int(n.split("=", 1)[1]) for n in child_names(self.spark, self._dir("facts", batch_id, attempt))
-                       if n.startswith("bucket=")]
-
-            delta = analyses.monthly_state_contributions(recomputed).unionByName(
-                analyses.monthly_state_contributions(replaced, sign=-1))
-            sums = analyses.monthly_state_sums(self._monthly_sums(previous).unionByName(delta))
-            sums.where(F.col("total_orders") != 0).write.mode("errorifexists").parquet(
-                self._dir("monthly", batch_id, attempt))
-        finally:
-            for df in ("recomputed", "in_buckets"):
-                if df in locals():
-                    locals()[df].unpersist()
-            touched.unpersist()
-
-        # The manifest: unchanged buckets keep their version, rewritten ones point here.
-        new_entries = self.spark.createDataFrame([(b, batch_id, attempt) for b in written],
-                                                 "bucket int, fact_batch int, fact_attempt string")
-        manifest = self._manifest(previous).where(~F.col("bucket").isin(order_buckets or [-1])).unionByName(new_entries)
-        manifest.coalesce(1).write.mode("errorifexists").parquet(self._dir("commits", batch_id, attempt))
+        if last.applied and batch_id < last.applied[-1][1]:
+            raise ValueError(f"batch {batch_id} comes after batch {last.applied[-1][1]} was applied; batches must come in order")
+        folder = f"{self.root}/batches/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+
+        def stored(df: DataFrame, name: str, schema: str) -> DataFrame:
+            df.write.parquet(f"{folder}/{name}")
+            return self._read(schema, f"{folder}/{name}")
+
+        arrived = self._read(RECORDS)
+        if "customers" in batch:
+            arrived = staging.stg_customers(batch["customers"]).select("customer_id", F.struct(
+                "customer_unique_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")).alias("buyer"))
+        records = arrived.unionByName(self._read(RECORDS, *([f"{last.folder}/buyers"] if last.folder else [])))
+        orders = self._orders(last)
+        changes = stored(self._changes(batch, orders, records, arrived), "changes", STORED)
+
+        # The months that hold an order of the batch, before or after it: as many as the calendar has.
+        before = orders.select("order_id", _partition().alias("month")).join(changes.select("order_id"), "order_id", "left_semi")
+        known = changes.select("order_id", "header").join(before, "order_id", "left")
+        after = F.when(F.col("header").isNull(), F.coalesce("month", F.lit(WAITING))).otherwise(_month(F.col("header.ordered_at")))
+        months = {m for r in known.select("month", after.alias("after")).distinct().collect() for m in r if m}
+
+        rows = self._orders(last, months)
+        ids = changes.select("order_id")
+        touched = _one_per_order(rows.join(ids, "order_id", "left_semi").unionByName(changes))
+        merged = rows.join(ids, "order_id", "left_anti").unionByName(touched).withColumn("month", _partition())
+        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/orders")
+        written = {n.split("=", 1)[1]: f"{folder}/orders/{n}" for n in child_names(self.spark, f"{folder}/orders") if n.startswith("month=")}
+
+        now = self._read(STORED, *written.values())
+        with_buyer = now.where(F.col("buyer").isNotNull()).select(F.col("header.customer_id").alias("customer_id"))
+        records.join(with_buyer, "customer_id", "left_anti").write.parquet(f"{folder}/buyers")
+        sums = analyses.monthly_state_sums(analyses.monthly_state_contributions(self._facts(now)))
+        self._monthly_sums(last).where(~_month(F.col("order_month")).isin(sorted(months))).unionByName(sums) \
+            .write.parquet(f"{folder}/monthly")
+
+        kept = {m: path for m, path in last.months.items() if m not in months}
+        self.spark.createDataFrame([(last.with_batch(batch_id), {**kept, **written})], MANIFEST).coalesce(1) \
+            .write.parquet(f"{folder}/manifest")

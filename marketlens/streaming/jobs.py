@@ -126,8 +126,7 @@ def late_delivery_alerts_stream(spark: SparkSession, orders_folder: str, sink: s
 
 
 def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_root: str, checkpoint: str,
-                       available_now: bool = True, files_per_trigger: int | None = None,
-                       buckets: int | None = None):
+                       available_now: bool = True, files_per_trigger: int | None = None):
     """Keep the order fact table under ``store_root`` current from four raw streams.
 
     ``folders`` maps each of market_orders, customers, order_items and
@@ -135,7 +134,7 @@ def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_ro
     unioned into one (each row tagged with its table) so every micro-batch is
     one consistent upsert.
     """
-    store = OrderFactsStore(spark, store_root, buckets)
+    store = OrderFactsStore(spark, store_root)
     store.claim(checkpoint)
     tagged = []
     for table in ORDER_TABLES:
@@ -172,5 +171,5 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def monthly_state_revenue_from(store: OrderFactsStore) -> DataFrame:
     """The monthly revenue report kept by the stream: running sums per month and state,
-    updated by each micro-batch's delta, rounded when read."""
+    those of a micro-batch's months made anew, rounded when read."""
     return store.monthly_state_revenue()

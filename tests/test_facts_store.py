@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fixture import raw_frames
 from helpers import spark_rows
+from marketlens.operators import analyses
 from marketlens.operators.marts import FCT_ORDERS_COLUMNS
 from marketlens.plans.incremental import ReviewFactsAppender, merge_order_batches
 from marketlens.plans.models import Models
-from marketlens.streaming.facts_store import OrderFactsStore
+from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
 from pyspark.sql import functions as F
 
 
@@ -24,7 +25,7 @@ def test_rows_arriving_before_what_they_refer_to(spark, scratch):
         (2, {"market_orders": raw["market_orders"].where(F.col("order_id") < "o3")}),
         (3, {"market_orders": raw["market_orders"].where(F.col("order_id") >= "o3")}),
     ]
-    got = merge_order_batches(spark, scratch, batches, buckets=4)
+    got = merge_order_batches(spark, scratch, batches)
     assert sorted(spark_rows(got), key=str) == expected_facts(spark)
 
 
@@ -37,7 +38,7 @@ def test_late_rows_update_stored_orders(spark, scratch):
         (1, {"order_payments": raw["order_payments"]}),
         (2, {"order_items": later_items}),
     ]
-    got = merge_order_batches(spark, scratch, batches, buckets=3)
+    got = merge_order_batches(spark, scratch, batches)
     assert sorted(spark_rows(got), key=str) == expected_facts(spark)
 
 
@@ -45,28 +46,50 @@ def test_repeated_and_resumed_batches_change_nothing(spark, scratch):
     raw = raw_frames(spark)
     b0 = {"market_orders": raw["market_orders"], "customers": raw["customers"]}
     b1 = {"order_items": raw["order_items"], "order_payments": raw["order_payments"]}
-    store = OrderFactsStore(spark, scratch, buckets=2)
+    store = OrderFactsStore(spark, scratch)
     store.apply_batch(b0, 0)
     store.apply_batch(b1, 1)
     store.apply_batch(b0, 0)  # delivered again: already committed
     assert store.is_committed(0) and store.is_committed(1)
     # A fresh store object on the same folder (a restarted job) sees the same table.
-    again = OrderFactsStore(spark, scratch, buckets=2)
+    again = OrderFactsStore(spark, scratch)
     again.apply_batch(b1, 1)
     assert sorted(spark_rows(again.facts()), key=str) == expected_facts(spark)
 
 
 def test_abandoned_attempt_is_ignored(spark, scratch):
     raw = raw_frames(spark)
-    store = OrderFactsStore(spark, scratch, buckets=2)
-    # An attempt at batch 0 that died after landing its rows and part of its facts: no commit record.
-    store._land({t: raw[t] for t in ("market_orders", "customers", "order_items", "order_payments")}, 0, "dead")
-    raw["market_orders"].limit(1).write.parquet(store._dir("facts", 0, "dead") + "/bucket=0")
+    store = OrderFactsStore(spark, scratch)
+    # An attempt at batch 0 that died after writing some orders: it has no manifest.
+    spark.createDataFrame([("o1",)], "order_id string").write.parquet(f"{scratch}/batches/batch-0-dead/orders/month=2018-01")
     assert not store.is_committed(0)
-    store.apply_batch({t: raw[t] for t in ("market_orders", "customers", "order_items", "order_payments")}, 0)
+    store.apply_batch({t: raw[t] for t in ORDER_TABLES}, 0)
     assert sorted(spark_rows(store.facts()), key=str) == expected_facts(spark)
 
 
+def test_a_batch_of_recent_orders_rewrites_no_older_month(spark, scratch):
+    raw = raw_frames(spark)
+    recent = F.col("order_id") == "o4"  # the only order of March
+    store = OrderFactsStore(spark, scratch)
+    store.apply_batch({t: raw[t] if t == "customers" else raw[t].where(~recent) for t in ORDER_TABLES}, 0)
+    before = store._newest().months
+    store.apply_batch({t: raw[t].where(recent) for t in ORDER_TABLES if t != "customers"}, 1)
+    after = store._newest().months
+    assert set(before) == {"2018-01", "2018-02"} and set(after) == {*before, "2018-03"}
+    assert all(after[m] == before[m] for m in before)
+    assert sorted(spark_rows(store.facts()), key=str) == expected_facts(spark)
+    assert spark_rows(store.monthly_state_revenue()) == spark_rows(analyses.monthly_state_revenue(store.facts()))
+
+
+def test_orders_that_share_a_buyer_record_all_get_it(spark, scratch):
+    raw = raw_frames(spark)
+    orders = raw["market_orders"].withColumn("customer_id", F.lit("c1"))
+    store = OrderFactsStore(spark, scratch)
+    store.apply_batch({"market_orders": orders.where("order_id = 'o1'"), "customers": raw["customers"]}, 0)
+    store.apply_batch({"market_orders": orders.where("order_id != 'o1'")}, 1)
+    assert [r.customer_unique_id for r in store.facts().collect()] == ["u1"] * 5
+
+
 def test_review_batches_append_once(spark, scratch):
     models = Models(spark, raw=raw_frames(spark))
     facts = models.fct_orders

@@ -17,7 +17,7 @@ from marketlens.streaming.facts_store import OrderFactsStore
 
 def test_batches_out_of_order_and_foreign_streams_are_refused(spark, scratch):
     orders = {"market_orders": raw_frames(spark)["market_orders"]}
-    store = OrderFactsStore(spark, scratch, buckets=2)
+    store = OrderFactsStore(spark, scratch)
     store.claim("first")
     store.apply_batch(orders, 0)
     store.apply_batch(orders, 2)

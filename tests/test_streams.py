@@ -29,8 +29,8 @@ def test_order_facts_stream_with_late_rows_and_restarts(spark, scratch):
     for step in steps:
         for t, df in step.items():
             deliver(raw, folders, t, df)
-        streams.order_facts_stream(spark, folders, scratch + "/store", scratch + "/ckpt", buckets=2)
-    store = OrderFactsStore(spark, scratch + "/store", buckets=2)
+        streams.order_facts_stream(spark, folders, scratch + "/store", scratch + "/ckpt")
+    store = OrderFactsStore(spark, scratch + "/store")
     want = Models(spark, raw=raw).fct_orders.select(*FCT_ORDERS_COLUMNS)
     assert sorted(spark_rows(store.facts()), key=str) == sorted(spark_rows(want), key=str)
     report = streams.monthly_state_revenue_from(store)
