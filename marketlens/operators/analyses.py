@@ -359,3 +359,27 @@ def revenue_definitions_report(orders: DataFrame, items: DataFrame, products: Da
     figures = ("product_revenue", "seller_revenue", "customer_revenue", "report_revenue")
     return sold.unionByName(paid).groupBy("order_status").agg(
         *(F.coalesce(F.sum(c).cast(money), none).alias(c) for c in figures))
+
+
+def monthly_kpis(orders_fact: DataFrame, reviews_fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """One row per calendar month with an order or a review: both side by side, with new customers.
+
+    Orders, people and reviews each count in the month of their own date; rows without one count nowhere.
+    """
+    delivered = F.col("order_status") == DELIVERED
+    counted = lambda df, at, **sums: df.where(F.col(at).isNotNull()).groupBy(month_start(F.col(at)).alias("month")).agg(
+        *[total.alias(name) for name, total in sums.items()])
+    one = F.count(F.lit(1))
+    orders = counted(orders_fact, "ordered_at", orders=one, delivered_orders=F.count_if(delivered),
+                     revenue=F.sum(F.when(delivered, F.col("total_payment_value"))),
+                     _late=F.count_if(F.col("days_early_or_late") < 0), _dated=F.count("days_early_or_late"))
+    people = counted(customers_dim, "first_order_at", new_customers=one)
+    reviews = counted(reviews_fact, "review_created_at", reviews=one, _score=F.sum("review_score"), _scored=F.count("review_score"))
+    months = orders.unionByName(people, allowMissingColumns=True).unionByName(reviews, allowMissingColumns=True)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    counts = ("orders", "delivered_orders", "new_customers", "reviews", "_late", "_dated", "_score", "_scored")
+    # At most three rows per month are left to add up.
+    sums = months.groupBy("month").agg(total("revenue").cast("decimal(38,2)").alias("revenue"), *[total(c).alias(c) for c in counts])
+    return sums.where("orders > 0 or reviews > 0").select(
+        "month", "orders", "delivered_orders", "revenue", F.try_divide("_late", "_dated").alias("late_share"),
+        "new_customers", "reviews", F.try_divide("_score", "_scored").alias("avg_review_score"))

@@ -120,8 +120,10 @@ def staging_quality_report(spark: SparkSession, location: str) -> DataFrame:
     return quality.evaluate_rules(Models(spark, location).model, quality.STAGING_RULES)
 
 
-def marts_quality_report(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Evaluate only the mart assertions, after storing the marts."""
+def marts_quality_report(spark: SparkSession, location: str, target: str | None = None, stored: str | None = None) -> DataFrame:
+    """Evaluate only the mart assertions, after storing the marts, or on those that an earlier build stored in ``stored``."""
+    if stored is not None:
+        return quality.evaluate_rules(Models(spark, location, stored=stored).model, quality.MART_RULES)
     return quality.evaluate_rules(built_models(spark, location, target).model, quality.MART_RULES)
 
 

@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler or a notebook calls.  Model jobs return
 the model as a lazy DataFrame; mart jobs store the mart (fully replacing the
-previous version) and return the stored table.
+previous version) and return the stored table.  Analyses of marts compute them from
+the raw tables, or read those that an earlier build stored in the folder ``stored``.
 """
 
 from __future__ import annotations
@@ -117,49 +118,49 @@ def dim_products(spark: SparkSession, location: str) -> DataFrame:
 
 # --- analyses ------------------------------------------------------------------------------
 
-def monthly_state_revenue(spark: SparkSession, location: str) -> DataFrame:
+def monthly_state_revenue(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Delivered revenue, orders and rounded delivery means per purchase month and state."""
-    return analyses.monthly_state_revenue(Models(spark, location).fct_orders)
+    return analyses.monthly_state_revenue(Models(spark, location, stored=stored).fct_orders)
 
 
-def state_revenue(spark: SparkSession, location: str) -> DataFrame:
+def state_revenue(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Orders and payment total per customer state, all statuses."""
-    return analyses.state_revenue(Models(spark, location).fct_orders)
+    return analyses.state_revenue(Models(spark, location, stored=stored).fct_orders)
 
 
-def top_sellers(spark: SparkSession, location: str) -> DataFrame:
+def top_sellers(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """The 20 sellers with the highest delivered revenue."""
-    return analyses.top_sellers(Models(spark, location).dim_sellers)
+    return analyses.top_sellers(Models(spark, location, stored=stored).dim_sellers)
 
 
-def category_sales(spark: SparkSession, location: str) -> DataFrame:
+def category_sales(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Products, units, revenue and freight per English category."""
-    return analyses.category_sales(Models(spark, location).dim_products)
+    return analyses.category_sales(Models(spark, location, stored=stored).dim_products)
 
 
-def delivery_times(spark: SparkSession, location: str) -> DataFrame:
+def delivery_times(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Count, mean, minimum and maximum delivery durations per customer state."""
-    return analyses.delivery_times(Models(spark, location).fct_orders)
+    return analyses.delivery_times(Models(spark, location, stored=stored).fct_orders)
 
 
-def delivery_punctuality(spark: SparkSession, location: str) -> DataFrame:
+def delivery_punctuality(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Each order with a known margin labelled early, on time or late."""
-    return analyses.delivery_punctuality(Models(spark, location).fct_orders)
+    return analyses.delivery_punctuality(Models(spark, location, stored=stored).fct_orders)
 
 
-def review_score_drivers(spark: SparkSession, location: str) -> DataFrame:
+def review_score_drivers(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Per review score: reviews, mean delivery days, margin and order value."""
-    return analyses.review_score_drivers(Models(spark, location).fct_reviews)
+    return analyses.review_score_drivers(Models(spark, location, stored=stored).fct_reviews)
 
 
-def top_customers(spark: SparkSession, location: str) -> DataFrame:
+def top_customers(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """The 20 people with the highest lifetime value, flagged when repeat buyers."""
-    return analyses.top_customers(Models(spark, location).dim_customers)
+    return analyses.top_customers(Models(spark, location, stored=stored).dim_customers)
 
 
-def seller_state_revenue(spark: SparkSession, location: str) -> DataFrame:
+def seller_state_revenue(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Sellers, active sellers, delivered revenue and units per seller state."""
-    return analyses.seller_state_revenue(Models(spark, location).dim_sellers)
+    return analyses.seller_state_revenue(Models(spark, location, stored=stored).dim_sellers)
 
 
 def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -198,9 +199,9 @@ def seller_shipping_compliance(spark: SparkSession, location: str) -> DataFrame:
     return analyses.seller_shipping_compliance(m.stg_order_items, m.stg_orders)
 
 
-def monthly_revenue_growth(spark: SparkSession, location: str) -> DataFrame:
+def monthly_revenue_growth(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Delivered revenue per month, running total and growth on the previous month."""
-    return analyses.monthly_revenue_growth(Models(spark, location).fct_orders)
+    return analyses.monthly_revenue_growth(Models(spark, location, stored=stored).fct_orders)
 
 
 # --- data quality --------------------------------------------------------------------------
@@ -285,9 +286,9 @@ def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
 
 # --- sellers and categories ----------------------------------------------------------------
 
-def seller_revenue_pareto(spark: SparkSession, location: str) -> DataFrame:
+def seller_revenue_pareto(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Sellers ranked by delivered revenue with their cumulative share."""
-    return sellers.seller_revenue_pareto(Models(spark, location).dim_sellers)
+    return sellers.seller_revenue_pareto(Models(spark, location, stored=stored).dim_sellers)
 
 
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
@@ -333,9 +334,9 @@ def approx_distinct_buyers_by_month_state(spark: SparkSession, location: str) ->
     return approx.approx_distinct_buyers_by_month_state(Models(spark, location).int_orders_enriched)
 
 
-def approx_delivery_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_delivery_quantiles(spark: SparkSession, location: str, stored: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per state."""
-    return approx.approx_delivery_quantiles(Models(spark, location).fct_orders)
+    return approx.approx_delivery_quantiles(Models(spark, location, stored=stored).fct_orders)
 
 
 def approx_frequent_products(spark: SparkSession, location: str) -> DataFrame:
@@ -454,3 +455,9 @@ def revenue_definitions_report(spark: SparkSession, location: str) -> DataFrame:
     m = Models(spark, location)
     return analyses.revenue_definitions_report(m.stg_orders, m.stg_order_items, m.stg_products, m.stg_sellers,
                                                m.int_orders_enriched)
+
+
+def dashboard_monthly_kpis(spark: SparkSession, location: str, stored: str) -> DataFrame:
+    """Orders, revenue, new customers, late deliveries and reviews per month, from stored marts alone."""
+    m = Models(spark, location, stored=stored)
+    return analyses.monthly_kpis(m.fct_orders, m.fct_reviews, m.dim_customers)

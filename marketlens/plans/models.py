@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import intermediate, marts, staging
+from marketlens.plans.storage import read_latest
 from marketlens.sources.tables import RawTables
 
 STAGING_NAMES = tuple(staging.STAGING_MODELS)
@@ -25,15 +26,20 @@ class Models:
     ``raw`` may be given instead of a location, e.g. a mapping of raw table
     name to DataFrame for tests or for batches that did not come from storage.
     ``stored_fct_orders`` lets ``fct_reviews`` read an already stored order fact
-    table instead of recomputing it.
+    table instead of recomputing it.  ``stored`` names the folder that an earlier
+    build stored its marts in: all five are then read from there, as they are.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, raw=None, stored_fct_orders: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, raw=None, stored_fct_orders: DataFrame | None = None,
+                 stored: str | None = None):
         if raw is None and location is None:
             raise ValueError("give a raw location or raw tables")
         self.spark = spark
         self.raw = raw if raw is not None else RawTables(spark, location)
         self._stored_fct_orders = stored_fct_orders
+        if stored is not None:
+            for name in MART_NAMES:
+                self.use(name, read_latest(spark, f"{stored.rstrip('/')}/marts/{name}"))
 
     def model(self, name: str) -> DataFrame:
         """Any model by its name, e.g. ``models.model("stg_orders")``."""
