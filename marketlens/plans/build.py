@@ -44,12 +44,12 @@ def write_mart(df: DataFrame, target: str) -> DataFrame:
     return store_table(df, target)
 
 
-def publish_views(spark: SparkSession, location: str, models: Models | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, location: str) -> DataFrame:
     """Register the staging and intermediate models as views named after them.
 
     Returns one row per view name with the row count seen when the view is read.
     """
-    models = models or Models(spark, location)
+    models = Models(spark, location)
     names = STAGING_NAMES + INTERMEDIATE_NAMES
     for name in names:
         publish_view(models.model(name), name)
@@ -90,13 +90,24 @@ def write_marts_report(spark: SparkSession, location: str, target: str | None =
     return _counts(write_marts(spark, location, target), "mart_name")
 
 
+def require_typed(models: Models) -> None:
+    """Fail on a raw value that does not fit its staged column, also where no mart reads that column."""
+    for name in STAGING_NAMES:
+        staged = models.model(name)
+        typed = [F.count(c) for c, kind in staged.dtypes if kind != "string"]
+        if typed:
+            staged.agg(*typed).collect()
+
+
 def model_build_run(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Full build: publish the staging and intermediate models, store the five marts.
 
-    Returns one row per mart with its stored row count.
+    Returns one row per mart with its stored row count.  A raw value that cannot be typed fails the build
+    before anything is published or stored.
     """
+    require_typed(Models(spark, location))
+    publish_views(spark, location)  # from the raw tables, not from the copy stored next
     models = checkpoint_enriched(spark, Models(spark, location))
-    publish_views(spark, location, models)
     stored = write_marts(spark, location, target, models)
     return _counts({n: stored[n] for n in MART_NAMES}, "mart_name")
 
@@ -144,6 +155,7 @@ def nightly_refresh(spark: SparkSession, csv_location: str, raw_root: str, targe
     """
     raw_csv_load(spark, csv_location, raw_root)  # writes the raw tables before returning
     raw_location = latest_raw_load(spark, raw_root)
+    require_typed(Models(spark, raw_location))
     models = built_models(spark, raw_location, target)
-    publish_views(spark, raw_location, models)
+    publish_views(spark, raw_location)
     return quality.evaluate_rules(models.model, quality.ALL_RULES)

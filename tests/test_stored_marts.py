@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from fixture import write_location
+import pytest
+
+from fixture import raw_rows, write_location
 from helpers import spark_rows
 from marketlens.plans import build, jobs
 
@@ -27,3 +29,16 @@ def test_stored_marts_serve_analyses_and_checks(spark, scratch):
         dt.datetime(2018, 2, 1): (2, 1, Decimal("18.00"), 1.0, 1, 3, 3.0),
         dt.datetime(2018, 3, 1): (1, 0, Decimal("0.00"), 0.0, 0, 0, None),
     }
+
+
+def test_a_value_no_mart_reads_still_fails_the_build(spark, scratch):
+    rows = raw_rows()
+    rows["geolocation"].append(("01001", "north", "-46.5", "alpha", "SP"))  # made up: not a latitude
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        build.model_build_run(spark, write_location(spark, scratch + "/raw", rows), target=scratch + "/stored")
+
+
+def test_a_build_publishes_views_of_the_raw_tables(spark, scratch):
+    raw = write_location(spark, scratch + "/raw")
+    build.model_build_run(spark, raw, target=scratch + "/stored")
+    assert all(f"{scratch}/raw/" in f for f in spark.table("int_orders_enriched").inputFiles())
