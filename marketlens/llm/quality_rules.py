@@ -7,6 +7,9 @@ documents against the current estimate and re-estimates from the closer half; th
 determinant can only fall.  A document far from its group's centre, by
 Mahalanobis distance over its transformed statistics, is rejected.
 
+Every group is judged, however small.  The fewer documents it has, the more its centre
+and spread are drawn towards those of its language, and these towards the whole table's.
+
 All documents take part.  Spark sums products per group before anything is shuffled,
 so a group of any size is a few numbers for each task.
 """
@@ -28,8 +31,11 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-#: Groups with fewer documents that pass the fixed limits are judged together, as one group.
-MIN_GROUP = 200
+#: The estimate that a group's own is drawn towards counts as much as this many of its documents.
+STEADYING = 50
+#: Columns whose values form the groups, from the whole table to the narrowest.
+GROUPED_BY = ((), ("lang",), ("lang", "source"))
+LEVELS = len(GROUPED_BY)
 #: Share of ordinary documents, if they were normally distributed, that are rejected by mistake.
 FALSE_REJECTIONS = 1e-9
 BATCH_BYTES = 8_000_000
@@ -96,12 +102,13 @@ def _share(count: str) -> Column:
 
 #: Statistics, transformed so that ordinary documents lie evenly around their mean, each with the
 #: least standard deviation: most documents have no symbol or repeat at all, which must not make the first one odd.
+#: The last number is the standard deviation that a table is drawn towards while it has few documents.
 STATISTICS = (
-    (lambda: F.log1p("n_words"), 0.3),
-    (lambda: F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), 0.3),
-    (lambda: _share("n_symbols"), 0.1),
-    (lambda: _share("n_dup_lines"), 0.1),
-    (lambda: _share("n_repeat_words"), 0.15),
+    (lambda: F.log1p("n_words"), 0.3, 1.5),
+    (lambda: F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), 0.3, 1.5),
+    (lambda: _share("n_symbols"), 0.1, 0.1),
+    (lambda: _share("n_dup_lines"), 0.1, 0.1),
+    (lambda: _share("n_repeat_words"), 0.15, 0.15),
 )
 
 
@@ -122,7 +129,7 @@ def _distance(p: int) -> Column:
 
 
 def _estimates(half: DataFrame, least: list[float]) -> DataFrame:
-    """Centre, inverse covariance and its determinant for each group, from sums over all of its rows."""
+    """Centre, covariance, its inverse and determinant for each group, from sums over all of its rows."""
     p = len(least)
     sums = half.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(*(F.sum(f"x{i}") for i in range(p))).alias("one"),
                                      F.array(*(F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i in range(p) for j in range(p))).alias("two"))
@@ -133,29 +140,30 @@ def _estimates(half: DataFrame, least: list[float]) -> DataFrame:
             for g, n, one, two in frame.itertuples(index=False):
                 mean = np.array(one) / n
                 spread = np.array(two).reshape(p, p) / n - np.outer(mean, mean) + np.diag(least)
-                rows.append((g, mean, np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
-            yield type(frame)(rows, columns=["group", "centre", "inverse", "log_det"])
+                rows.append((g, mean, spread.ravel(), np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
+            yield type(frame)(rows, columns=["group", "centre", "spread", "inverse", "log_det"])
 
-    return sums.mapInPandas(solve, "group string, centre array<double>, inverse array<double>, log_det double")
+    return sums.mapInPandas(solve, "group string, centre array<double>, spread array<double>, inverse array<double>, log_det double")
 
 
-def outlier_distances(rows: DataFrame, least: list[float]) -> DataFrame:
-    """Add ``distance`` to rows with ``group``, ``fits`` and ``x0..``: squared, from the robust centre of their group.
+def group_estimates(fitting: DataFrame, least: list[float]) -> DataFrame:
+    """``group, n, centre, spread, ratio`` of rows with ``group`` and ``x0..``, each group by itself.
 
-    ``least`` holds the smallest variance of each ``x``.  Only rows that ``fits`` marks shape the estimates.  A group without such a row has no distances (NULL).
+    ``ratio`` tells how much wider the group is than its closer half, by its median distance.
     """
-    p, fitting = len(least), rows.where("fits")
-    medians = materialize(fitting.groupBy("group").agg(
-        F.array(*(F.percentile_approx(f"x{i}", 0.5, 10_000) for i in range(p))).alias("centre")), "mcd")
+    p = len(least)
+    medians = materialize(fitting.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(
+        *(F.percentile_approx(f"x{i}", 0.5, 10_000) for i in range(p))).alias("centre")), "mcd")
     spread = fitting.join(medians, "group").groupBy("group", "centre").agg(
         F.array(*(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col("centre")[i]), 0.5, 10_000) for i in range(p))).alias("_mad"))
     zero = F.lit(0.0)
-    current = materialize(spread.select("group", "centre", F.flatten(F.array(*(
-        F.array(*(1 / (F.pow(F.col("_mad")[i] * 1.4826, 2) + least[i]) if i == j else zero for j in range(p)))
-        for i in range(p)))).alias("inverse")), "mcd")
+    wide = [F.pow(F.col("_mad")[i] * 1.4826, 2) + least[i] for i in range(p)]
+    diagonal = lambda values: F.array(*(values[i] if i == j else zero for i in range(p) for j in range(p)))
+    current = materialize(spread.select("group", "centre", diagonal(wide).alias("spread"), diagonal([1 / w for w in wide]).alias("inverse")), "mcd")
     fallen = None
     while True:
-        measured = fitting.join(current, "group").withColumn("distance", _distance(p)).select("group", "distance", *(f"x{i}" for i in range(p)))
+        measured = fitting.join(current.select("group", "centre", "inverse"), "group").withColumn("distance", _distance(p)) \
+            .select("group", "distance", *(f"x{i}" for i in range(p)))
         # Stored before the join, so that one large group's rows need not meet in one task.
         middle = materialize(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("_middle")), "mcd")
         step = materialize(_estimates(measured.join(middle, "group").where("distance <= _middle"), least), "mcd")
@@ -163,26 +171,60 @@ def outlier_distances(rows: DataFrame, least: list[float]) -> DataFrame:
         if total is None or fallen is not None and total > fallen - 0.02 * groups:
             break
         current, fallen = step, total
-    # The closer half is narrower than the group: its median distance tells by how much.
-    final = fitting.join(current, "group").withColumn("distance", _distance(p)).groupBy("group").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 10_000) / chi_square_limit(p, 0.5)).alias("_scale"))
-    return rows.join(current, "group", "left").join(materialize(final, "mcd"), "group", "left") \
-        .withColumn("distance", _distance(p) / F.col("_scale")).drop("centre", "inverse", "log_det", "_scale")
+    return current.join(middle, "group").join(medians.select("group", "n"), "group").select(
+        "group", "n", "centre", "spread", (F.col("_middle") / chi_square_limit(p, 0.5)).alias("ratio"))
+
+
+def steadied(chains: DataFrame, estimates: DataFrame, usual: list[float]) -> DataFrame:
+    """``group, centre, inverse`` for the last of each row's ``groups``, drawn towards those before it.
+
+    The first group, the whole table, keeps its centre; its spread is drawn towards the variances ``usual``.
+    """
+    parts, p = ("n", "centre", "spread", "ratio"), len(usual)
+    for level in range(LEVELS):
+        own = estimates.select(F.col("group").alias(f"_g{level}"), *(F.col(c).alias(f"{c}{level}") for c in parts))
+        chains = chains.withColumn(f"_g{level}", F.col("groups")[level]).join(own, f"_g{level}")
+
+    def draw(frames):
+        for frame in frames:
+            rows = []
+            for group, *values in frame.itertuples(index=False):
+                centre, spread, wider = np.array(values[1]), np.diag(usual), 0.0
+                for n, own_centre, own_spread, ratio in zip(*(values[i::len(parts)] for i in range(len(parts)))):
+                    own = n / (n + STEADYING)
+                    centre = own * np.array(own_centre) + (1 - own) * centre
+                    spread = own * np.array(own_spread).reshape(p, p) + (1 - own) * spread
+                    wider = own * math.log(max(ratio, 1.0)) + (1 - own) * wider
+                rows.append((group, centre, np.linalg.inv(spread * math.exp(wider)).ravel()))
+            yield type(frame)(rows, columns=["group", "centre", "inverse"])
+
+    return chains.select(f"_g{LEVELS - 1}", *(f"{c}{level}" for level in range(LEVELS) for c in parts)) \
+        .mapInPandas(draw, "group string, centre array<double>, inverse array<double>")
+
+
+def outlier_distances(rows: DataFrame, least: list[float], usual: list[float]) -> DataFrame:
+    """Add ``distance`` to rows with ``groups``, ``fits`` and ``x0..``: squared, from the robust centre of the last of their groups.
+
+    ``least`` holds the smallest variance of each ``x``, ``usual`` that of ordinary texts.  Only rows that ``fits``
+    marks shape the estimates.  A group without such a row has no distances (NULL).
+    """
+    p, fitting = len(least), rows.where("fits")
+    found = materialize(group_estimates(fitting.select(F.explode("groups").alias("group"), *(f"x{i}" for i in range(p))), least), "mcd")
+    drawn = materialize(steadied(fitting.select("groups").distinct(), found, usual), "mcd")
+    return rows.withColumn("group", F.col("groups")[LEVELS - 1]).join(drawn, "group", "left") \
+        .withColumn("distance", _distance(p)).drop("group", "centre", "inverse")
 
 
 def judge(docs: DataFrame, false_rejections: float = FALSE_REJECTIONS) -> DataFrame:
     """The counts of every document, ``base_failed`` for the fixed limits, ``distance`` and ``kept``.
 
-    A missing language or source is a group of its own.  In a table with too few
-    documents to tell what is ordinary (under ``MIN_GROUP``), only the fixed limits reject.
+    A missing language or source is a group of its own.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    groups = F.array(*(F.concat(F.lit(f"{level}"), F.to_json(F.struct(*names)) if names else F.lit("")) for level, names in enumerate(GROUPED_BY)))
     counted = materialize(document_counts(docs).withColumn("base_failed", failed)
-                          .withColumns({f"x{i}": value() for i, (value, _) in enumerate(STATISTICS)}).withColumn("fits", ~F.col("base_failed"))
-                          .withColumn("_own", F.to_json(F.struct("lang", "source"))), "document-counts")
-    sizes = counted.groupBy("_own").agg(F.count_if("fits").alias("_n")).withColumn("group", F.when(F.col("_n") >= MIN_GROUP, F.col("_own")).otherwise("others"))
-    whole = materialize(sizes.groupBy("group").agg(F.sum("_n").alias("_fitting")).join(sizes, "group"), "groups")
-    grouped = counted.join(whole.select("_own", "group", "_fitting"), "_own")
-    measured = outlier_distances(grouped, [spread ** 2 for _, spread in STATISTICS])
-    odd = (F.col("distance") > chi_square_limit(len(STATISTICS), false_rejections)) & (F.col("_fitting") >= MIN_GROUP)
+                          .withColumns({f"x{i}": value() for i, (value, _, _) in enumerate(STATISTICS)}).withColumn("fits", ~F.col("base_failed"))
+                          .withColumn("groups", groups), "document-counts")
+    measured = outlier_distances(counted, [least ** 2 for _, least, _ in STATISTICS], [usual ** 2 for _, _, usual in STATISTICS])
+    odd = F.col("distance") > chi_square_limit(len(STATISTICS), false_rejections)
     return measured.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"), "distance")
