@@ -4,9 +4,10 @@ Three kinds of text are always secrets: values assigned to a password or token
 name, cloud access keys, and long hexadecimal keys.  Further strings only look
 like credentials: tokens with a service's prefix, and long mixed strings.  For
 these, and to tell published examples from live keys, the whole corpus is asked:
-a value that several owners have is copied from somewhere public, while one that a
-single owner has is likely theirs.  Values are compared by hash, and counted by
-distinct repository and owner.
+a value that many owners have is copied from somewhere public, while one that few
+have is likely theirs.  Values are compared by hash, and counted by distinct
+repository and owner.  Exact and near copies of a document count as one document, so
+that copying a text does not make the keys in it public.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import connected_components
+from marketlens.llm.simhash import fingerprint, majority_bits, near_links
 from marketlens.llm.texts import slices
 from marketlens.session import materialize
 
@@ -27,7 +30,7 @@ BASE_KINDS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
-#: These count only if a single owner has them: tokens with a service's prefix, signed web tokens, private keys.
+#: These count unless they are widely copied: tokens with a service's prefix, signed web tokens, private keys.
 FURTHER_KINDS = (
     ("service", re.compile(r"(?<![A-Za-z0-9])(?:gh[pousr]_|xox[abprs]-|sk_live_|rk_live_|glpat-|AIza)[A-Za-z0-9_-]{16,}"), 0, 20),
     ("signed", re.compile(r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 28),
@@ -53,18 +56,29 @@ def find_spans(text: str) -> list[dict]:
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """``docs`` with an array ``_spans`` of what :func:`find_spans` finds in ``text``, in place of that column."""
+    """``docs`` with ``_spans``, what :func:`find_spans` finds in ``text``, and the text's SimHash ``_print`` in place of that column."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.int64())]))
 
     def run(batches):
         for part in slices(batches, BATCH_BYTES):
-            spans = pa.array([find_spans(t) for t in part.column("text").to_pylist()], kind)
+            texts = part.column("text").to_pylist()
+            spans, prints = pa.array(map(find_spans, texts), kind), pa.array([majority_bits(fingerprint(t)) for t in texts], pa.int64())
             kept = part.drop_columns(["text"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, spans], names=[*kept.schema.names, "_spans"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, spans, prints], names=[*kept.schema.names, "_spans", "_print"])
 
     texts = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     columns = ", ".join(f"`{c}` {t}" for c, t in docs.drop("text").dtypes)
-    return texts.mapInArrow(run, f"{columns}, _spans array<{SPAN}>")
+    return texts.mapInArrow(run, f"{columns}, _spans array<{SPAN}>, _print bigint")
+
+
+def originals(found: DataFrame) -> DataFrame:
+    """``_print, _original``: repository and owner of the one document that stands for all near copies of a fingerprint."""
+    known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    prints = materialize(found.groupBy("_print").agg(F.min(F.struct(known("_owner"), known("_repository"))).alias("_first")), "secret-prints")
+    groups = connected_components(near_links(prints.select(F.col("_print").alias("fingerprint")))).withColumnRenamed("node", "_print")
+    named = materialize(prints.join(groups, "_print", "left").withColumn("component", F.coalesce("component", "_print")), "secret-copies")
+    first = materialize(named.groupBy("component").agg(F.min("_first").alias("_original")), "secret-originals")
+    return named.join(first, "component").select("_print", "_original")
 
 
 def value_owners(found: DataFrame, repository: Column, owner: Column) -> DataFrame:
@@ -80,17 +94,19 @@ def value_owners(found: DataFrame, repository: Column, owner: Column) -> DataFra
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", key: str = "doc_id") -> DataFrame:
     """``key`` and ``spans`` of every document, spans with ``kind, start, end`` and ``example``.
 
-    Spans of the base kinds are always there; others only if a single owner has the
-    value.  ``example`` marks values that ``EXAMPLE_OWNERS`` or more owners have.
+    Spans of the base kinds are always there; others only if fewer than
+    ``EXAMPLE_OWNERS`` owners have the value.  ``example`` marks values that so many or
+    more have.  Of a document and its copies, one owner counts.
     Documents without candidates, or without text, have no spans.  A key on several
     rows gives as many rows.
     """
     found = with_candidates(docs.select(F.col(key).cast("long").alias(key), F.col(repository).alias("_repository"),
                                         F.col(owner).alias("_owner"), "text"))
     found = materialize(found.withColumn("_n", F.monotonically_increasing_id()), "secret-candidates")
-    known = materialize(value_owners(found, F.col("_repository"), F.col("_owner")), "secret-owners")
+    holding = found.where(F.size("_spans") > 0).join(materialize(originals(found), "secret-originals"), "_print")
+    known = materialize(value_owners(holding, F.col("_original._repository"), F.col("_original._owner")), "secret-owners")
     spans = found.select("_n", F.explode("_spans").alias("s")).withColumn("value", F.col("s.value")).join(known, "value") \
-        .where(F.col("s.kind").isin(BASE) | (F.col("owners") == 1))
+        .where(F.col("s.kind").isin(BASE) | (F.col("owners") < EXAMPLE_OWNERS))
     listed = spans.groupBy("_n").agg(F.array_sort(F.collect_list(F.struct(
         "s.start", "s.rank", "s.end", "s.kind", (F.col("owners") >= EXAMPLE_OWNERS).alias("example"), "owners", "repositories"))).alias("spans"))
     empty = F.array().cast(listed.schema["spans"].dataType)
