@@ -36,22 +36,45 @@ FURTHER_KINDS = (
     ("signed", re.compile(r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 28),
     ("private", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
 )
-KINDS = [k[0] for k in BASE_KINDS + FURTHER_KINDS]
+#: Long runs in which letters and digits are mixed, for credentials that nothing else gives away; judged like the further kinds.
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+#: Where one piece of a run ends and the next begins; a capital and the small letters after it are one piece, as in names.
+_TURN = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[A-Z][A-Z])[a-z]")
+TURN_EVERY = 5  # random strings turn every 2 to 3 characters, names of several words every 6 or more
+TURN_EVERY_ONE_CASE = 8  # without capitals, or with nothing else, only digits make turns
+KINDS = [k[0] for k in BASE_KINDS + FURTHER_KINDS] + ["mixed"]
 BASE = [k[0] for k in BASE_KINDS]
 EXAMPLE_OWNERS = 3  # a value that this many owners have is a published example
 BATCH_BYTES = 8_000_000
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 
 
+def is_mixed(run: str) -> bool:
+    """Whether a run has letters and digits in such disorder that it is no name, path or number."""
+    every = TURN_EVERY_ONE_CASE if run in (run.lower(), run.upper()) else TURN_EVERY
+    return bool(re.search("[0-9]", run) and re.search("[A-Za-z]", run)) and every * len(_TURN.findall(run)) >= len(run)
+
+
 def find_spans(text: str) -> list[dict]:
     """All candidates of a text in order: kind, place in code points, and a 64-bit hash of the value."""
     found = []
-    for rank, (kind, pattern, group, least) in enumerate(BASE_KINDS + FURTHER_KINDS):
+
+    def add(rank: int, start: int, end: int, value: str) -> None:
+        digest = hashlib.blake2b(value.encode(), digest_size=8).digest()
+        found.append({"start": start, "rank": rank, "end": end, "kind": KINDS[rank], "value": int.from_bytes(digest, "big", signed=True)})
+
+    for rank, (_, pattern, group, least) in enumerate(BASE_KINDS + FURTHER_KINDS):
         for m in pattern.finditer(text):
-            value = m[group]
-            if len(value) >= least:
-                digest = hashlib.blake2b(value.encode(), digest_size=8).digest()
-                found.append({"start": m.start(), "rank": rank, "end": m.end(), "kind": kind, "value": int.from_bytes(digest, "big", signed=True)})
+            if len(m[group]) >= least:
+                add(rank, m.start(), m.end(), m[group])
+    rest, at = [], 0
+    for start, end in sorted((s["start"], s["end"]) for s in found):  # what another kind has found is not looked at again
+        if end > at:
+            rest += text[at:start], " " * (end - max(start, at))
+            at = end
+    for m in MIXED.finditer("".join([*rest, text[at:]])):
+        if is_mixed(m[0]):
+            add(len(KINDS) - 1, m.start(), m.end(), m[0])
     return sorted(found, key=lambda s: (s["start"], s["rank"]))
 
 
