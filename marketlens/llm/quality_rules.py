@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ GROUPED_BY = ((), ("lang",), ("lang", "source"))
 LEVELS = len(GROUPED_BY)
 #: Share of ordinary documents, if they were normally distributed, that are rejected by mistake.
 FALSE_REJECTIONS = 1e-9
+ROUNDING = 1e-9  # sums in another order may change a determinant's logarithm by less than this
 BATCH_BYTES = 8_000_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -159,19 +161,22 @@ def group_estimates(fitting: DataFrame, least: list[float]) -> DataFrame:
     zero = F.lit(0.0)
     wide = [F.pow(F.col("_mad")[i] * 1.4826, 2) + least[i] for i in range(p)]
     diagonal = lambda values: F.array(*(values[i] if i == j else zero for i in range(p) for j in range(p)))
-    current = materialize(spread.select("group", "centre", diagonal(wide).alias("spread"), diagonal([1 / w for w in wide]).alias("inverse")), "mcd")
-    fallen = None
+    current = materialize(spread.select("group", "centre", diagonal(wide).alias("spread"), diagonal([1 / w for w in wide]).alias("inverse"),
+                                         F.lit(math.inf).alias("log_det")), "mcd")
+    settled = []
     while True:
         measured = fitting.join(current.select("group", "centre", "inverse"), "group").withColumn("distance", _distance(p)) \
             .select("group", "distance", *(f"x{i}" for i in range(p)))
         # Stored before the join, so that one large group's rows need not meet in one task.
         middle = materialize(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("_middle")), "mcd")
-        step = materialize(_estimates(measured.join(middle, "group").where("distance <= _middle"), least), "mcd")
-        total, groups = step.agg(F.sum("log_det"), F.count(F.lit(1))).first()
-        if total is None or fallen is not None and total > fallen - 0.02 * groups:
+        step = materialize(_estimates(measured.join(middle, "group").where("distance <= _middle"), least)
+                           .join(current.select("group", F.col("log_det").alias("_before")), "group"), "mcd")
+        falls = F.col("log_det") < F.col("_before") - ROUNDING
+        settled.append(current.join(step.where(~falls).select("group"), "group").join(middle, "group").select("group", "centre", "spread", "_middle"))
+        current = step.where(falls).drop("_before")
+        if current.isEmpty():  # each group goes on until its own determinant falls no more
             break
-        current, fallen = step, total
-    return current.join(middle, "group").join(medians.select("group", "n"), "group").select(
+    return reduce(DataFrame.unionByName, settled).join(medians.select("group", "n"), "group").select(
         "group", "n", "centre", "spread", (F.col("_middle") / chi_square_limit(p, 0.5)).alias("ratio"))
 
 
