@@ -85,21 +85,26 @@ def text_counts(text: str) -> tuple[int, ...]:
     return len(words), len(text) - white, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words)
 
 
+def line_count(text: str) -> int:
+    """Lines that hold a word."""
+    return sum(bool(line.strip(" \t\v\f\r")) for line in text.split("\n"))
+
+
 def document_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, source`` and the counts of every document; a missing text counts as empty."""
+    """``doc_id, lang, source``, the counts of every document and its ``n_lines``; a missing text counts as empty."""
     def run(batches):
         for part in slices(batches, BATCH_BYTES):
-            found = np.array([text_counts(t) for t in part.column("text").to_pylist()], np.int64)
+            found = np.array([(*text_counts(t), line_count(t)) for t in part.column("text").to_pylist()], np.int64)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "lang", "source")), *map(pa.array, found.T)],
-                                             names=["doc_id", "lang", "source", *COUNTS])
+                                             names=["doc_id", "lang", "source", *COUNTS, "n_lines"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("lang", "source")),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return kept.mapInArrow(run, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in COUNTS))
+    return kept.mapInArrow(run, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in (*COUNTS, "n_lines")))
 
 
-def _share(count: str) -> Column:
-    return F.sqrt(F.col(count) / F.greatest(F.col("n_words"), F.lit(1)))
+def _share(count: str, total: str = "n_words") -> Column:
+    return F.sqrt(F.col(count) / F.greatest(F.col(total), F.lit(1)))
 
 
 #: Statistics, transformed so that ordinary documents lie evenly around their mean, each with the
@@ -109,7 +114,7 @@ STATISTICS = (
     (lambda: F.log1p("n_words"), 0.3, 1.5),
     (lambda: F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)), 0.3, 1.5),
     (lambda: _share("n_symbols"), 0.1, 0.1),
-    (lambda: _share("n_dup_lines"), 0.1, 0.1),
+    (lambda: _share("n_dup_lines", "n_lines"), 0.075, 0.075),  # where no line is repeated, a text may repeat about 30% of its own
     (lambda: _share("n_repeat_words"), 0.15, 0.15),
 )
 
