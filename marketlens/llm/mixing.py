@@ -34,8 +34,8 @@ def source_targets(sizes: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFr
     by_room = Window.orderBy(F.col("_cap") / F.col("_w"), F.col("source").asc_nulls_last())
     full, rest = by_room.rowsBetween(Window.unboundedPreceding, -1), by_room.rowsBetween(0, Window.unboundedFollowing)
     left = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum("_cap").over(full), F.lit(0.0))
-    level = weighed.withColumn("_level", left / F.sum("_w").over(rest))
-    first = F.min_by("_level", F.when(F.col("_cap") / F.col("_w") >= F.col("_level"), F.col("_cap") / F.col("_w")))
+    level = weighed.withColumn("_level", left / F.sum("_w").over(rest)).withColumn("_rank", F.row_number().over(by_room))
+    first = F.min_by("_level", F.when(F.col("_cap") / F.col("_w") >= F.col("_level"), F.col("_rank")))
     target = F.least("_cap", F.coalesce(first.over(Window.partitionBy()) * F.col("_w"), F.col("_cap")))
     return level.select("source", "source_size", target.alias("target"),
                         (F.col("_w") * (F.lit(2.0) - F.col("_w") / 2)).alias("start_weight"),
