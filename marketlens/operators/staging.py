@@ -10,10 +10,11 @@ casts unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import COORDINATE, MEASURE, MONEY
+from marketlens.sources.schemas import RAW_COLUMNS, raw_schema
 
 TS = "timestamp_ntz"
 
@@ -140,3 +141,10 @@ STAGING_MODELS = {
     "stg_geolocation": ("geolocation", stg_geolocation),
     "stg_product_category_translations": ("product_category_name_translation", stg_product_category_translations),
 }
+
+
+def staged_columns(spark: SparkSession, model: str) -> list[tuple[str, str, str]]:
+    """Raw column, staged column and staged type of each column: a staging model keeps all of its source's, in their order."""
+    source, stage = STAGING_MODELS[model]
+    staged = stage(spark.createDataFrame([], raw_schema(source)))
+    return [(raw, name, kind) for raw, (name, kind) in zip(RAW_COLUMNS[source], staged.dtypes, strict=True)]

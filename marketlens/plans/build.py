@@ -1,12 +1,14 @@
 """Building, publishing, storing and checking the models as one run.
 
-* :func:`publish_views` registers the twelve staging and intermediate models
-  as temporary views: nothing is stored and every read recomputes from the raw
-  tables current at that moment.
+* :func:`publish_views` puts the twelve staging and intermediate models into
+  the catalog as views: nothing is stored, and every session that reads one
+  computes it from the raw tables current at that moment.
 * :func:`write_marts` stores the five marts, each fully replacing its previous
   version; ``fct_reviews`` is built from the *stored* ``fct_orders``.
 * :func:`model_build_run` does both, and :func:`nightly_refresh` loads the raw
   CSV exports first and evaluates every declared assertion afterwards.
+* :func:`build_with_quarantine` builds the marts although some raw rows cannot
+  be typed, and stores those rows with the reason.
 
 Every stored table is written as a new immutable version (see
 :mod:`marketlens.plans.storage`), so a rerun after a stop at any point leaves
@@ -19,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import marts, quality
+from marketlens.operators import marts, quality, quarantine
+from marketlens.plans import views
 from marketlens.plans.models import INTERMEDIATE_NAMES, MART_NAMES, STAGING_NAMES, Models
 from marketlens.plans.storage import store_table, table_path
 from marketlens.session import materialize, shared_dir
 from marketlens.sources.csv_load import latest_raw_load, raw_csv_load
+from marketlens.sources.tables import RawTables
 
 
 def _counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
@@ -34,26 +38,18 @@ def _counts(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
     return out
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose one model under its name for other queries of the session; nothing is stored."""
-    df.createOrReplaceTempView(name)
-
-
 def write_mart(df: DataFrame, target: str) -> DataFrame:
     """Store one mart at ``target`` as a new version that replaces the previous one for readers."""
     return store_table(df, target)
 
 
 def publish_views(spark: SparkSession, location: str) -> DataFrame:
-    """Register the staging and intermediate models as views named after them.
+    """Publish the staging and intermediate models as catalog views named after them.
 
     Returns one row per view name with the row count seen when the view is read.
     """
-    models = Models(spark, location)
-    names = STAGING_NAMES + INTERMEDIATE_NAMES
-    for name in names:
-        publish_view(models.model(name), name)
-    return _counts({n: spark.table(n) for n in names}, "view_name")
+    names = views.publish(spark, views.stored_source(location))
+    return _counts({model: spark.table(name) for model, name in names.items()}, "view_name")
 
 
 def checkpoint_enriched(spark: SparkSession, models: Models) -> Models:
@@ -90,13 +86,12 @@ def write_marts_report(spark: SparkSession, location: str, target: str | None =
     return _counts(write_marts(spark, location, target), "mart_name")
 
 
-def require_typed(models: Models) -> None:
-    """Fail on a raw value that does not fit its staged column, also where no mart reads that column."""
-    for name in STAGING_NAMES:
-        staged = models.model(name)
-        typed = [F.count(c) for c, kind in staged.dtypes if kind != "string"]
-        if typed:
-            staged.agg(*typed).collect()
+def require_typed(spark: SparkSession, raw) -> None:
+    """Fail on raw values that don't fit their staged columns, also where no mart reads them: one job over all tables."""
+    found = quarantine.bad_values(quarantine.bad_rows(raw, quarantine.typed_columns(spark))).collect()  # one row per column at most
+    if found:
+        listed = ", ".join(f"{r.table_name}.{r.column_name} ({r.bad_rows} rows)" for r in sorted(found))
+        raise ValueError(f"raw values that cannot be typed: {listed}; build_with_quarantine sets such rows aside")
 
 
 def model_build_run(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -105,13 +100,27 @@ def model_build_run(spark: SparkSession, location: str, target: str | None = Non
     Returns one row per mart with its stored row count.  A raw value that cannot be typed fails the build
     before anything is published or stored.
     """
-    require_typed(Models(spark, location))
-    publish_views(spark, location)  # from the raw tables, not from the copy stored next
+    require_typed(spark, RawTables(spark, location))
+    views.publish(spark, views.stored_source(location))
     models = checkpoint_enriched(spark, Models(spark, location))
     stored = write_marts(spark, location, target, models)
     return _counts({n: stored[n] for n in MART_NAMES}, "mart_name")
 
 
+def build_with_quarantine(spark: SparkSession, raw, target: str) -> DataFrame:
+    """Store the five marts from the raw rows that can be typed, and the other rows as ``<target>/quarantine/rows``.
+
+    ``raw`` gives each raw table by its name.  A row with a bad value is left out
+    whole, also where no mart reads the column.  A rerun replaces the marts and the
+    quarantine.  Returns ``table_name, column_name, bad_rows``.
+    """
+    types = quarantine.typed_columns(spark)
+    aside = store_table(quarantine.bad_rows(raw, types), f"{target.rstrip('/')}/quarantine/rows")
+    good = {table: quarantine.good_rows(raw[table], kinds) for table, kinds in types.items()}
+    write_marts(spark, target, target, checkpoint_enriched(spark, Models(spark, raw=good)))
+    return quarantine.bad_values(aside)
+
+
 def built_models(spark: SparkSession, location: str, target: str | None = None, store_marts: bool = True) -> Models:
     """Models with ``int_orders_enriched`` checkpointed and, optionally, the marts stored and read back."""
     models = checkpoint_enriched(spark, Models(spark, location))
@@ -155,7 +164,7 @@ def nightly_refresh(spark: SparkSession, csv_location: str, raw_root: str, targe
     """
     raw_csv_load(spark, csv_location, raw_root)  # writes the raw tables before returning
     raw_location = latest_raw_load(spark, raw_root)
-    require_typed(Models(spark, raw_location))
+    require_typed(spark, RawTables(spark, raw_location))
     models = built_models(spark, raw_location, target)
-    publish_views(spark, raw_location)
+    views.publish(spark, views.stored_source(raw_location))
     return quality.evaluate_rules(models.model, quality.ALL_RULES)

@@ -61,7 +61,7 @@ def load_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool | N
 
 
 @contextmanager
-def _exact_headers(spark: SparkSession):
+def exact_headers(spark: SparkSession):
     """Let headers that differ from the declared columns in upper and lower case fail too."""
     key = "spark.sql.caseSensitive"
     before = spark.conf.get(key)
@@ -87,7 +87,7 @@ def raw_csv_load(spark: SparkSession, csv_location: str, raw_root: str, tables=R
         path = csv_path(csv_location, table)
         if has_empty_file(spark, path):
             raise ValueError(f"an export of {table} has no header line")
-        with _exact_headers(spark):
+        with exact_headers(spark):
             load_raw_csv(spark, path, table).write.mode("errorifexists").parquet(source_path(location, table))
         stored = spark.read.parquet(source_path(location, table))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))

@@ -119,12 +119,10 @@ def test_top_customers_by_order_count(models):
     assert rows == [(1, "u1", 2, True), (2, "u3", 2, True), (3, "u2", 1, False)]
 
 
-def test_published_views_and_stored_marts(spark, models, scratch):
-    from marketlens.plans.build import publish_view, write_mart
+def test_stored_marts(spark, models, scratch):
+    from marketlens.plans.build import write_mart
     from marketlens.plans.storage import read_latest
 
-    publish_view(models.fct_orders, "fixture_fct_orders")
-    assert spark.table("fixture_fct_orders").count() == 5
     write_mart(models.dim_sellers.limit(0), scratch + "/dim_sellers")
     write_mart(models.dim_sellers, scratch + "/dim_sellers")  # the newer version replaces the empty one
     assert read_latest(spark, scratch + "/dim_sellers").count() == 3
