@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, mean_of_micros, money_cents, ratio
+from marketlens.functions.next_event import next_two_events
 from marketlens.functions.ranking import global_positions
 from marketlens.operators.marts import delivered_items
 
@@ -98,3 +99,24 @@ def state_delivery_matrix(items: DataFrame, sellers: DataFrame, orders_fact: Dat
         mean_of_micros(F.col("_us"), F.col("_n"), MICROS_PER_DAY).alias("avg_days_to_deliver"),
         ratio(F.col("_late"), F.col("_known")).alias("late_share"),
     )
+
+
+def response_to_low_reviews(reviews: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller, how long after a low review (score 1 or 2) its next delivery of another order came.
+
+    Returns ``seller_id, low_reviews, followed_reviews, avg_days_to_next,
+    max_days_to_next``.  A review counts once for each seller in its order, and each
+    time it is repeated.  One without a date, or with no later delivery, isn't followed.
+    """
+    sold = items.select("order_id", "seller_id").distinct()
+    low = reviews.where(F.col("review_score").isin(1, 2)).select("order_id", F.col("created_at").alias("at")).join(sold, "order_id")
+    arrived = orders.where((F.col("order_status") == "delivered") & F.col("delivered_to_customer_at").isNotNull()) \
+        .select("order_id", F.col("delivered_to_customer_at").alias("at")).distinct().join(sold, "order_id")
+    cases = next_two_events(low, arrived.withColumnRenamed("order_id", "id"), "seller_id")
+    # Of two deliveries at most one is the reviewed order's own.
+    other = F.get(F.filter("upcoming", lambda e: e["id"] != F.col("order_id")), F.lit(0))["at"]
+    waited = cases.withColumn("micros", elapsed_micros(F.col("at"), other))
+    return waited.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("low_reviews"), F.count("micros").alias("followed_reviews"),
+        mean_of_micros(F.sum("micros"), F.count("micros"), MICROS_PER_DAY).alias("avg_days_to_next"),
+        (F.max("micros") / F.lit(float(MICROS_PER_DAY))).alias("max_days_to_next"))

@@ -15,13 +15,12 @@ first batch not yet applied.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import marts, staging
-from marketlens.plans.storage import child_names, path_exists
+from marketlens.plans.storage import GrowingTable
 from marketlens.streaming.facts_store import OrderFactsStore
 
 FCT_REVIEWS_COLUMNS = (
@@ -41,41 +40,15 @@ def merge_order_batches(spark: SparkSession, store_root: str,
 
 
 class ReviewFactsAppender:
-    """Stored ``fct_reviews`` grown by appending enriched review batches, once per batch number.
-
-    Each attempt writes ``batch_id=<n>/attempt=<id>`` and then a commit record;
-    readers take only committed attempts, so a re-delivered batch, or one
-    re-run after a crash, is counted once and nothing is ever overwritten.
-    """
+    """Stored ``fct_reviews`` grown by appending enriched review batches, once per batch number."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def committed(self) -> dict[int, str]:
-        out: dict[int, str] = {}
-        for b in child_names(self.spark, f"{self.root}/commits"):
-            if b.startswith("batch_id="):
-                for a in child_names(self.spark, f"{self.root}/commits/{b}"):
-                    if a.startswith("attempt=") and path_exists(self.spark, f"{self.root}/commits/{b}/{a}/_SUCCESS"):
-                        out[int(b.split("=", 1)[1])] = a.split("=", 1)[1]
-        return out
+        self.table = GrowingTable(spark, root)
 
-    def append(self, batch_id: int, raw_reviews: DataFrame, orders_fact: DataFrame) -> None:
-        """Enrich one batch of raw review rows and store it under its batch number."""
-        if batch_id in self.committed():
-            return
-        attempt = uuid.uuid4().hex[:12]
-        enriched = marts.fct_reviews(staging.stg_order_reviews(raw_reviews), orders_fact)
-        enriched.write.mode("errorifexists").parquet(f"{self.root}/rows/batch_id={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id int, attempt string").coalesce(1) \
-            .write.mode("errorifexists").parquet(f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}")
+    def append(self, batch_id: int, raw_reviews: DataFrame, orders_fact: DataFrame) -> bool:
+        """Enrich one batch of raw review rows and store it; False if its number was stored before."""
+        return self.table.append(str(batch_id), marts.fct_reviews(staging.stg_order_reviews(raw_reviews), orders_fact))
 
     def reviews(self) -> DataFrame:
         """The stored review facts, with fct_reviews' columns."""
-        committed = self.committed()
-        if not committed:
-            raise FileNotFoundError(f"no review facts under {self.root} yet")
-        valid = self.spark.createDataFrame(list(committed.items()), "batch_id int, attempt string")
-        stored = self.spark.read.parquet(f"{self.root}/rows")
-        return stored.join(valid, ["batch_id", "attempt"], "left_semi").select(*FCT_REVIEWS_COLUMNS)
+        return self.table.read(FCT_REVIEWS_COLUMNS)

@@ -291,6 +291,12 @@ def seller_revenue_pareto(spark: SparkSession, location: str, stored: str | None
     return sellers.seller_revenue_pareto(Models(spark, location, stored=stored).dim_sellers)
 
 
+def seller_response_to_low_reviews(spark: SparkSession, location: str) -> DataFrame:
+    """How soon each seller's next delivery follows a low review."""
+    m = Models(spark, location)
+    return sellers.response_to_low_reviews(m.stg_order_reviews, m.stg_order_items, m.stg_orders)
+
+
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Per seller: delivered orders and revenue, late share and review score."""
     m = Models(spark, location)

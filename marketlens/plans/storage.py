@@ -7,6 +7,8 @@ A rerun therefore fully replaces what readers see, a run stopped half-way
 leaves no partial rows visible, and nothing the library did not write in the
 same run is ever deleted.  Dropping superseded versions is a retention task
 for the operators of the storage.
+
+Tables that grow instead of being replaced are :class:`GrowingTable`.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import warehouse_dir
 
@@ -87,3 +90,51 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     version = f"{path}/{VERSION_PREFIX}{new_version_stamp()}"
     df.write.mode("errorifexists").parquet(version)
     return df.sparkSession.read.parquet(version)
+
+
+class GrowingTable:
+    """A table that grows by named batches, each appended exactly once.
+
+    A batch's rows go into a folder of their own, and only then does the ledger
+    name that folder.  Readers see the folders that the ledger names, one for each
+    name, so a run that stops half-way leaves nothing visible and its batch can
+    simply be appended again.  Nothing is ever overwritten or removed.
+
+        <path>/rows/batch=<id>/     rows of one attempt
+        <path>/ledger/              one row for each appended batch
+    """
+
+    LEDGER = "name string, batch string, added_at timestamp"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def ledger(self) -> DataFrame:
+        """``name, batch, added_at`` of every appended batch."""
+        if not path_exists(self.spark, f"{self.path}/ledger"):
+            return self.spark.createDataFrame([], self.LEDGER)
+        return self.spark.read.schema(self.LEDGER).parquet(f"{self.path}/ledger")
+
+    def has(self, name: str) -> bool:
+        return not self.ledger().where(F.col("name") == name).isEmpty()
+
+    def append(self, name: str, rows: DataFrame) -> bool:
+        """Append a batch; False, and nothing happens, if one of that name was appended before."""
+        if self.has(name):
+            return False
+        batch = f"batch-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/rows/batch={batch}")
+        entry = self.spark.createDataFrame([(name, batch)], "name string, batch string").withColumn("added_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")  # one row, so one file
+        return True
+
+    def relation(self, columns) -> str:
+        """The table in SQL, also for views that stay current.  Should two runs have appended the same batch at once, one counts."""
+        ledger = f"SELECT min(batch) AS batch FROM parquet.`{self.path}/ledger` GROUP BY name"
+        return f"(SELECT {', '.join(columns)} FROM parquet.`{self.path}/rows` LEFT SEMI JOIN ({ledger}) USING (batch))"
+
+    def read(self, columns) -> DataFrame:
+        """The rows of all appended batches."""
+        if not path_exists(self.spark, f"{self.path}/ledger"):
+            raise FileNotFoundError(f"nothing was appended under {self.path} yet")
+        return self.spark.sql(f"SELECT * FROM {self.relation(columns)}")

@@ -1,38 +1,17 @@
-"""Raw tables that grow by export files, each taken in exactly once.
-
-A file's rows go into a folder of their own, and only then does the table's
-ledger name that folder.  Readers see folders that the ledger names, one for each
-file name, so a run that stops half-way leaves nothing visible and the file can
-simply be landed again.  Nothing is ever overwritten or removed.
-
-    <root>/rows/<table>/landing=<id>/     rows of one attempt to land a file
-    <root>/ledger/<table>/                one row for each landed file
-"""
+"""Raw tables that grow by export files, each taken in exactly once, by its name."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.plans.storage import has_empty_file, path_exists
+from marketlens.plans.storage import GrowingTable, has_empty_file
 from marketlens.sources.csv_load import exact_headers, load_raw_csv
 from marketlens.sources.schemas import RAW_COLUMNS
 
-LEDGER = "file_name string, landing string, landed_at timestamp"
-
-
-def _folder(root: str, part: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{part}/{table}"
 
-
-def landed_files(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The ledger of one raw table: ``file_name, landing, landed_at``."""
-    path = _folder(root, "ledger", table)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(path)
+def landed_table(spark: SparkSession, root: str, table: str) -> GrowingTable:
+    """The raw table ``table`` of the landing area ``root``."""
+    return GrowingTable(spark, f"{root.rstrip('/')}/{table}")
 
 
 def land_file(spark: SparkSession, root: str, table: str, path: str, name: str | None = None) -> bool:
@@ -43,31 +22,17 @@ def land_file(spark: SparkSession, root: str, table: str, path: str, name: str |
     and leaves the table as it was.
     """
     name = name or path.rstrip("/").rsplit("/", 1)[-1]
-    if not landed_files(spark, root, table).where(F.col("file_name") == name).isEmpty():
-        return False
     if has_empty_file(spark, path):
         raise ValueError(f"{name} has no header line")
-    landing = f"file-{uuid.uuid4().hex}"
     with exact_headers(spark):
-        load_raw_csv(spark, path, table).write.mode("errorifexists").parquet(f"{_folder(root, 'rows', table)}/landing={landing}")
-    entry = spark.createDataFrame([(name, landing)], "file_name string, landing string").withColumn("landed_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(_folder(root, "ledger", table))  # one row, so one file
-    return True
-
+        return landed_table(spark, root, table).append(name, load_raw_csv(spark, path, table))
 
-def landed_source(root: str):
-    """How SQL names a raw table that grows by landed files, for views that stay current.
-
-    Should two runs have landed the same file at once, one of the two counts.
-    """
-    def relation(table: str) -> str:
-        ledger = f"SELECT min(landing) AS landing FROM parquet.`{_folder(root, 'ledger', table)}` GROUP BY file_name"
-        return (f"(SELECT {', '.join(RAW_COLUMNS[table])} FROM parquet.`{_folder(root, 'rows', table)}` "
-                f"LEFT SEMI JOIN ({ledger}) USING (landing))")
 
-    return relation
+def landed_source(spark: SparkSession, root: str):
+    """How SQL names a raw table that grows by landed files, for views that stay current."""
+    return lambda table: landed_table(spark, root, table).relation(RAW_COLUMNS[table])
 
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The rows of all landed files of one raw table."""
-    return spark.sql(f"SELECT * FROM {landed_source(root)(table)}")
+    return landed_table(spark, root, table).read(RAW_COLUMNS[table])

@@ -9,7 +9,7 @@ from helpers import spark_rows
 from marketlens.operators import quarantine
 from marketlens.plans import build, views
 from marketlens.plans.models import INTERMEDIATE_NAMES, MART_NAMES, STAGING_NAMES, Models
-from marketlens.plans.storage import read_latest
+from marketlens.plans.storage import GrowingTable, read_latest
 from marketlens.sources import landing
 from marketlens.sources.csv_load import CSV_WRITE_OPTIONS
 from marketlens.sources.schemas import RAW_COLUMNS, RAW_TABLES
@@ -57,7 +57,7 @@ def test_each_file_lands_once(spark, scratch):
     all_rows = raw_rows()
     for table in RAW_TABLES:
         assert landing.land_file(spark, scratch, table, export(spark, f"{scratch}/in/{table}-1.csv", table, all_rows[table][:1]))
-    names = views.publish(spark, landing.landed_source(scratch))
+    names = views.publish(spark, landing.landed_source(spark, scratch))
     reader = spark.newSession()
     for table in RAW_TABLES:
         if all_rows[table][1:]:
@@ -67,7 +67,7 @@ def test_each_file_lands_once(spark, scratch):
             assert not landing.land_file(spark, scratch, table, path)
     twice = {t: r + r[-1:] if r[1:] else r for t, r in all_rows.items()}
     assert_views_equal(reader, names, Models(spark, raw=raw_frames(spark, twice)))
-    assert landing.landed_files(spark, scratch, "sellers").count() == 2
+    assert landing.landed_table(spark, scratch, "sellers").ledger().count() == 2
 
 
 def test_files_with_another_header_are_refused_whole(spark, scratch):
@@ -84,10 +84,10 @@ def test_files_with_another_header_are_refused_whole(spark, scratch):
 def test_a_stop_before_the_ledger_and_two_runs_at_once_leave_one_copy(spark, scratch):
     path = export(spark, f"{scratch}/in/a.csv", "sellers", [("s1", "1", "x", "SP")])
     half = spark.createDataFrame([("s1", "1", "x", "SP")], ", ".join(f"{c} string" for c in RAW_COLUMNS["sellers"]))
-    half.write.parquet(f"{scratch}/rows/sellers/landing=file-stopped")
+    half.write.parquet(f"{scratch}/sellers/rows/batch=a-stopped")
     assert landing.land_file(spark, scratch, "sellers", path)
     assert landing.read_landed(spark, scratch, "sellers").count() == 1
-    spark.createDataFrame([("a.csv", "file-stopped", None)], landing.LEDGER).write.mode("append").parquet(f"{scratch}/ledger/sellers")
+    spark.createDataFrame([("a.csv", "a-stopped", None)], GrowingTable.LEDGER).write.mode("append").parquet(f"{scratch}/sellers/ledger")
     assert landing.read_landed(spark, scratch, "sellers").count() == 1
 
 
