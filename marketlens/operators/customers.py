@@ -8,7 +8,7 @@ per-person sequences come from one global range-sorted numbering of all orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, ratio
@@ -112,3 +112,25 @@ def customer_state_migration(customers: DataFrame, orders: DataFrame, customers_
     return per_state.join(moved, "customer_unique_id").join(shown, "customer_unique_id", "left").select(
         "customer_unique_id", "customer_state", "records", "orders",
         F.coalesce(F.col("_shown") == F.col("customer_state"), F.lit(False)).alias("in_dimension"))
+
+
+def time_to_second_order(enriched: DataFrame) -> DataFrame:
+    """How many people ordered again after how many days, and the share still waiting then.
+
+    ``days, at_risk, second_orders, share_waiting``.  People without a second order
+    count as waiting up to the table's latest order, so recent ones don't lower the
+    share; the share is the product of what each day left waiting (Kaplan-Meier).
+    """
+    orders = _dated_orders(enriched).select("customer_unique_id", "ordered_at")
+    # Spark keeps two orders of a person in each task before it brings them together.
+    early = orders.withColumn("n", F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("ordered_at"))).where("n <= 2")
+    people = early.groupBy("customer_unique_id").agg(F.min("ordered_at").alias("first"), F.max(F.when(F.col("n") == 2, F.col("ordered_at"))).alias("second"))
+    latest = orders.agg(F.max("ordered_at").alias("latest"))
+    waited = elapsed_micros(F.col("first"), F.coalesce("second", "latest"))
+    spans = people.join(F.broadcast(latest), F.lit(True)).select(
+        F.floor(waited / F.lit(MICROS_PER_DAY)).cast("int").alias("days"), F.col("second").isNotNull().alias("again"))
+    daily = spans.groupBy("days").agg(F.count(F.lit(1)).alias("people"), F.count(F.when(F.col("again"), 1)).alias("second_orders"))
+    # One row per day of waiting at most.
+    at_risk = F.sum("people").over(Window.orderBy(F.col("days").desc()))
+    left = F.product(1 - F.col("second_orders") / F.col("at_risk")).over(Window.orderBy("days"))
+    return daily.withColumn("at_risk", at_risk).where(F.col("second_orders") > 0).select("days", "at_risk", "second_orders", left.alias("share_waiting"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import MICROS_PER_DAY, elapsed_micros, mean_of_micros, ratio
@@ -14,6 +14,11 @@ LAT_MIN, LAT_MAX = -34, 6
 LNG_MIN, LNG_MAX = -74, -34
 
 
+def in_country() -> Column:
+    """Whether ``latitude`` and ``longitude`` lie in the country's bounding box."""
+    return F.col("latitude").between(F.lit(LAT_MIN), F.lit(LAT_MAX)) & F.col("longitude").between(F.lit(LNG_MIN), F.lit(LNG_MAX))
+
+
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One centre per zip prefix: the mean of its distinct in-country points.
 
@@ -23,10 +28,7 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     the per-zip sums are partial aggregates.
     """
     points = geolocation.select("zip_code", "latitude", "longitude").distinct()
-    inside = (
-        F.col("latitude").between(F.lit(LAT_MIN), F.lit(LAT_MAX))
-        & F.col("longitude").between(F.lit(LNG_MIN), F.lit(LNG_MAX))
-    )
+    inside = in_country()
     agg = points.groupBy("zip_code").agg(
         F.count(F.when(inside, 1)).alias("points"),
         F.sum(F.when(inside, F.col("latitude"))).alias("_lat"),
@@ -104,3 +106,45 @@ def seller_delivery_distance_bands(distances: DataFrame, orders_fact: DataFrame)
         mean_of_micros(F.col("_us"), F.col("_n"), MICROS_PER_DAY).alias("avg_days_to_deliver"),
         ratio(F.col("_late"), F.col("_known")).alias("late_share"),
     )
+
+
+FINEST_GRID = 12  # cells of about a kilometre; each coarser grid's cells are twice as wide, up to the whole country
+GRID_DEGREES = float(max(LAT_MAX - LAT_MIN, LNG_MAX - LNG_MIN))
+
+
+def _cell(grid: Column) -> tuple[Column, Column]:
+    """Row and column of the cell of a grid that holds ``latitude, longitude``."""
+    width = F.lit(GRID_DEGREES) / F.pow(F.lit(2.0), grid)
+    return F.floor((F.col("latitude") - LAT_MIN) / width).alias("y"), F.floor((F.col("longitude") - LNG_MIN) / width).alias("x")
+
+
+def nearest_sellers(customers: DataFrame, sellers_dim: DataFrame, sellers: DataFrame, centroids: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` sellers nearest to each zip where buyers live: ``zip_code, seller_rank, seller_id, seller_zip, distance_km``.
+
+    Of equally near sellers, those with more orders come first, then the smaller id.
+    An area takes the finest grid whose cell around it has ``n`` sellers.  They are
+    closer than two cells' width, so no nearer seller is more than two cells away,
+    and only those cells are searched.
+    """
+    located = centroids.where("latitude is not null and longitude is not null").select("zip_code", "latitude", "longitude")
+    best_first = Window.partitionBy("zip_code").orderBy(F.col("total_orders").desc(), "seller_id")
+    # Of the sellers in one zip only the first n can be among the nearest n of any area.
+    shops = sellers.select("seller_id", "zip_code").join(sellers_dim.select("seller_id", "total_orders"), "seller_id") \
+        .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n).join(located, "zip_code")
+    shops = shops.groupBy("zip_code", "latitude", "longitude").agg(F.collect_list(F.struct("seller_id", "total_orders")).alias("sellers"))
+    grids = F.explode(F.sequence(F.lit(0), F.lit(FINEST_GRID))).alias("grid")
+    on_grids = lambda df: df.select("*", grids).select("*", *_cell(F.col("grid")))
+    shops = on_grids(shops).withColumnRenamed("zip_code", "seller_zip")
+
+    areas = customers.select("zip_code").distinct().join(located, "zip_code")
+    enough = shops.groupBy("grid", "y", "x").agg(F.sum(F.size("sellers")).alias("n")).where(F.col("n") >= n)
+    finest = on_grids(areas).join(enough, ["grid", "y", "x"]).groupBy("zip_code").agg(F.max("grid").alias("grid"))
+    around = lambda c: F.explode(F.sequence(F.col(c) - 2, F.col(c) + 2)).alias(c)
+    searched = areas.join(finest, "zip_code", "left").fillna(0, ["grid"]).select("*", *_cell(F.col("grid"))) \
+        .select("zip_code", "latitude", "longitude", "grid", around("y"), "x").select("zip_code", "latitude", "longitude", "grid", "y", around("x"))
+    there = shops.select("grid", "y", "x", "seller_zip", "sellers", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    distance = F.round(great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng")), 3)
+    found = searched.join(there, ["grid", "y", "x"]).select("zip_code", "seller_zip", distance.alias("distance_km"), F.explode("sellers").alias("s"))
+    nearest = Window.partitionBy("zip_code").orderBy("distance_km", F.col("s.total_orders").desc(), "s.seller_id")
+    return found.withColumn("seller_rank", F.row_number().over(nearest)).where(F.col("seller_rank") <= n) \
+        .select("zip_code", "seller_rank", "s.seller_id", "seller_zip", "distance_km")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    analyses, approx, catalog, customers, geo, graph, integrity, learning, quality, sellers,
+    analyses, approx, catalog, cities, customers, geo, graph, integrity, learning, quality, reviews, sellers, trends,
 )
 from marketlens.plans import build
 from marketlens.plans.models import Models
@@ -291,6 +291,35 @@ def seller_revenue_pareto(spark: SparkSession, location: str, stored: str | None
     return sellers.seller_revenue_pareto(Models(spark, location, stored=stored).dim_sellers)
 
 
+def dim_cities(spark: SparkSession, location: str) -> DataFrame:
+    """Store the city dimension, in place of its earlier version, and return it."""
+    m = Models(spark, location)
+    found = cities.dim_cities(m.stg_customers, m.stg_sellers, m.stg_geolocation, m.stg_orders)
+    return store_table(found, table_path(spark, location, "marts", "dim_cities"))
+
+
+def review_complaint_words(spark: SparkSession, location: str) -> DataFrame:
+    """Which words low-scored reviews use more often than others."""
+    return reviews.complaint_words(Models(spark, location).stg_order_reviews)
+
+
+def time_to_second_order(spark: SparkSession, location: str) -> DataFrame:
+    """Share of people still without a second order after so many days."""
+    return customers.time_to_second_order(Models(spark, location).int_orders_enriched)
+
+
+def unusual_order_days(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which a state's orders break from its weekly pattern."""
+    m = Models(spark, location)
+    return trends.unusual_order_days(m.stg_orders, m.stg_customers)
+
+
+def nearest_sellers(spark: SparkSession, location: str) -> DataFrame:
+    """The five sellers nearest to each zip where buyers live."""
+    m = Models(spark, location)
+    return geo.nearest_sellers(m.stg_customers, m.dim_sellers, m.stg_sellers, geo.zip_centroids(m.stg_geolocation))
+
+
 def seller_response_to_low_reviews(spark: SparkSession, location: str) -> DataFrame:
     """How soon each seller's next delivery follows a low review."""
     m = Models(spark, location)
