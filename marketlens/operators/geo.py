@@ -47,7 +47,7 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> C
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lng2 - lng1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))  # rounding may exceed 1
 
 
 def order_distance(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,

@@ -13,10 +13,10 @@ located as (
     left join stg_sellers s on p.seller_id = s.seller_id
 )
 select l.order_id, l.seller_id, l.customer_zip, l.customer_state, l.seller_zip, l.seller_state,
-       2 * 6371.0 * asin(sqrt(least(1.0,
+       case when sz.latitude is not null and cz.latitude is not null then 2 * 6371.0 * asin(sqrt(least(1.0,
            pow(sin(radians(sz.latitude - cz.latitude) / 2), 2)
            + cos(radians(cz.latitude)) * cos(radians(sz.latitude)) * pow(sin(radians(sz.longitude - cz.longitude) / 2), 2)
-       ))) as distance_km
+       ))) end as distance_km
 from located l
 left join zip_centroids cz on l.customer_zip = cz.zip_code
 left join zip_centroids sz on l.seller_zip = sz.zip_code
