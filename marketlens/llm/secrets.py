@@ -34,17 +34,23 @@ BASE_KINDS = (
 FURTHER_KINDS = (
     ("service", re.compile(r"(?<![A-Za-z0-9])(?:gh[pousr]_|xox[abprs]-|sk_live_|rk_live_|glpat-|AIza)[A-Za-z0-9_-]{16,}"), 0, 20),
     ("signed", re.compile(r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 28),
-    ("private", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
+    ("private", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
 )
 #: Long runs in which letters and digits are mixed, for credentials that nothing else gives away; judged like the further kinds.
-MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+LEAST_MIXED = 24
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_MIXED)
 #: Where one piece of a run ends and the next begins; a capital and the small letters after it are one piece, as in names.
 _TURN = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[A-Z][A-Z])[a-z]")
 TURN_EVERY = 5  # random strings turn every 2 to 3 characters, names of several words every 6 or more
 TURN_EVERY_ONE_CASE = 8  # without capitals, or with nothing else, only digits make turns
 KINDS = [k[0] for k in BASE_KINDS + FURTHER_KINDS] + ["mixed"]
 BASE = [k[0] for k in BASE_KINDS]
-EXAMPLE_OWNERS = 3  # a value that this many owners have is a published example
+#: Mixed runs that name things and open nothing: identifiers, and checksums of packages.  So does data embedded in a page.
+IDENTIFIER = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Fa-f])")
+CHECKSUM = re.compile(r"sha(?:1|224|256|384|512)-")
+EMBEDDED = "base64,"
+#: A value that so many owners have, or so many repositories whoever owns them, is a published example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 10
 BATCH_BYTES = 8_000_000
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 
@@ -72,8 +78,11 @@ def find_spans(text: str) -> list[dict]:
         if end > at:
             rest += text[at:start], " " * (end - max(start, at))
             at = end
-    for m in MIXED.finditer("".join([*rest, text[at:]])):
-        if is_mixed(m[0]):
+    rest, data_until = "".join([*rest, text[at:]]), -1
+    for m in MIXED.finditer(rest):
+        if rest.endswith(EMBEDDED, 0, m.start()) or 0 <= data_until and not rest[data_until:m.start()].strip():
+            data_until = m.end()  # embedded data may go on in the next line
+        elif not CHECKSUM.match(m[0]) and len(run := IDENTIFIER.sub("", m[0])) >= LEAST_MIXED and is_mixed(run):
             add(len(KINDS) - 1, m.start(), m.end(), m[0])
     return sorted(found, key=lambda s: (s["start"], s["rank"]))
 
@@ -117,9 +126,9 @@ def value_owners(found: DataFrame, repository: Column, owner: Column) -> DataFra
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", key: str = "doc_id") -> DataFrame:
     """``key`` and ``spans`` of every document, spans with ``kind, start, end`` and ``example``.
 
-    Spans of the base kinds are always there; others only if fewer than
-    ``EXAMPLE_OWNERS`` owners have the value.  ``example`` marks values that so many or
-    more have.  Of a document and its copies, one owner counts.
+    Spans of the base kinds are always there; others only if their value isn't a
+    published example, which ``EXAMPLE_OWNERS`` owners or ``EXAMPLE_REPOSITORIES``
+    repositories have.  Of a document and its copies, one counts.
     Documents without candidates, or without text, have no spans.  A key on several
     rows gives as many rows.
     """
@@ -128,10 +137,11 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = materialize(found.withColumn("_n", F.monotonically_increasing_id()), "secret-candidates")
     holding = found.where(F.size("_spans") > 0).join(materialize(originals(found), "secret-originals"), "_print")
     known = materialize(value_owners(holding, F.col("_original._repository"), F.col("_original._owner")), "secret-owners")
+    example = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
     spans = found.select("_n", F.explode("_spans").alias("s")).withColumn("value", F.col("s.value")).join(known, "value") \
-        .where(F.col("s.kind").isin(BASE) | (F.col("owners") < EXAMPLE_OWNERS))
+        .where(F.col("s.kind").isin(BASE) | ~example)
     listed = spans.groupBy("_n").agg(F.array_sort(F.collect_list(F.struct(
-        "s.start", "s.rank", "s.end", "s.kind", (F.col("owners") >= EXAMPLE_OWNERS).alias("example"), "owners", "repositories"))).alias("spans"))
+        "s.start", "s.rank", "s.end", "s.kind", example.alias("example"), "owners", "repositories"))).alias("spans"))
     empty = F.array().cast(listed.schema["spans"].dataType)
     return found.select(key, "_n").join(listed, "_n", "left").select(key, F.coalesce("spans", empty).alias("spans"))
 
