@@ -211,9 +211,11 @@ def fit_from(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageMod
     Rows without a language or words are not used.
     """
     named = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
-    some = Window.partitionBy("lang").orderBy("hash", "lang")
-    keys = named.select("lang", F.xxhash64("text").alias("hash")).distinct() \
-        .withColumn("n", F.row_number().over(some)).where(F.col("n") <= training_docs).drop("n")
+    keys = named.select("lang", F.xxhash64("text").alias("hash")).distinct().withColumn("part", F.pmod("hash", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):  # first of each part, so that no task gets all texts of a frequent language
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        keys = keys.withColumn("n", first).where(F.col("n") <= training_docs).drop("n")
+    keys = keys.drop("part")
     chosen = named.withColumn("hash", F.xxhash64("text")).join(F.broadcast(keys), ["lang", "hash"])
     words = chosen.select("lang", "hash", F.regexp_extract_all("text", F.lit(f"({WORD})"), 1).alias("words")).where(F.size("words") > 0)
     begin = lambda i: F.floor(F.size("words") * i / STRETCHES).cast("int")
