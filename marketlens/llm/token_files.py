@@ -27,6 +27,7 @@ BLOCK_BYTES = 4_000_000  # text in one block
 SAMPLE_DOCS = 1_000  # documents that the dictionary is trained on
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
+REMEMBERED = 1_500_000  # pieces of text; a worker that writes files holds little else
 
 BLOCKS = ("file int, block int, doc_ids array<bigint>, token_counts array<int>, frame_ends array<int>, "
           "frames binary, id_bytes int, dictionary_sha256 string")
@@ -77,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         file, block = TaskContext.get().partitionId(), 0
         compressor = zstandard.ZstdCompressor(level=LEVEL, **_dictionary(dictionary, LEVEL))
         for part in slices(batches, BLOCK_BYTES):
-            ids, ends = with_end(*encoder(definition).encode(part.column("text")), end_id)
+            ids, ends = with_end(*encoder(definition, remembered=REMEMBERED).encode(part.column("text")), end_id)
             frames = [compressor.compress(x) for x in _serialized(ids, ends, id_bytes)]
             yield pa.RecordBatch.from_pylist([{
                 "file": file, "block": block, "doc_ids": part.column("doc_id"),

@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 #: A space before more white space does not start a word: such texts are cut with care.
 SPACE_RUN = r" [\t-\r \x1c-\x1f\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 WORD_START = re.compile(r" (?=\S)")
-ENCODE_AT_ONCE = 20_000
-#: Distinct pieces that a worker process remembers from one batch to the next, some 50 MB.
-REMEMBERED = 1_500_000
+ENCODE_AT_ONCE = 500
+#: Distinct pieces that a worker process remembers from one batch to the next: some 80 MB.
+REMEMBERED = 400_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -47,28 +47,58 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Encoder:
-    """Encodes texts, reading the names of control tokens in a text as ordinary text."""
+    """Encodes texts as the tokenizer itself does.
 
-    def __init__(self, definition: str):
+    With ``literal``, the name of a control token in a text is ordinary text;
+    otherwise it gives the control token's id, as the library's plain call does.
+    """
+
+    def __init__(self, definition: str, literal: bool = False, remembered: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = literal
+        self.remembered = remembered or REMEMBERED
         self._forget()
 
-    def _forget(self) -> None:
-        self.known = pa.array([], pa.large_string())
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int32)
-
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode pieces not met before."""
-        ids, sizes = [self.ids], [self.sizes]
-        for i in range(0, len(pieces), ENCODE_AT_ONCE):
-            asked = pieces[i:i + ENCODE_AT_ONCE].to_pylist()
-            got = [e.ids for e in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, got), np.int32, len(got)))
-            ids.append(np.fromiter(chain.from_iterable(got), np.uint32))
-        self.known = pa.concat_arrays([self.known, pieces])
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+    def _forget(self, least: int | None = None) -> None:
+        """Forget all pieces, or those that fewer than ``least`` batches had."""
+        keep = np.flatnonzero(self.met >= least) if least else np.zeros(0, np.int64)
+        if least:
+            names = list(self.known)
+            self.known = {names[i]: n for n, i in enumerate(keep.tolist())}
+            self.ids = self.ids[np.repeat(self.met >= least, self.sizes)]
+            self.sizes, self.met = self.sizes[keep], self.met[keep] // 2
+        else:
+            self.known: dict[str, int] = {}
+            self.ids, self.sizes, self.met = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _new_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that all start with a space, encoded as one text, and how many each has."""
+        got = self.tokenizer.encode_batch(["".join(pieces)], add_special_tokens=False)[0]
+        begins = np.cumsum([0, *map(len, pieces)])
+        of = np.searchsorted(begins, np.array(got.offsets, np.int64).reshape(-1, 2)[:, 0], side="right") - 1
+        return np.array(got.ids, np.uint32), np.bincount(of, minlength=len(pieces)).astype(np.int32)
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where in ``sizes`` each of these distinct pieces is; those not met before are encoded first."""
+        if len(self.known) > self.remembered:
+            self._forget(2)
+            if len(self.known) > self.remembered // 2:
+                self._forget()
+        new = [p for p in pieces if p not in self.known]
+        spaced = [p for p in new if p[:1] == " " and not p[1:2].isspace()]
+        found = [self._new_ids(spaced[i:i + ENCODE_AT_ONCE]) for i in range(0, len(spaced), ENCODE_AT_ONCE)]
+        if len(spaced) < len(new):
+            others = [p for p in new if p[:1] != " " or p[1:2].isspace()]
+            got = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            found.append((np.fromiter(chain.from_iterable(got), np.uint32), np.fromiter(map(len, got), np.int32, len(got))))
+            new = spaced + others
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        self.ids, self.sizes = (np.concatenate([own, *more]) for own, more in zip((self.ids, self.sizes), zip(*found) if found else ((), ())))
+        self.met = np.concatenate([self.met, np.zeros(len(new), np.int32)])
+        places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.met[places] += 1
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and for each text where its ids end."""
@@ -81,10 +111,7 @@ class Encoder:
         distinct, code = np.unique(code, return_inverse=True)
         space = pa.array(np.array(["", " "], object)[distinct & 1], pa.large_string())
         asked = pc.binary_join_element_wise(space, coded.dictionary.take(pa.array(distinct >> 1)), pa.scalar("", pa.large_string()))
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        self._learn(asked.filter(pc.invert(pc.is_in(asked, value_set=self.known))))
-        code = pc.index_in(asked, value_set=self.known).to_numpy()[code]
+        code = self._places(asked.to_pylist())[code]
         starts, size = np.cumsum(self.sizes) - self.sizes, self.sizes[code]
         until = np.cumsum(size)
         take = np.repeat((starts[code] - (until - size)).astype(np.int32), size)
@@ -93,9 +120,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, literal: bool = False, remembered: int | None = None) -> Encoder:
     """The encoder of this worker process; it stays from task to task with what it has learnt."""
-    return Encoder(definition)
+    return Encoder(definition, literal, remembered)
 
 
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus
 from marketlens.llm import flat_tokens, packing, token_files, tokens
@@ -15,20 +16,28 @@ from marketlens.llm import flat_tokens, packing, token_files, tokens
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
+def plain_tokenizer(name):
+    """The tokenizers library's own object, with no setting changed."""
+    return Tokenizer.from_str(tokens.tokenizer_json(name))
+
+
 def plain_ids(name, text):
-    return tokens.Encoder(tokens.tokenizer_json(name)).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("literal", [False, True])
 @pytest.mark.parametrize("name", NAMES)
-def test_ids_equal_those_of_whole_texts(name):
+def test_ids_equal_those_of_whole_texts(name, literal, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 200)  # so that the encoder also forgets
     rnd = random.Random(5)
-    bits = [" ", "  ", "\n", "\t", "a", "The", "é", "'s", "12", ".", "!!", " ", " ", "\x1c", "<|endoftext|>", "́", "Σ", "漢", "\r\n"]
+    bits = [" ", "  ", "\n", "\t", "a", "The", "é", "'s", "12", ".", "!!", " ", " ", "\x1c", "<|endoftext|>", "<|startoftext|>", "́", "Σ", "漢", "\r\n"]
     texts = ["".join(rnd.choices(bits, k=rnd.randint(0, 12))) for _ in range(900)]
-    encoder = tokens.Encoder(tokens.tokenizer_json(name))
+    encoder, plain = tokens.Encoder(tokens.tokenizer_json(name), literal), plain_tokenizer(name)
+    plain.encode_special_tokens = literal
     for i in range(0, len(texts), 3):
         ids, ends = encoder.encode(pa.array(texts[i:i + 3]))
         for text, a, b in zip(texts[i:i + 3], [0, *ends], ends):
-            assert ids[a:b].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_return_what_was_encoded(spark, scratch):
