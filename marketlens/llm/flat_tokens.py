@@ -14,6 +14,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 BLOCK_TOKENS = 4_000_000
 
 
@@ -46,14 +48,15 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, id_bytes: int
                 yield pa.RecordBatch.from_pylist([row | {"tokens": len(ids), "ends": ends}], schema)
 
     schema = pa.schema([("path", pa.string()), ("block", pa.int64()), ("tokens", pa.int64()), ("ends", pa.list_(pa.int64()))])
-    found = blocks.mapInArrow(scan, "path string, block bigint, tokens bigint, ends array<bigint>")
-    # A prefix scan over blocks: documents that ended earlier, and ids since the last separator.
+    found = materialize(blocks.mapInArrow(scan, "path string, block bigint, tokens bigint, ends array<bigint>"), "separators")
+    # A prefix scan over the blocks' totals: documents that ended earlier, and ids since the last separator.
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    begin = F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
-    placed = found.withColumn("_begin", begin)
-    last_end = F.max(F.when(F.size("ends") > 0, F.col("_begin") + F.element_at("ends", -1))).over(earlier)
-    placed = placed.withColumn("_open", F.col("_begin") - F.coalesce(last_end, F.lit(0))) \
-        .withColumn("_done", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
+    totals = found.select("path", "block", "tokens", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last")) \
+        .withColumn("_begin", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
+    last_end = F.max(F.col("_begin") + F.col("last")).over(earlier)
+    before = totals.select("path", "block", (F.col("_begin") - F.coalesce(last_end, F.lit(0))).alias("_open"),
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_done"))
+    placed = found.join(before, ["path", "block"])
     sizes = F.transform("ends", lambda end, i: F.when(i == 0, end + F.col("_open")).otherwise(end - F.get("ends", i - 1)))
     return placed.select("path", "_done", F.posexplode(F.when(F.size("ends") > 0, sizes))).select(
         F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("_done") + F.col("pos")).alias("ordinal"),
