@@ -13,7 +13,8 @@ import os
 import re
 import zlib
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -76,8 +77,9 @@ class Encoder:
         """Ids of pieces that all start with a space, encoded as one text, and how many each has."""
         got = self.tokenizer.encode_batch(["".join(pieces)], add_special_tokens=False)[0]
         begins = np.cumsum([0, *map(len, pieces)])
-        of = np.searchsorted(begins, np.array(got.offsets, np.int64).reshape(-1, 2)[:, 0], side="right") - 1
-        return np.array(got.ids, np.uint32), np.bincount(of, minlength=len(pieces)).astype(np.int32)
+        starts = np.fromiter(map(itemgetter(0), got.offsets), np.int64, len(got))
+        of = np.searchsorted(begins, starts, side="right") - 1
+        return np.fromiter(got.ids, np.uint32, len(got)), np.bincount(of, minlength=len(pieces)).astype(np.int32)
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where in ``sizes`` each of these distinct pieces is; those not met before are encoded first."""
@@ -85,7 +87,9 @@ class Encoder:
             self._forget(2)
             if len(self.known) > self.remembered // 2:
                 self._forget()
-        new = [p for p in pieces if p not in self.known]
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(places < 0)
+        new = [pieces[i] for i in unknown]
         spaced = [p for p in new if p[:1] == " " and not p[1:2].isspace()]
         found = [self._new_ids(spaced[i:i + ENCODE_AT_ONCE]) for i in range(0, len(spaced), ENCODE_AT_ONCE)]
         if len(spaced) < len(new):
@@ -96,7 +100,7 @@ class Encoder:
         self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
         self.ids, self.sizes = (np.concatenate([own, *more]) for own, more in zip((self.ids, self.sizes), zip(*found) if found else ((), ())))
         self.met = np.concatenate([self.met, np.zeros(len(new), np.int32)])
-        places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        places[unknown] = [self.known[pieces[i]] for i in unknown]
         self.met[places] += 1
         return places
 
