@@ -34,7 +34,7 @@ def test_stored_marts_serve_analyses_and_checks(spark, scratch):
 def test_a_value_no_mart_reads_still_fails_the_build(spark, scratch):
     rows = raw_rows()
     rows["geolocation"].append(("01001", "north", "-46.5", "alpha", "SP"))  # made up: not a latitude
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match="geolocation.geolocation_lat"):
         build.model_build_run(spark, write_location(spark, scratch + "/raw", rows), target=scratch + "/stored")
 
 
