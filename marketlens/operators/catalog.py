@@ -72,3 +72,28 @@ def category_pair_copurchase(items: DataFrame, products_dim: DataFrame) -> DataF
     return pairs.groupBy(F.col("pair.a").alias("category_a"), F.col("pair.b").alias("category_b")).agg(
         F.count(F.lit(1)).alias("orders")
     )
+
+
+def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Delivered sales by month, buyer state, seller state and category, with every subtotal.
+
+    ``totalled`` tells which dimensions a row adds up: 1 for the month, 2 for the buyer's state,
+    4 for the seller's state and 8 for the category, added together.  Those columns are NULL,
+    as are values that are missing.  Orders and people are counted once in each row.
+    """
+    sold = orders.where(F.col("order_status") == "delivered").select("order_id", "customer_id", month_start(F.col("ordered_at")).alias("order_month"))
+    buyer = customers.select("customer_id", "customer_unique_id", F.col("state").alias("customer_state"))
+    dimensions = ["category_name_english", "seller_state", "customer_state", "order_month"]
+    # One row for each order, seller state and category, before the subtotals multiply the rows.
+    per_order = (
+        items.join(sold, "order_id").join(buyer, "customer_id", "left")
+        .join(sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id", "left")
+        .join(product_categories(products_dim), "product_id", "left")
+        .groupBy(*dimensions, "order_id", "customer_unique_id")
+        .agg(F.count("order_item_id").alias("units"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    )
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c)
+    return per_order.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("totalled"), F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("customers"), money("revenue"), money("freight"),
+    ).select("totalled", *reversed(dimensions), "units", "orders", "customers", "revenue", "freight")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    analyses, approx, catalog, cities, customers, geo, graph, integrity, learning, quality, reviews, sellers, trends,
+    allocation, analyses, approx, catalog, cities, customers, geo, graph, integrity, learning, quality, recommend, reviews, sellers,
+    trends,
 )
 from marketlens.plans import build
 from marketlens.plans.models import Models
@@ -464,8 +465,26 @@ def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     return learning.category_demand_forecast(weekly, learning.last_full_week(m.stg_orders))
 
 
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Ten products for each person that they have not bought yet."""
+    m = Models(spark, location)
+    return recommend.product_recommendations(recommend.purchases(m.stg_order_items, m.stg_orders, m.stg_customers), m.stg_customers)
+
+
 # --- further analyses ----------------------------------------------------------------------
 
+def item_payment_allocation(spark: SparkSession, location: str) -> DataFrame:
+    """What was paid for each order, split over its items to the cent."""
+    m = Models(spark, location)
+    return allocation.item_payment_allocation(m.stg_order_items, m.stg_order_payments)
+
+
+def sales_cube(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered sales by month, buyer state, seller state and category, with every subtotal."""
+    m = Models(spark, location)
+    return catalog.sales_cube(m.stg_order_items, m.stg_orders, m.stg_customers, m.stg_sellers, m.dim_products)
+
+
 def seller_delivery_distance_bands(spark: SparkSession, location: str) -> DataFrame:
     """Delivered order-seller pairs per distance band, with mean days and late share."""
     m = Models(spark, location)
