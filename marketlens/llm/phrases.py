@@ -4,9 +4,10 @@ A passage recurs if ``window`` consecutive words of it also start in a document
 with a smaller ``doc_id``.  Documents are cut into shards.  Each shard names
 its windows by hash, once each with the first and the last document that has it;
 meeting the others' by hash confirms which recur and where they began.  Each shard
-then compiles the confirmed phrases that it holds into an Aho-Corasick automaton over
-word numbers, and streams its documents through it to find every place where one
-stands.  No shard ever sees a phrase more than once, however many documents share it.
+then joins confirmed windows that follow each other into passages, compiles these into an
+Aho-Corasick automaton over word numbers, and streams its documents through it to find every
+place where one stands.  No shard is told of a window more than once, however many documents
+share it.  A shard holds whole documents, so memory grows with the longest text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of a window's hash that are sent; the part it is sent to tells the rest.
 HASH_BYTES = 7
 NO_ID = -(1 << 63)  # a missing doc_id comes before all others
+PASSAGE = 64  # windows in a passage; longer ones are cut, so that few different passages can end at one word
 WINDOWS = "part int, shard int, docs array<bigint>, counts array<int>, hashes binary"
 PHRASES = "shard int, hashes array<bigint>, firsts array<bigint>"
 CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
@@ -35,6 +37,7 @@ class Shard:
     """The documents of a shard in ``doc_id`` order, their words as numbers, and a hash of each window."""
 
     def __init__(self, table: pa.Table, window: int):
+        self.window = window
         ids = table.column("doc_id").fill_null(NO_ID).to_numpy()
         self.order = np.argsort(ids, kind="stable")
         self.doc_ids = ids[self.order]
@@ -57,6 +60,18 @@ class Shard:
         base = int(max(self.numbers, default=0) ** 0.5) + 1
         return np.column_stack([self.numbers // base, self.numbers % base + base])
 
+    def passages(self, removable: np.ndarray, firsts: np.ndarray):
+        """Start, end and latest first document of each run of removable windows (given by number, ascending)."""
+        if not len(removable):
+            return
+        new = np.r_[True, (np.diff(self.starts[removable]) != 1) | (np.diff(self.docs[removable]) != 0)]
+        run = np.flatnonzero(new)
+        inside = np.arange(len(removable)) - np.repeat(run, np.diff(np.r_[run, len(removable)]))
+        begin = np.flatnonzero(inside % PASSAGE == 0)
+        last = np.r_[begin[1:], len(removable)] - 1
+        yield from zip(self.starts[removable[begin]].tolist(), (self.starts[removable[last]] + self.window).tolist(),
+                       np.maximum.reduceat(firsts, begin).tolist())
+
 
 def _groups(sorted_values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, and the length of the array."""
@@ -118,7 +133,7 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = doc_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES // 2 * 2  # odd, so that the part adds to what the sent bytes tell
-    sharded = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "text")
+    sharded = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "text")
 
     def clean(table: pa.Table, phrases: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -131,19 +146,19 @@ def remove_recurring(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             hashes, one = np.unique(hashes, return_index=True)
             own = (shard.hashes & np.uint64((1 << 8 * HASH_BYTES) - 1)).view(np.int64)
             place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            held = np.flatnonzero(hashes[place] == own)
-            _, once = np.unique(place[held], return_index=True)
-            for i in held[once]:
-                start = shard.starts[i]
-                automaton.add_word(tuple(letters[start:start + window].ravel().tolist()), int(firsts[one[place[i]]]))
+            first = firsts[one[place]]
+            removable = np.flatnonzero((hashes[place] == own) & (first < shard.doc_ids[shard.docs]))
+            for start, end, latest in shard.passages(removable, first[removable]):
+                automaton.add_word(tuple(letters[start:end].ravel().tolist()), (end - start, latest))
         automaton.make_automaton()
         rows, begin = [], 0
         for doc_id, words, end in zip(shard.doc_ids.tolist(), shard.words, shard.ends):
             removed = np.zeros(len(words) + 1, np.int64)
             if len(automaton) and len(words) >= window:
-                last = [at // 2 for at, first in automaton.iter(tuple(letters[begin:end].ravel().tolist())) if first < doc_id]
-                np.add.at(removed, np.array(last, np.int64) - window + 1, 1)
-                np.add.at(removed, np.array(last, np.int64) + 1, -1)
+                for at, (length, latest) in automaton.iter(tuple(letters[begin:end].ravel().tolist())):
+                    if latest < doc_id:
+                        removed[at // 2 - length + 1] += 1
+                        removed[at // 2 + 1] -= 1
             gone = np.cumsum(removed)[:-1] > 0
             kept = [w for w, g in zip(words, gone) if not g] if gone.any() else words
             rows.append({"doc_id": None if doc_id == NO_ID else doc_id, "n_words": len(words), "n_removed": int(gone.sum()),
