@@ -3,14 +3,20 @@
 Orders, buyer records, items and payments may arrive in any order, long after
 the rows they refer to.  The store holds one row per order with the totals so far,
 partitioned by purchase month.  A batch is reduced to one row of changes per
-order and added to the stored rows; only months that hold an order of the batch are
-written anew.  Totals whose order has not arrived wait in a partition of their own,
-and buyer records without an order in a small table.
-
-Each attempt at a batch writes one new folder, and last its manifest, which names
-the folder of every month and the batches applied so far.  Readers follow the newest
+order, which is added to the stored row.  Only the orders of the batch are written anew, as a
+new part of their months, beside the ids of the rows that they replace; so a batch costs what
+it holds, and not what the history holds.  A month of many parts is joined into one again.
+Totals whose order has not arrived wait in a partition of their own, and buyer records
+without an order in a small table.
+
+Each attempt at a batch writes new folders, and last its manifest, which names
+the parts of every month and the batches applied so far.  Readers follow the newest
 manifest.  An attempt that died has none, and the batch is simply applied again.
-Superseded months and abandoned attempts are left for a retention job.
+Replaced rows and abandoned attempts are left for a retention job.
+
+    <root>/orders/part=<part>/month=<month>/      orders in their latest version at that time
+    <root>/replaced/part=<part>/month=<month>/    which rows of earlier parts they replace
+    <root>/batches/<part>/                        changes, buyer records, monthly sums, manifest
 """
 
 from __future__ import annotations
@@ -18,10 +24,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.marks import marked_rows
 from marketlens.operators import analyses, intermediate, marts, staging
 from marketlens.plans.storage import child_names, path_exists
 from marketlens.session import checkpoint_root
@@ -42,18 +50,21 @@ def _struct(columns: str) -> str:
 #: ``header`` is NULL until the order itself arrives, ``buyer`` until its buyer record does.
 STORED = f"order_id string, header {_struct(HEADER)}, buyer {_struct(BUYER)}, " + ", ".join(f"{c} {t}" for c, t in TOTALS.items())
 RECORDS = f"customer_id string, buyer {_struct(BUYER)}"
-MANIFEST = "applied array<struct<first:bigint,last:bigint>>, months map<string,string>"
+REPLACED = "order_id string, was string"  # ``was`` is the part that holds the replaced row
+MANIFEST = "applied array<struct<first:bigint,last:bigint>>, months map<string,array<string>>, replaced map<string,array<string>>"
 WAITING = "waiting"  # the partition of totals without an order
 UNDATED = "undated"
+MOST_PARTS = 16  # a month of this many parts is written as one by the next batch
 
 
 @dataclass
 class Commit:
-    """What the newest manifest says: its folder, runs of applied batches, and where each month lies."""
+    """What the newest manifest says: its folder, runs of applied batches, and the parts of each month and of its replaced rows."""
 
     folder: str | None = None
     applied: list[tuple[int, int]] = field(default_factory=list)
-    months: dict[str, str] = field(default_factory=dict)
+    months: dict[str, list[str]] = field(default_factory=dict)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
     def has(self, batch_id: int) -> bool:
         return any(first <= batch_id <= last for first, last in self.applied)
@@ -93,7 +104,7 @@ class OrderFactsStore:
             folder = f"{self.root}/batches/{name}"
             if path_exists(self.spark, f"{folder}/manifest/_SUCCESS"):
                 row = self.spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").first()
-                return Commit(folder, [tuple(r) for r in row.applied], dict(row.months))
+                return Commit(folder, [tuple(r) for r in row.applied], dict(row.months), dict(row.replaced))
         return Commit()
 
     def claim(self, stream: str) -> None:
@@ -119,8 +130,26 @@ class OrderFactsStore:
     def _read(self, schema: str, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def _orders(self, commit: Commit, months=None) -> DataFrame:
-        return self._read(STORED, *(path for m, path in sorted(commit.months.items()) if months is None or m in months))
+    def _parts(self, kind: str, schema: str, by_month: Mapping[str, list[str]]) -> DataFrame:
+        """Rows of these parts of months, with their ``part`` and ``month``."""
+        schema = f"{schema}, part string, month string"
+        live = [f"{month}/{part}" for month, parts in by_month.items() for part in parts]
+        if not live:
+            return self._read(schema)
+        folder = f"{self.root}/{kind}"
+        paths = sorted({f"{folder}/part={part}" for parts in by_month.values() for part in parts})
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(F.concat_ws("/", "month", "part").isin(live))
+
+    def _orders(self, commit: Commit, months, keys: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The stored orders of some months; given ``keys``, those with one of these ids and a few others."""
+        of = lambda by_month: {m: parts for m, parts in by_month.items() if m in months}
+        rows = self._parts("orders", STORED, of(commit.months))
+        if keys is not None and commit.months:
+            rows = marked_rows(rows, keys)
+        if not any(of(commit.replaced).values()):
+            return rows
+        replaced = self._parts("replaced", REPLACED, of(commit.replaced)).select("order_id", F.col("was").alias("part"))
+        return rows.join(replaced, ["order_id", "part"], "left_anti").select(rows.columns)
 
     def facts(self) -> DataFrame:
         """The current fact table, with fct_orders' columns and types."""
@@ -133,7 +162,7 @@ class OrderFactsStore:
         return marts.fct_orders(orders.where(F.col("header").isNotNull()).select("order_id", "header.*", "buyer.*", *TOTALS))
 
     def _monthly_sums(self, commit: Commit) -> DataFrame:
-        if commit.folder:
+        if commit.folder:  # one row per month and state
             return self.spark.read.parquet(f"{commit.folder}/monthly")
         return analyses.monthly_state_sums(analyses.monthly_state_contributions(self._facts(self._read(STORED))))
 
@@ -172,40 +201,48 @@ class OrderFactsStore:
             return
         if last.applied and batch_id < last.applied[-1][1]:
             raise ValueError(f"batch {batch_id} comes after batch {last.applied[-1][1]} was applied; batches must come in order")
-        folder = f"{self.root}/batches/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        part = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/batches/{part}"
 
         def stored(df: DataFrame, name: str, schema: str) -> DataFrame:
             df.write.parquet(f"{folder}/{name}")
             return self._read(schema, f"{folder}/{name}")
 
+        def by_month(df: DataFrame, kind: str) -> list[str]:
+            path = f"{self.root}/{kind}/part={part}"
+            df.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+            return [n.split("=", 1)[1] for n in child_names(self.spark, path) if n.startswith("month=")]
+
         arrived = self._read(RECORDS)
         if "customers" in batch:
             arrived = staging.stg_customers(batch["customers"]).select("customer_id", F.struct(
                 "customer_unique_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")).alias("buyer"))
         records = arrived.unionByName(self._read(RECORDS, *([f"{last.folder}/buyers"] if last.folder else [])))
-        orders = self._orders(last)
-        changes = stored(self._changes(batch, orders, records, arrived), "changes", STORED)
-
-        # The months that hold an order of the batch, before or after it: as many as the calendar has.
-        before = orders.select("order_id", _partition().alias("month")).join(changes.select("order_id"), "order_id", "left_semi")
-        known = changes.select("order_id", "header").join(before, "order_id", "left")
-        after = F.when(F.col("header").isNull(), F.coalesce("month", F.lit(WAITING))).otherwise(_month(F.col("header.ordered_at")))
-        months = {m for r in known.select("month", after.alias("after")).distinct().collect() for m in r if m}
-
-        rows = self._orders(last, months)
-        ids = changes.select("order_id")
-        touched = _one_per_order(rows.join(ids, "order_id", "left_semi").unionByName(changes))
-        merged = rows.join(ids, "order_id", "left_anti").unionByName(touched).withColumn("month", _partition())
-        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/orders")
-        written = {n.split("=", 1)[1]: f"{folder}/orders/{n}" for n in child_names(self.spark, f"{folder}/orders") if n.startswith("month=")}
-
-        now = self._read(STORED, *written.values())
-        with_buyer = now.where(F.col("buyer").isNotNull()).select(F.col("header.customer_id").alias("customer_id"))
-        records.join(with_buyer, "customer_id", "left_anti").write.parquet(f"{folder}/buyers")
-        sums = analyses.monthly_state_sums(analyses.monthly_state_contributions(self._facts(now)))
-        self._monthly_sums(last).where(~_month(F.col("order_month")).isin(sorted(months))).unionByName(sums) \
-            .write.parquet(f"{folder}/monthly")
-
-        kept = {m: path for m, path in last.months.items() if m not in months}
-        self.spark.createDataFrame([(last.with_batch(batch_id), {**kept, **written})], MANIFEST).coalesce(1) \
-            .write.parquet(f"{folder}/manifest")
+        ids = lambda key, *tables: reduce(DataFrame.unionByName, [batch[t].select(key) for t in tables if t in batch], self._read(f"{key} string"))
+        near = stored(self._orders(last, last.months, {
+            "order_id": ids("order_id", "market_orders", "order_items", "order_payments"),
+            "header.customer_id": ids("customer_id", "market_orders", "customers")}), "near", f"{STORED}, part string, month string")
+        changes = stored(self._changes(batch, near, records, arrived), "changes", STORED)
+
+        old = near.join(changes.select("order_id"), "order_id", "left_semi")
+        new = _one_per_order(old.drop("part", "month").unionByName(changes))
+        full = {m for m, parts in last.months.items() if len(parts) >= MOST_PARTS}
+        if full:
+            others = self._orders(last, full).join(changes.select("order_id"), "order_id", "left_anti")
+            new = new.unionByName(others.drop("part", "month"))
+        written = by_month(new.withColumn("month", _partition()), "orders")
+        replaced = by_month(old.where(~F.col("month").isin(sorted(full))).select("order_id", F.col("part").alias("was"), "month"), "replaced")
+
+        now = self._parts("orders", STORED, {m: [part] for m in written})
+        with_buyer = now.select("header", "buyer").unionByName(near.select("header", "buyer")).where(F.col("buyer").isNotNull())
+        records.join(with_buyer.select(F.col("header.customer_id").alias("customer_id")), "customer_id", "left_anti").write.parquet(f"{folder}/buyers")
+        before = old.unionByName(others) if full else old
+        sums = [analyses.monthly_state_contributions(self._facts(rows), sign) for rows, sign in ((now, 1), (before, -1))]
+        analyses.monthly_state_sums(reduce(DataFrame.unionByName, sums, self._monthly_sums(last))).write.parquet(f"{folder}/monthly")
+
+        def extended(parts: Mapping[str, list[str]], added: list[str]) -> dict[str, list[str]]:
+            kept = {m: p for m, p in parts.items() if m not in full}
+            return {**kept, **{m: [*kept.get(m, []), part] for m in added}}
+
+        self.spark.createDataFrame([(last.with_batch(batch_id), extended(last.months, written), extended(last.replaced, replaced))], MANIFEST) \
+            .coalesce(1).write.parquet(f"{folder}/manifest")

@@ -8,6 +8,7 @@ from marketlens.operators import analyses
 from marketlens.operators.marts import FCT_ORDERS_COLUMNS
 from marketlens.plans.incremental import ReviewFactsAppender, merge_order_batches
 from marketlens.plans.models import Models
+from marketlens.streaming import facts_store
 from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
 from pyspark.sql import functions as F
 
@@ -90,6 +91,26 @@ def test_orders_that_share_a_buyer_record_all_get_it(spark, scratch):
     assert [r.customer_unique_id for r in store.facts().collect()] == ["u1"] * 5
 
 
+def test_a_batch_writes_only_its_own_orders(spark, scratch):
+    raw = raw_frames(spark)
+    store = OrderFactsStore(spark, scratch)
+    store.apply_batch({t: raw[t] for t in ORDER_TABLES if t != "order_payments"}, 0)
+    store.apply_batch({"order_payments": raw["order_payments"].where("order_id = 'o1'")}, 1)
+    part = next(p for parts in store._newest().months.values() for p in parts if p.startswith("batch-1-"))
+    assert [r.order_id for r in spark.read.parquet(f"{scratch}/orders/part={part}").collect()] == ["o1"]
+
+
+def test_months_of_many_parts_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(facts_store, "MOST_PARTS", 2)
+    raw = raw_frames(spark)
+    store = OrderFactsStore(spark, scratch)
+    for i, table in enumerate(("order_items", "market_orders", "order_payments", "customers")):
+        store.apply_batch({table: raw[table]}, i)
+        assert all(len(parts) <= 2 for parts in store._newest().months.values())
+    assert sorted(spark_rows(store.facts()), key=str) == expected_facts(spark)
+    assert spark_rows(store.monthly_state_revenue()) == spark_rows(analyses.monthly_state_revenue(store.facts()))
+
+
 def test_review_batches_append_once(spark, scratch):
     models = Models(spark, raw=raw_frames(spark))
     facts = models.fct_orders
