@@ -269,7 +269,8 @@ def repeat_purchase_propensity(features: DataFrame) -> DataFrame:
     average to the observed repeat share.
     """
     num_cols = [c for c in features.columns if c.startswith("f_")]
-    data = features.withColumn("label", F.col("repeat").cast("double"))
+    # Fitting and scoring read the features several times.
+    data = materialize(features.withColumn("label", F.col("repeat").cast("double")), "repeat-features")
     model = Pipeline(stages=[
         StringIndexer(inputCol="customer_state", outputCol="_cs", handleInvalid="keep"),
         OneHotEncoder(inputCol="_cs", outputCol="_cs_v", handleInvalid="keep"),
