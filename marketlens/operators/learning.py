@@ -122,6 +122,7 @@ def delivery_features(orders_fact: DataFrame, items: DataFrame, products: DataFr
 
 def delivery_time_model(features: DataFrame) -> DataFrame:
     """Gradient-boosted trees predicting days to deliver; returns held-out predictions."""
+    features = materialize(features, "delivery-features")  # fitting and scoring read them several times
     num_cols = [c for c in features.columns if c.startswith("f_")]
     train = features.where(~is_held_out(F.col("order_id")))
     test = features.where(is_held_out(F.col("order_id")))
