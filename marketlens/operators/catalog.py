@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import money_cents, ratio
 from marketlens.functions.time import month_start
+from marketlens.session import materialize
 
 
 def product_categories(products_dim: DataFrame) -> DataFrame:
@@ -84,16 +85,28 @@ def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, seller
     sold = orders.where(F.col("order_status") == "delivered").select("order_id", "customer_id", month_start(F.col("ordered_at")).alias("order_month"))
     buyer = customers.select("customer_id", "customer_unique_id", F.col("state").alias("customer_state"))
     dimensions = ["category_name_english", "seller_state", "customer_state", "order_month"]
-    # One row for each order, seller state and category, before the subtotals multiply the rows.
-    per_order = (
+    lines = materialize(
         items.join(sold, "order_id").join(buyer, "customer_id", "left")
         .join(sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id", "left")
         .join(product_categories(products_dim), "product_id", "left")
-        .groupBy(*dimensions, "order_id", "customer_unique_id")
-        .agg(F.count("order_item_id").alias("units"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
-    )
+        .select(*dimensions, "order_id", "customer_unique_id", F.col("order_item_id").isNotNull().cast("bigint").alias("units"),
+                F.col("price").alias("revenue"), F.col("freight_value").alias("freight")), "sold-items")
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        """Each row once for every choice of dimensions to total."""
+        kept = [F.when(F.col("totalled").bitwiseAND(1 << i) == 0, F.col(d)).alias(d) for i, d in enumerate(reversed(dimensions))]
+        return rows.withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(15)))).select(
+            "totalled", *kept, *(c for c in rows.columns if c not in dimensions))
+
+    # All rows of an order, then of a person, lie together before the subtotals multiply them, so that only sums are moved afterwards.
+    group = ["totalled", *dimensions]
+    measures = ["units", "revenue", "freight"]
+    by_order = subtotals(lines.drop("customer_unique_id").repartition("order_id")).groupBy(*group, "order_id").agg(*(F.sum(c).alias(c) for c in measures)) \
+        .groupBy(*group).agg(F.count("order_id").alias("orders"), *(F.sum(c).alias(c) for c in measures))
+    people = lines.where(F.col("customer_unique_id").isNotNull()).select(*dimensions, "customer_unique_id").distinct()
+    by_person = subtotals(people.repartition("customer_unique_id")).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("customers"))
     money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c)
-    return per_order.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("totalled"), F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("customers"), money("revenue"), money("freight"),
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return by_order.unionByName(by_person, allowMissingColumns=True).groupBy(*group).agg(
+        count("units"), count("orders"), count("customers"), money("revenue"), money("freight"),
     ).select("totalled", *reversed(dimensions), "units", "orders", "customers", "revenue", "freight")

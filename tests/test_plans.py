@@ -59,3 +59,12 @@ def test_no_window_over_a_person(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     windows = [line for line in p.splitlines() if "Window [" in line]
     assert not any("customer_unique_id" in w.split("windowspecdefinition")[-1] for w in windows), windows
+
+
+@pytest.mark.parametrize("name", ["repeat_purchase_propensity", "delivery_time_model"])
+def test_models_score_features_that_were_stored_once(spark, sf0001, name):
+    assert "Join" not in plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_cube_moves_no_multiplied_rows(spark, sf0001):
+    assert "Expand" not in plan(jobs.sales_cube(spark, sf0001))
