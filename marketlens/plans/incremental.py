@@ -19,6 +19,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.marks import marked_rows
 from marketlens.operators import marts, staging
 from marketlens.plans.storage import GrowingTable
 from marketlens.streaming.facts_store import OrderFactsStore
@@ -47,7 +48,8 @@ class ReviewFactsAppender:
 
     def append(self, batch_id: int, raw_reviews: DataFrame, orders_fact: DataFrame) -> bool:
         """Enrich one batch of raw review rows and store it; False if its number was stored before."""
-        return self.table.append(str(batch_id), marts.fct_reviews(staging.stg_order_reviews(raw_reviews), orders_fact))
+        reviewed = marked_rows(orders_fact, {"order_id": raw_reviews.select("order_id")})
+        return self.table.append(str(batch_id), marts.fct_reviews(staging.stg_order_reviews(raw_reviews), reviewed))
 
     def reviews(self) -> DataFrame:
         """The stored review facts, with fct_reviews' columns."""
