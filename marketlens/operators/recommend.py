@@ -48,20 +48,23 @@ def taste_groups(bought: DataFrame, groups: int, rank: int = 16) -> DataFrame:
     return grouping.fit(vectors).transform(vectors).join(people, "person").select("customer_unique_id", "taste")
 
 
-def group_rankings(bought: DataFrame, tastes: DataFrame, groups: int, depth: int, steadying: float) -> DataFrame:
+def group_rankings(tasted: DataFrame, groups: int, depth: int, steadying: float) -> DataFrame:
     """``taste, position, product_id, score``: the first ``depth`` products of each group, and of everybody.
 
-    The score is the share of purchases that fall on the product, where ``steadying``
-    purchases spread like everybody's are added to those of the group.
+    ``tasted`` are purchases with their buyer's group.  The score is the share of
+    purchases that fall on the product, where ``steadying`` purchases spread like
+    everybody's are added to those of the group.
     """
-    counted = bought.join(tastes, "customer_unique_id").groupBy("taste", "product_id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = counted.groupBy("taste").agg(F.sum("own").alias("size"))  # one row per group
-    overall = counted.groupBy("product_id").agg(F.sum("own").alias("buyers"))
-    total = sizes.agg(F.sum("size").alias("total"))
-    every = overall.withColumn("taste", F.explode(F.sequence(F.lit(EVERYBODY), F.lit(groups - 1))))
-    share = F.col("buyers") / F.lit(float(total.first()[0] or 1))
-    own, size = (F.coalesce(c, F.lit(0)) for c in ("own", "size"))
-    scored = every.join(counted, ["taste", "product_id"], "left").join(F.broadcast(sizes), "taste", "left").select(
+    counted = tasted.groupBy("taste", "product_id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = tasted.groupBy("taste").agg(F.count(F.lit(1)).alias("size"))  # one row per group
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    # A product meets all groups where its own counts are: one number for each group.
+    products = counted.groupBy("product_id").agg(
+        F.sum("own").alias("buyers"), F.map_from_entries(F.collect_list(F.struct("taste", "own"))).alias("by_taste"))
+    every = products.withColumn("taste", F.explode(F.sequence(F.lit(EVERYBODY), F.lit(groups - 1))))
+    share = F.col("buyers") / F.lit(float(total))
+    own, size = F.coalesce(F.try_element_at("by_taste", "taste"), F.lit(0)), F.coalesce("size", F.lit(0))
+    scored = every.join(F.broadcast(sizes), "taste", "left").select(
         "taste", "product_id", ((own + steadying * share) / (size + steadying)).alias("score"))
     best = Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= depth)
@@ -79,16 +82,15 @@ def product_recommendations(bought: DataFrame, people: DataFrame, count: int = 1
     most = bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("held")).agg(F.max("held")).first()[0]
     if most is None:
         return bought.select("customer_unique_id", F.lit(0).alias("rank"), "product_id", F.lit(0.0).alias("score"))
-    tastes = materialize(taste_groups(bought, groups), "taste-groups")
-    ranking = materialize(group_rankings(bought, tastes, groups, count + most, steadying), "group-rankings")
-    held = bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("held"))
+    tasted = materialize(bought.join(taste_groups(bought, groups), "customer_unique_id").select("customer_unique_id", "taste", "product_id"), "tasted")
+    ranking = materialize(group_rankings(tasted, groups, count + most, steadying), "group-rankings")
+    # What a person holds is known by its places in the ranking: small numbers, one list for each person.
+    held = tasted.join(ranking.select("taste", "product_id", "position"), ["taste", "product_id"], "left") \
+        .groupBy("customer_unique_id").agg(F.max("taste").alias("taste"), F.count(F.lit(1)).alias("held"), F.collect_set("position").alias("places"))
     known = people.where(F.col("customer_unique_id").isNotNull()).select("customer_unique_id").distinct()
     # Of the first count + held products of a ranking, at least count are new to a person who holds that many.
-    looked_at = known.join(tastes, "customer_unique_id", "left").join(held, "customer_unique_id", "left").select(
-        "customer_unique_id", F.coalesce("taste", F.lit(EVERYBODY)).alias("taste"),
-        F.explode(F.sequence(F.lit(1), (F.coalesce("held", F.lit(0)) + count).cast("int"))).alias("position"))
-    new = looked_at.join(ranking, ["taste", "position"]).join(bought.select("customer_unique_id", "product_id"),
-                                                              ["customer_unique_id", "product_id"], "left_anti")
-    first = Window.partitionBy("customer_unique_id").orderBy("position")
-    return new.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= count).select(
-        "customer_unique_id", "rank", "product_id", "score")
+    looked_at = F.sequence(F.lit(1), (F.coalesce("held", F.lit(0)) + count).cast("int"))
+    new = F.slice(F.array_except(looked_at, F.coalesce("places", F.array().cast("array<int>"))), 1, count)
+    return known.join(held, "customer_unique_id", "left").select(
+        "customer_unique_id", F.coalesce("taste", F.lit(EVERYBODY)).alias("taste"), F.posexplode(new).alias("_before", "position")) \
+        .join(ranking, ["taste", "position"]).select("customer_unique_id", (F.col("_before") + 1).alias("rank"), "product_id", "score")

@@ -46,3 +46,12 @@ def test_no_purchases(spark):
     assert product_recommendations(spark.createDataFrame([], PURCHASES), people).count() == 0
     one = product_recommendations(spark.createDataFrame([("u2", "p", 3)], PURCHASES), people.union(people))
     assert [tuple(r)[:3] for r in one.collect()] == [("u1", 1, "p")]
+
+
+def test_candidates_are_not_moved_to_find_what_a_person_holds(spark):
+    # A person has more candidates than purchases; they are sorted out where the person's own list is.
+    bought = spark.createDataFrame([(f"u{i}", f"p{i % 7 + j}", 1) for i in range(30) for j in range(3)], PURCHASES)
+    found = product_recommendations(bought, bought.select("customer_unique_id"), groups=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and "Window" not in plan
+    assert found.count() == 30 * 6  # of nine products, each person holds three
