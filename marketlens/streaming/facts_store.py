@@ -28,6 +28,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.marks import marked_rows
 from marketlens.operators import analyses, intermediate, marts, staging
@@ -36,6 +37,13 @@ from marketlens.session import checkpoint_root
 from marketlens.sources.schemas import RAW_COLUMNS
 
 ORDER_TABLES = ("market_orders", "customers", "order_items", "order_payments")
+#: The raw columns that order facts are made of.
+COLUMNS_READ = {
+    "market_orders": RAW_COLUMNS["market_orders"],
+    "customers": ("customer_id", "customer_unique_id", "customer_city", "customer_state"),
+    "order_items": ("order_id", "order_item_id", "price", "freight_value"),
+    "order_payments": ("order_id", "payment_sequential", "payment_value"),
+}
 HEADER = ("customer_id string, order_status string, ordered_at timestamp_ntz, approved_at timestamp_ntz, "
           "delivered_to_carrier_at timestamp_ntz, delivered_to_customer_at timestamp_ntz, estimated_delivery_at timestamp_ntz")
 BUYER = "customer_unique_id string, customer_city string, customer_state string"
@@ -128,7 +136,11 @@ class OrderFactsStore:
 
     # --- reads ----------------------------------------------------------------------------
     def _read(self, schema: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        # Known to be empty when a query is planned, so that whatever reads it costs nothing.
+        return self.spark.range(1).where(F.lit(False)).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
 
     def _parts(self, kind: str, schema: str, by_month: Mapping[str, list[str]]) -> DataFrame:
         """Rows of these parts of months, with their ``part`` and ``month``."""

@@ -33,7 +33,7 @@ from marketlens.functions.time import hour_start
 from marketlens.operators import staging
 from marketlens.sources.schemas import RAW_COLUMNS, raw_schema
 from marketlens.plans.storage import latest_version, path_exists, store_table
-from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
+from marketlens.streaming.facts_store import COLUMNS_READ, ORDER_TABLES, OrderFactsStore
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -140,14 +140,15 @@ def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_ro
     for table in ORDER_TABLES:
         s = raw_stream(spark, folders[table], table, files_per_trigger)
         tagged.append(s.select(F.lit(table).alias("_table"),
-                               *[F.col(c).alias(f"{table}__{c}") for c in RAW_COLUMNS[table]]))
+                               *[F.col(c).alias(f"{table}__{c}") for c in COLUMNS_READ[table]]))
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             per_table = {
-                t: batch.where(F.col("_table") == t).select(*[F.col(f"{t}__{c}").alias(c) for c in RAW_COLUMNS[t]])
+                t: batch.where(F.col("_table") == t).select(*[
+                    (F.col(f"{t}__{c}") if c in COLUMNS_READ[t] else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS[t]])
                 for t in ORDER_TABLES
             }
             store.apply_batch(per_table, batch_id)

@@ -120,3 +120,9 @@ def test_review_batches_append_once(spark, scratch):
     appender.append(1, reviews.where(F.col("review_id") != "r1"), facts)
     appender.append(1, reviews.where(F.col("review_id") != "r1"), facts)  # re-delivered
     assert sorted(spark_rows(appender.reviews()), key=str) == sorted(spark_rows(models.fct_reviews), key=str)
+
+
+def test_what_is_not_stored_yet_costs_no_task(spark, scratch):
+    nothing = OrderFactsStore(spark, scratch)._read("order_id string, totals struct<items:bigint,price:decimal(28,2)>")
+    assert nothing.dtypes == [("order_id", "string"), ("totals", "struct<items:bigint,price:decimal(28,2)>")]
+    assert "LocalTableScan <empty>" in nothing._jdf.queryExecution().executedPlan().toString()
