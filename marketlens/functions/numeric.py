@@ -19,21 +19,10 @@ MEASURE = "decimal(18,4)"
 COORDINATE = "decimal(18,15)"
 
 
-def wall_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, read as wall-clock time.
-
-    Built from the timestamp's calendar fields, so the session time zone (and
-    its daylight-saving gaps) never enters the arithmetic.
-    """
-    day = F.unix_date(ts.cast("date")).cast("bigint")
-    minutes = (day * F.lit(24) + F.hour(ts)) * F.lit(60) + F.minute(ts)
-    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
-    return minutes * F.lit(60_000_000) + seconds
-
-
 def elapsed_micros(start: Column, end: Column) -> Column:
     """Signed wall-clock time from ``start`` to ``end`` in microseconds; NULL if either is NULL."""
-    return wall_micros(end) - wall_micros(start)
+    # The difference of zone-less timestamps is exact, and its decimal form counts seconds with all six places.
+    return ((end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(18,6)") * F.lit(1_000_000)).cast("bigint")
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:
