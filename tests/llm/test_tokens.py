@@ -40,6 +40,19 @@ def test_ids_equal_those_of_whole_texts(name, literal, monkeypatch):
             assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_are_encoded_without_looking_up_where_each_id_stands():
+    class NoOffsets:
+        """The tokenizer without its slower call, which also gives offsets."""
+
+        def __init__(self, tokenizer):
+            self.encode_batch_fast = tokenizer.encode_batch_fast
+
+    encoder, text = tokens.Encoder(tokens.tokenizer_json(NAMES[1])), "Unheard words, one\nafter another. "
+    encoder.tokenizer = NoOffsets(encoder.tokenizer)
+    ids, ends = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain_ids(NAMES[1], text) and ends.tolist() == [len(ids)]
+
+
 def test_token_files_return_what_was_encoded(spark, scratch):
     data, name = corpus.in_order(corpus.rows()), NAMES[0]
     token_files.write_token_files(corpus.frame(spark), scratch + "/t", tokens.tokenizer_json(name), end_id=2)
