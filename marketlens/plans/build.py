@@ -25,7 +25,7 @@ from marketlens.operators import marts, quality, quarantine
 from marketlens.plans import views
 from marketlens.plans.models import INTERMEDIATE_NAMES, MART_NAMES, STAGING_NAMES, Models
 from marketlens.plans.storage import store_table, table_path
-from marketlens.session import materialize, shared_dir
+from marketlens.session import COMPACT, materialize, shared_dir
 from marketlens.sources.csv_load import latest_raw_load, raw_csv_load
 from marketlens.sources.tables import RawTables
 
@@ -55,7 +55,7 @@ def publish_views(spark: SparkSession, location: str) -> DataFrame:
 def checkpoint_enriched(spark: SparkSession, models: Models) -> Models:
     """Materialize ``int_orders_enriched`` once in shared storage; three models and the
     order fact read it, and the cut lineage keeps later plans short."""
-    models.use("int_orders_enriched", materialize(models.int_orders_enriched, "int_orders_enriched"))
+    models.use("int_orders_enriched", materialize(models.int_orders_enriched, "int_orders_enriched", **COMPACT))
     return models
 
 

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import warehouse_dir
+from marketlens.session import COMPACT, warehouse_dir
 
 VERSION_PREFIX = "version="
 
@@ -88,7 +88,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and return that version, read back."""
     version = f"{path}/{VERSION_PREFIX}{new_version_stamp()}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").options(**COMPACT).parquet(version)
     return df.sparkSession.read.parquet(version)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans.storage import child_names, has_empty_file, new_version_stamp, path_exists
+from marketlens.session import COMPACT
 from marketlens.sources.schemas import RAW_TABLES, raw_schema
 from marketlens.sources.tables import source_path
 
@@ -88,7 +89,7 @@ def raw_csv_load(spark: SparkSession, csv_location: str, raw_root: str, tables=R
         if has_empty_file(spark, path):
             raise ValueError(f"an export of {table} has no header line")
         with exact_headers(spark):
-            load_raw_csv(spark, path, table).write.mode("errorifexists").parquet(source_path(location, table))
+            load_raw_csv(spark, path, table).write.mode("errorifexists").options(**COMPACT).parquet(source_path(location, table))
         stored = spark.read.parquet(source_path(location, table))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
     out = counts[0]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from fixture import raw_frames
+from marketlens.plans.storage import store_table
 from marketlens.sources.csv_load import CSV_WRITE_OPTIONS, csv_path, latest_raw_load, load_raw_csv, raw_csv_load
-from marketlens.sources.schemas import RAW_TABLES
+from marketlens.sources.schemas import RAW_COLUMNS, RAW_TABLES
 from marketlens.sources.tables import RawTables
 
 
@@ -51,3 +55,15 @@ def test_header_mismatch_fails(spark, scratch):
     frames["sellers"].withColumnRenamed("seller_city", "city").write.options(**CSV_WRITE_OPTIONS).csv(scratch + "/bad")
     with pytest.raises(Exception):
         load_raw_csv(spark, scratch + "/bad", "sellers").collect()
+
+
+def test_stored_ids_take_little_more_than_half_their_text(spark, scratch):
+    n, hex_id = 20_000, lambda salt: F.md5(F.concat(F.lit(salt), F.col("id").cast("string")))  # ids made up for the test
+    rows = spark.range(n).select(hex_id("a").alias("customer_id"), hex_id("b").alias("customer_unique_id"),
+                                 *(F.lit("x").alias(c) for c in RAW_COLUMNS["customers"][2:]))
+    rows.write.options(**CSV_WRITE_OPTIONS).csv(csv_path(scratch + "/exports", "customers"))
+    raw_csv_load(spark, scratch + "/exports", scratch + "/raw", ["customers"])
+    store_table(rows, scratch + "/mart")
+    for folder in ("raw", "mart"):
+        stored = sum(p.stat().st_size for p in Path(scratch, folder).rglob("*.parquet") if p.is_file())
+        assert 0 < stored < 0.7 * n * 64
