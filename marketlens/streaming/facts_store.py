@@ -2,9 +2,9 @@
 
 Orders, buyer records, items and payments may arrive in any order, long after
 the rows they refer to.  The store holds one row per order with the totals so far,
-partitioned by purchase month.  A batch is reduced to one row of changes per
-order, which is added to the stored row.  Only the orders of the batch are written anew, as a
-new part of their months, beside the ids of the rows that they replace; so a batch costs what
+partitioned by purchase month.  What a batch says about an order is
+added to its stored row.  Only the orders of the batch are written anew, as a
+new part of their months, beside the rows that they replace; so a batch costs what
 it holds, and not what the history holds.  A month of many parts is joined into one again.
 Totals whose order has not arrived wait in a partition of their own, and buyer records
 without an order in a small table.
@@ -15,8 +15,8 @@ manifest.  An attempt that died has none, and the batch is simply applied again.
 Replaced rows and abandoned attempts are left for a retention job.
 
     <root>/orders/part=<part>/month=<month>/      orders in their latest version at that time
-    <root>/replaced/part=<part>/month=<month>/    which rows of earlier parts they replace
-    <root>/batches/<part>/                        changes, buyer records, monthly sums, manifest
+    <root>/replaced/part=<part>/month=<month>/    the rows of earlier parts that they replace
+    <root>/batches/<part>/                        stored orders near the batch, buyer records, monthly sums, manifest
 """
 
 from __future__ import annotations
@@ -91,11 +91,13 @@ def _partition() -> Column:
     return F.when(F.col("header").isNull(), F.lit(WAITING)).otherwise(_month(F.col("header.ordered_at")))
 
 
-def _one_per_order(rows: DataFrame) -> DataFrame:
-    """Rows about the same order as one: what is known of it, and the sum of its totals."""
+def _one_per_order(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order with ``changes`` as one row: what is known of it, and the sum of its totals."""
+    rows = stored.withColumn("changed", F.lit(False)).unionByName(changes.withColumn("changed", F.lit(True)))
     return rows.groupBy("order_id").agg(
         F.max("header").alias("header"), F.max("buyer").alias("buyer"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in TOTALS.items()])
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in TOTALS.items()],
+        F.bool_or("changed").alias("changed")).where("changed").drop("changed")
 
 
 class OrderFactsStore:
@@ -184,7 +186,7 @@ class OrderFactsStore:
 
     # --- writes ---------------------------------------------------------------------------
     def _changes(self, batch: Mapping[str, DataFrame], stored: DataFrame, records: DataFrame, arrived: DataFrame) -> DataFrame:
-        """One row for each order that the batch says something about, to be added to the stored one.
+        """Rows of what the batch says about its orders, to be added to the stored ones.
 
         ``records`` are buyer records without an order so far, ``arrived`` those of this batch among them.
         """
@@ -201,7 +203,7 @@ class OrderFactsStore:
         for part in (orders, found, intermediate.item_totals(staging.stg_order_items(raw("order_items"))),
                      intermediate.payment_totals(staging.stg_order_payments(raw("order_payments")))):
             rows = rows.unionByName(part, allowMissingColumns=True)
-        return _one_per_order(rows.where(F.col("order_id").isNotNull()))
+        return rows.where(F.col("order_id").isNotNull())
 
     def apply_batch(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         """Merge one batch of raw rows (any subset of the four tables) by order_id.
@@ -234,21 +236,18 @@ class OrderFactsStore:
         near = stored(self._orders(last, last.months, {
             "order_id": ids("order_id", "market_orders", "order_items", "order_payments"),
             "header.customer_id": ids("customer_id", "market_orders", "customers")}), "near", f"{STORED}, part string, month string")
-        changes = stored(self._changes(batch, near, records, arrived), "changes", STORED)
-
-        old = near.join(changes.select("order_id"), "order_id", "left_semi")
-        new = _one_per_order(old.drop("part", "month").unionByName(changes))
         full = {m for m, parts in last.months.items() if len(parts) >= MOST_PARTS}
-        if full:
-            others = self._orders(last, full).join(changes.select("order_id"), "order_id", "left_anti")
-            new = new.unionByName(others.drop("part", "month"))
-        written = by_month(new.withColumn("month", _partition()), "orders")
-        replaced = by_month(old.where(~F.col("month").isin(sorted(full))).select("order_id", F.col("part").alias("was"), "month"), "replaced")
-
+        whole = self._orders(last, full).drop("part", "month")  # all orders of these months are written anew
+        near_others = near.where(~F.col("month").isin(sorted(full)))
+        changes = self._changes(batch, near, records, arrived).unionByName(whole)
+        written = by_month(_one_per_order(near_others.drop("part", "month"), changes).withColumn("month", _partition()), "orders")
         now = self._parts("orders", STORED, {m: [part] for m in written})
+        old = near_others.join(now.select("order_id"), "order_id", "left_semi").withColumnRenamed("part", "was")
+        replaced = by_month(old, "replaced")
+
         with_buyer = now.select("header", "buyer").unionByName(near.select("header", "buyer")).where(F.col("buyer").isNotNull())
         records.join(with_buyer.select(F.col("header.customer_id").alias("customer_id")), "customer_id", "left_anti").write.parquet(f"{folder}/buyers")
-        before = old.unionByName(others) if full else old
+        before = self._parts("replaced", STORED, {m: [part] for m in replaced}).drop("part", "month").unionByName(whole)
         sums = [analyses.monthly_state_contributions(self._facts(rows), sign) for rows, sign in ((now, 1), (before, -1))]
         analyses.monthly_state_sums(reduce(DataFrame.unionByName, sums, self._monthly_sums(last))).write.parquet(f"{folder}/monthly")
 

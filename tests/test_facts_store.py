@@ -11,6 +11,7 @@ from marketlens.plans.models import Models
 from marketlens.streaming import facts_store
 from marketlens.streaming.facts_store import ORDER_TABLES, OrderFactsStore
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def expected_facts(spark):
@@ -100,6 +101,30 @@ def test_a_batch_writes_only_its_own_orders(spark, scratch):
     assert [r.order_id for r in spark.read.parquet(f"{scratch}/orders/part={part}").collect()] == ["o1"]
 
 
+def test_a_batch_keeps_the_rows_that_it_replaces(spark, scratch):
+    raw = raw_frames(spark)
+    store = OrderFactsStore(spark, scratch)
+    store.apply_batch({t: raw[t] for t in ORDER_TABLES if t != "order_payments"}, 0)
+    was = store._orders(store._newest(), {"2018-01", "2018-02"}).where("order_id = 'o1'").drop("part", "month")
+    was = spark_rows(was)
+    store.apply_batch({"order_payments": raw["order_payments"].where("order_id = 'o1'")}, 1)
+    part = next(p for parts in store._newest().replaced.values() for p in parts)
+    replaced = spark.read.parquet(f"{scratch}/replaced/part={part}")
+    assert spark_rows(replaced.select(*(f.name for f in StructType.fromDDL(facts_store.STORED)))) == was
+
+
+def test_repeated_orders_and_rows_without_an_order_id(spark, scratch):
+    raw = raw_frames(spark)
+    store = OrderFactsStore(spark, scratch)
+    twice = {t: raw[t].unionByName(raw[t]) if t in ("market_orders", "customers") else raw[t] for t in ORDER_TABLES}
+    lost = {t: raw[t].withColumn("order_id", F.lit(None).cast("string")) for t in ("order_items", "order_payments", "market_orders")}
+    store.apply_batch({**twice, "order_items": twice["order_items"].unionByName(lost["order_items"])}, 0)
+    store.apply_batch(lost, 1)
+    store.apply_batch({"market_orders": raw["market_orders"]}, 2)
+    assert sorted(spark_rows(store.facts()), key=str) == expected_facts(spark)
+    assert spark_rows(store.monthly_state_revenue()) == spark_rows(analyses.monthly_state_revenue(store.facts()))
+
+
 def test_months_of_many_parts_are_joined(spark, scratch, monkeypatch):
     monkeypatch.setattr(facts_store, "MOST_PARTS", 2)
     raw = raw_frames(spark)
