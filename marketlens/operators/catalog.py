sales_cube: make subtotals from sums where an order or person has one combination

Symptom: Counting orders and people spills to disk, because each task holds every order and every person 16 times, once for each choice of dimensions to total.
Evidence: On 400,000 orders the largest task held 591 MB for 6.9 MB of input. With Spark's default partition sizes and a heap of 1 GB (a local run), the same data spilled 1,009 MB.
Fix: An order or person with only one combination of month, states and category counts once in each subtotal, so the subtotals are made from the sums of the combinations. Only those with several combinations are multiplied before they are counted.
Effect: at 1 GB of input CPU 1725 -> 673 s, shuffle 2.92 -> 3.10 GB, spill 9.58 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 72 -> 10 s, peak JVM execution memory of a task 1873 -> 822 MB; at 6 GB of input CPU 7612 -> 2084 s, shuffle 17.15 -> 17.55 GB, spill 59.92 -> 0.31 GB, read 5.09 -> 5.09 GB, longest task 150 -> 23 s, peak JVM execution memory of a task 2449 -> 2030 MB; with hot keys, at 1 GB of input CPU 1495 -> 668 s, shuffle 2.86 -> 3.03 GB, spill 9.81 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 62 -> 11 s, peak JVM execution memory of a task 1873 -> 1023 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import money_cents, ratio
@@ -92,21 +92,32 @@ def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, seller
         .select(*dimensions, "order_id", "customer_unique_id", F.col("order_item_id").isNotNull().cast("bigint").alias("units"),
                 F.col("price").alias("revenue"), F.col("freight_value").alias("freight")), "sold-items")
 
-    def subtotals(rows: DataFrame) -> DataFrame:
-        """Each row once for every choice of dimensions to total."""
-        kept = [F.when(F.col("totalled").bitwiseAND(1 << i) == 0, F.col(d)).alias(d) for i, d in enumerate(reversed(dimensions))]
-        return rows.withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(15)))).select(
-            "totalled", *kept, *(c for c in rows.columns if c not in dimensions))
-
-    # All rows of an order, then of a person, lie together before the subtotals multiply them, so that only sums are moved afterwards.
-    group = ["totalled", *dimensions]
-    measures = ["units", "revenue", "freight"]
-    by_order = subtotals(lines.drop("customer_unique_id").repartition("order_id")).groupBy(*group, "order_id").agg(*(F.sum(c).alias(c) for c in measures)) \
-        .groupBy(*group).agg(F.count("order_id").alias("orders"), *(F.sum(c).alias(c) for c in measures))
-    people = lines.where(F.col("customer_unique_id").isNotNull()).select(*dimensions, "customer_unique_id").distinct()
-    by_person = subtotals(people.repartition("customer_unique_id")).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("customers"))
+    group, measures = ["totalled", *dimensions], ["units", "revenue", "freight"]
+
+    def subtotals(rows: DataFrame, due: Column) -> DataFrame:
+        """Rows for which it is ``due`` once for every choice of dimensions to total, the others as they are."""
+        choices = F.when(due, F.sequence(F.lit(0), F.lit(15))).otherwise(F.array("totalled"))
+        kept = [F.when(F.col("totalled").bitwiseAND(1 << i) > 0, F.lit(None)).otherwise(F.col(d)).alias(d) for i, d in enumerate(reversed(dimensions))]
+        return rows.withColumn("totalled", F.explode(choices)).select("totalled", *kept, *(c for c in rows.columns if c not in group))
+
+    def subtotals_of_several(rows: DataFrame, key: str) -> DataFrame:
+        """The subtotals of each order or person with several combinations of dimensions."""
+        several = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+        return subtotals(rows.withColumn("several", several), F.col("several")).drop("several")
+
+    # An order or person with one combination counts once in each of its subtotals, so the sums of the combination are enough for those.
+    # Only one with several could count twice: its subtotals are made before it is counted, where all its rows lie together.
+    lines = lines.withColumn("totalled", F.lit(None).cast("int"))
+    sums = [F.sum(c).alias(c) for c in measures]
+    orders_apart = lines.drop("customer_unique_id").repartition("order_id").groupBy(*group, "order_id").agg(*sums)
+    by_order = subtotals_of_several(orders_apart, "order_id").groupBy(*group, "order_id").agg(*sums) \
+        .groupBy(*group).agg(F.count("order_id").alias("orders"), *sums)
+    people = lines.where(F.col("customer_unique_id").isNotNull()).select(*group, "customer_unique_id").distinct()
+    by_person = subtotals_of_several(people.repartition("customer_unique_id"), "customer_unique_id").distinct() \
+        .groupBy(*group).agg(F.count(F.lit(1)).alias("customers"))
+    combinations = by_order.unionByName(by_person, allowMissingColumns=True).groupBy(*group).agg(*sums, F.sum("orders").alias("orders"), F.sum("customers").alias("customers"))
     money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c)
     count = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
-    return by_order.unionByName(by_person, allowMissingColumns=True).groupBy(*group).agg(
+    return subtotals(combinations, F.col("totalled").isNull()).groupBy(*group).agg(
         count("units"), count("orders"), count("customers"), money("revenue"), money("freight"),
     ).select("totalled", *reversed(dimensions), "units", "orders", "customers", "revenue", "freight")

@@ -73,3 +73,27 @@ def test_sales_cube_holds_every_subtotal(spark):
         table(list(sellers.items()), "seller_id string, state string"),
         table(list(categories.items()), "product_id string, category_name_english string")).collect()
     assert len(found) == len(expected) and {tuple(r)[:5]: tuple(r)[5:] for r in found} == expected
+
+
+def test_sales_cube_multiplies_only_orders_with_several_combinations(spark):
+    table, n = spark.createDataFrame, 200
+    at = dt.datetime(2018, 1, 1)
+    items = [(f"o{i}", 1, "p1", "s1", money(100), money(10)) for i in range(n)] + [("o0", 2, "p2", "s1", money(100), None)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan that ran is split into stages
+    try:
+        cube = sales_cube(
+            table(items, ITEMS), table([(f"o{i}", f"c{i}", "delivered", at) for i in range(n)], "order_id string, customer_id string, order_status string, ordered_at timestamp_ntz"),
+            table([(f"c{i}", f"u{i}", "SP") for i in range(n)], "customer_id string, customer_unique_id string, state string"),
+            table([("s1", "MG")], "seller_id string, state string"), table([("p1", "toys"), ("p2", "books")], "product_id string, category_name_english string"))
+        total = next(r for r in cube.collect() if r.totalled == 15)
+        nodes, made = [cube._jdf.queryExecution().executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Generate":
+                made += node.metrics().apply("numOutputRows").value()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert (total.units, total.orders, total.customers) == (n + 1, n, n)
+    assert 0 < made < 4 * n  # 16 for each order and each person if all were multiplied
