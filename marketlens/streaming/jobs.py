@@ -146,6 +146,7 @@ def order_facts_stream(spark: SparkSession, folders: Mapping[str, str], store_ro
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            batch.count()  # the scans of a first query run side by side, and each would read the files to fill the cache
             per_table = {
                 t: batch.where(F.col("_table") == t).select(*[
                     (F.col(f"{t}__{c}") if c in COLUMNS_READ[t] else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS[t]])

@@ -37,6 +37,23 @@ def test_order_facts_stream_with_late_rows_and_restarts(spark, scratch):
     assert spark_rows(report) == spark_rows(analyses.monthly_state_revenue(want))
 
 
+def test_a_batch_is_read_once_before_it_is_merged(spark, scratch, monkeypatch):
+    raw, unread = raw_frames(spark), []
+    folders = {t: f"{scratch}/in/{t}" for t in ORDER_TABLES}
+    for t in ORDER_TABLES:
+        deliver(raw, folders, t, raw[t])
+
+    def merge(store, batch, batch_id):
+        plan = batch["market_orders"]._jdf.queryExecution().withCachedData()
+        while plan.nodeName() != "InMemoryRelation":
+            plan = plan.children().apply(0)
+        unread.append(not plan.cacheBuilder().isCachedColumnBuffersLoaded())
+
+    monkeypatch.setattr(OrderFactsStore, "apply_batch", merge)
+    streams.order_facts_stream(spark, folders, scratch + "/store", scratch + "/ckpt")
+    assert unread == [False]
+
+
 def test_review_counts_and_alerts_survive_restarts(spark, scratch):
     raw = raw_frames(spark)
     reviews, orders = raw["order_reviews"], raw["market_orders"]
